@@ -23,11 +23,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def json_object(text: Column, members: Mapping[str, str]) -> Column:
+def json_object(text: Column, members: Mapping[str, str], must_fit: bool = True) -> Column:
     """The named top-level members of `text` as a struct, given their SQL types.
 
-    Null unless the text is exactly one strict JSON object whose members fit those types. Names
-    are case-sensitive, and of repeated names the last wins.
+    Null unless the text is exactly one strict JSON object whose members fit those types; without
+    `must_fit`, only the member that cannot be read is null. Names are case-sensitive, and of
+    repeated names the last wins.
 
     `from_json` ignores whatever follows the first value, so the text is parsed as the middle
     item of a list, between two seals. The seal is the text's own hash, which the text cannot
@@ -49,7 +50,7 @@ def json_object(text: Column, members: Mapping[str, str]) -> Column:
     def unseal(parsed: Column) -> Column:
         items = parsed["items"]
         intact = (
-            parsed["fault"].isNull()
+            (parsed["fault"].isNull() | (not must_fit))
             & (F.size(items) == 3)
             & (F.get(items, 0)["_seal"] == seal)
             & (F.get(items, 2)["_seal"] == seal)
@@ -59,19 +60,15 @@ def json_object(text: Column, members: Mapping[str, str]) -> Column:
     return let(F.from_json(sealed, schema, _STRICT_JSON), unseal)
 
 
-def convert_members(
-    members: Column, converters: Mapping[str, Callable[[Column], Column] | None]
-) -> Column:
-    """Apply a function to each member of a `json_object`; None leaves the member as it is."""
+def rebuilt(members: Column, values: Callable[[Column], Mapping[str, Column]]) -> Column:
+    """A `json_object` with the `values` worked out from its members in their place."""
 
-    def convert(value: Column) -> Column:
-        fields = [
-            (converter(value[name]) if converter else value[name]).alias(name)
-            for name, converter in {**converters, "_seal": None}.items()
-        ]
-        return F.when(value.isNotNull(), F.struct(*fields))
+    def rebuild(parsed: Column) -> Column:
+        fields = {**values(parsed), "_seal": parsed["_seal"]}
+        named = [value.alias(name) for name, value in fields.items()]
+        return F.when(parsed.isNotNull(), F.struct(*named))
 
-    return let(members, convert)
+    return let(members, rebuild)
 
 
 def decimal_number(text: Column) -> Column:

@@ -43,18 +43,17 @@ class TreeEnsemble:
         tree_start = column["tree_no"] * (column["node_no"].max() + 1)
         address = tree_start + column["node_no"]
 
-        def child(side: str) -> np.ndarray:
-            wanted = np.where(feature < 0, address, tree_start + column[side])
+        def index_of(wanted: np.ndarray) -> np.ndarray:
             if not np.isin(wanted, address).all():
                 raise ValueError("The model has a tree with a missing node")
             return np.searchsorted(address, wanted)
 
         return cls(
-            roots=np.flatnonzero(column["node_no"] == 0).tolist(),
+            roots=index_of(np.unique(tree_start)).tolist(),
             feature=feature,
             threshold=column["threshold"],
-            left=child("left_no"),
-            right=child("right_no"),
+            left=index_of(np.where(feature < 0, address, tree_start + column["left_no"])),
+            right=index_of(np.where(feature < 0, address, tree_start + column["right_no"])),
             leaf_value=column["leaf_value"],
             cover=column["cover"],
         )

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.parsing import convert_members, decimal_number, json_object
+from holdfast.functions.parsing import decimal_number, json_object, let, rebuilt
 from holdfast.functions.signals import derived_signals, history_stand_ins
 from holdfast.operators.frames import with_computed_once
 from holdfast.schema import FEATURES, REQUEST_FIELDS, RequestField
@@ -60,18 +60,24 @@ def _members(body: Column) -> Column:
     take a quoted number, so bodies that may hold either are read by JSON type instead.
     """
     plain = json_object(body, {"customer_id": "variant", **dict.fromkeys(_NUMBERS, "double")})
-    by_type = convert_members(
-        json_object(body, dict.fromkeys(["customer_id", *_NUMBERS], "variant")),
-        {"customer_id": None, **dict.fromkeys(_NUMBERS, _as_number)},
-    )
+    texts = json_object(body, dict.fromkeys(["customer_id", *_NUMBERS], "string"))
+    typed = json_object(body, dict.fromkeys(["customer_id", *_NUMBERS], "variant"), must_fit=False)
+    by_type = let(typed, lambda values: rebuilt(texts, lambda text: _by_type(values, text)))
     return F.coalesce(F.when(~body.contains("null"), plain), by_type)
 
 
-def _as_number(member: Column) -> Column:
-    spelled = F.coalesce(decimal_number(member.cast("string")), F.lit(math.nan))
-    return F.when(F.schema_of_variant(member) == "BOOLEAN", member.cast("double")).when(
-        member.isNotNull(), spelled
-    )
+def _by_type(values: Column, texts: Column) -> dict[str, Column]:
+    """A member with a text but no typed value, an object with a repeated name, counts as null."""
+
+    def sent(name: str) -> Column:
+        return F.coalesce(values[name], F.when(texts[name].isNotNull(), F.parse_json(F.lit("null"))))
+
+    def number(name: str) -> Column:
+        member, spelled = sent(name), F.coalesce(decimal_number(texts[name]), F.lit(math.nan))
+        is_boolean = F.schema_of_variant(member) == "BOOLEAN"
+        return F.when(is_boolean, member.cast("double")).when(member.isNotNull(), spelled)
+
+    return {"customer_id": sent("customer_id"), **{name: number(name) for name in _NUMBERS}}
 
 
 def _errors() -> Column:

@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.parsing import convert_members, decimal_number, is_finite, json_object
+from holdfast.functions.parsing import decimal_number, is_finite, json_object, rebuilt
 from holdfast.functions.signals import first_match
 from holdfast.operators.frames import from_names, union_all, with_computed_once
 from holdfast.schema import ATTRIBUTES, CATEGORIES, DOUBLE, INT, PAYLOAD, PAYLOAD_FIELDS
 
-_FINDINGS = ("absent", "null", "unreadable", "unknown", "good")
-
 
 def extract_snapshots(events: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS) -> DataFrame:
     """Replace the `payload` column by one typed column per field.
@@ -31,9 +29,12 @@ def _members(payload: Column, fields: Sequence[str]) -> Column:
     plain = json_object(
         payload, {name: "string" if name in ATTRIBUTES else "double" for name in fields}
     )
-    repaired = convert_members(
+    repaired = rebuilt(
         json_object(payload, dict.fromkeys(fields, "string")),
-        {name: None if name in ATTRIBUTES else decimal_number for name in fields},
+        lambda texts: {
+            name: texts[name] if name in ATTRIBUTES else decimal_number(texts[name])
+            for name in fields
+        },
     )
     return F.coalesce(plain, repaired)
 
@@ -46,31 +47,38 @@ def _typed(name: str) -> Column:
 
 
 def payload_profile(events: DataFrame) -> DataFrame:
-    """Per payload field, how often it is absent, null, unreadable, an unknown category or good."""
-    as_sent = json_object(F.col("payload"), dict.fromkeys(PAYLOAD_FIELDS, "string"))
-    names = F.when(F.col("sent").isNotNull(), F.json_object_keys("payload"))
-    payloads = with_computed_once(events.select("payload"), "sent", as_sent)
-    payloads = with_computed_once(payloads, "names", F.coalesce(names, F.array()))
-    findings = F.array(*[_finding(name) for name in PAYLOAD_FIELDS])
-    patterns = extract_snapshots(payloads).groupBy(findings.alias("findings")).count()
-    per_field = F.map_from_arrays(F.lit(list(PAYLOAD_FIELDS)), "findings")
-    counts = patterns.select("count", F.explode(per_field).alias("field_name", "finding"))
-    totals = [
-        F.sum(F.when(F.col("finding") == finding, F.col("count")).otherwise(0)).alias(
-            f"{finding}_count"
-        )
-        for finding in _FINDINGS
-    ]
+    """Per payload field, how often it is absent, null, unreadable, an unknown category or good.
+
+    Only a payload that has a fault is read again to tell which kind it is.
+    """
+    snapshots = extract_snapshots(events.select("payload", F.col("payload").alias("text")))
+    suspected = with_computed_once(snapshots, "faults", F.array(*map(_fault, PAYLOAD_FIELDS)))
+    as_sent = json_object(F.col("text"), dict.fromkeys(PAYLOAD_FIELDS, "string"))
+    faulty = with_computed_once(suspected.where(F.array_max("faults").isNotNull()), "sent", as_sent)
+    per_field = faulty.select(
+        F.when(F.isnotnull("sent"), F.json_object_keys("text")).otherwise(F.array()).alias("names"),
+        F.arrays_zip(
+            F.lit(list(PAYLOAD_FIELDS)).alias("field_name"),
+            F.array(*[f"sent.{name}" for name in PAYLOAD_FIELDS]).alias("value"),
+            F.col("faults").alias("fault"),
+        ).alias("fields"),
+    ).select("names", F.inline("fields"))
+    kind = first_match(
+        {"absent": ~F.array_contains("names", F.col("field_name")), "null": F.isnull("value")}
+    ).otherwise(F.col("fault"))
+    faults = per_field.where(F.isnotnull("fault")).select("field_name", kind.alias("kind"))
+
     every_field = from_names(events.sparkSession, "field_name", PAYLOAD_FIELDS)
-    return union_all([counts, every_field]).groupBy("field_name").agg(*totals)
+    counts = [
+        F.count_if(F.col("kind") == name).alias(f"{name}_count")
+        for name in ("absent", "null", "unreadable", "unknown")
+    ]
+    good = (events.count() - F.count("kind")).alias("good_count")
+    return union_all([faults, every_field]).groupBy("field_name").agg(*counts, good)
 
 
-def _finding(name: str) -> Column:
-    faults = {
-        "absent": ~F.array_contains("names", name),
-        "null": F.isnull(f"sent.{name}"),
-        "unreadable": F.isnull(name),
-    }
+def _fault(name: str) -> Column:
+    faults = {"unreadable": F.isnull(name)}
     if name in CATEGORIES:
         faults["unknown"] = ~F.col(name).isin(*CATEGORIES[name].values)
-    return first_match(faults).otherwise("good")
+    return first_match(faults)

@@ -36,9 +36,9 @@ class _Table:
     schema: StructType
     time_column: str | None = None
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, flat: bool = False) -> DataFrameWriter:
         rows = rows.select(self.schema.names)
-        if not self.time_column:
+        if flat or not self.time_column:
             return rows.write
         by_month = rows.withColumn("month", utc_month(self.time_column))
         return by_month.sortWithinPartitions("month", self.time_column).write.partitionBy("month")
@@ -69,7 +69,9 @@ class AppendTable(_Table):
         return self._scan(self.path if self.exists() else None, since)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        """Add rows. A folder without partitions stays so, or Spark would overlook its files."""
+        flat = bool(self.time_column and files.glob(self.spark, f"{self.path}/*.parquet"))
+        self._writer(rows, flat).mode("append").parquet(self.path)
 
 
 class _Version(NamedTuple):
