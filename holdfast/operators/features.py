@@ -15,7 +15,7 @@ from holdfast.functions.signals import (
 )
 from holdfast.operators.frames import last_per_key
 from holdfast.operators.history import FRAME_SECONDS, HISTORY_FEATURES, add_history, event_second
-from holdfast.operators.skew import hot_keys, join_lookup
+from holdfast.operators.skew import join_lookup
 from holdfast.operators.snapshots import extract_snapshots
 from holdfast.schema import ATTRIBUTES, FEATURE_TABLE, LABEL
 from holdfast.sources.scratch import materialize
@@ -53,8 +53,7 @@ def build_features(events: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
     History is taken before cleaning, so a dropped snapshot still counts in its neighbours' means.
     """
-    snapshots = _encoded_snapshots(events.select(*_EVENT_COLUMNS), keep=extra)
-    features = _all_features(snapshots, hot_keys(events, "customer_id"))
+    features = _all_features(events.select(*_EVENT_COLUMNS), keep=extra)
     return features.select(*FEATURE_TABLE.names, *extra)
 
 
@@ -84,9 +83,7 @@ def features_affected_by(arrivals: DataFrame, events: DataFrame) -> DataFrame:
         .where(second.between(F.col("_from"), F.col("_to")))
         .select(*_EVENT_COLUMNS, (second >= first).alias("_affected"))
     )
-    snapshots = materialize(_encoded_snapshots(in_stretch))
-    features = _all_features(snapshots, hot_keys(snapshots, "customer_id"))
-    return features.where("_affected").select(FEATURE_TABLE.names)
+    return _all_features(in_stretch).where("_affected").select(FEATURE_TABLE.names)
 
 
 def _encoded_snapshots(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -98,9 +95,9 @@ def _clean_and_derive(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(cleaning_reason().isNull()).withColumns(derived_signals())
 
 
-def _all_features(snapshots: DataFrame, hot_customers: Sequence[str]) -> DataFrame:
-    with_history = add_history(snapshots, hot_customers).fillna(0.0, list(HISTORY_FEATURES))
-    return _clean_and_derive(with_history)
+def _all_features(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    with_history = add_history(_encoded_snapshots(events, keep), events)
+    return _clean_and_derive(with_history.fillna(0.0, list(HISTORY_FEATURES)))
 
 
 def is_labelled() -> Column:

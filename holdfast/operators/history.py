@@ -8,15 +8,13 @@ rows a frame holds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.times import MICROS_PER_SECOND
 from holdfast.operators.frames import union_all
-from holdfast.operators.ordered import look_back, look_back_in_slices
-from holdfast.operators.skew import split_hot
-from holdfast.sources.scratch import materialize
+from holdfast.operators.ordered import look_back
+from holdfast.operators.skew import Lanes
 
 FRAME_SECONDS = 30 * 24 * 3600
 
@@ -29,6 +27,8 @@ HISTORY_FEATURES = (*ROLLING_MEANS, "prev_monthly_charges", "charges_change_pct"
 HISTORY_INPUTS = (*ROLLING_MEANS.values(), "monthly_charges")
 
 _UNDATED_SECOND = -(2**60)
+# A snapshot leaves the frame this many seconds after it has entered.
+_CYCLE = FRAME_SECONDS + 1
 _TALLIES = [f"_{kind}_{field}" for field in ROLLING_MEANS.values() for kind in ("sum", "count")]
 
 
@@ -37,97 +37,110 @@ def event_second() -> Column:
     return F.coalesce(F.unix_seconds("event_timestamp"), F.lit(_UNDATED_SECOND))
 
 
-def add_history(snapshots: DataFrame, hot_customers: Sequence[str]) -> DataFrame:
-    """Add the four history features to every snapshot.
+def add_history(snapshots: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the four history features to every snapshot, with one shuffle and one sort.
 
-    Ordinary customers take one shuffle and one sort. The timelines of `hot_customers` (see
-    `hot_keys`) are cut into slices, so none of them has to fit in a task.
+    `events` are the same rows before parsing, from which hot customers are found cheaply. Such a
+    customer's timeline is wound into cycles of one frame's length and cut across them into
+    lanes. Both ends of a frame then lie in the row's own lane, and what lies between them is
+    whole stretches of other lanes, whose totals an opening row brings along.
     """
-    timed = snapshots.withColumn("_second", event_second())
-    if hot_customers:
-        ordinary, hot = split_hot(timed, "customer_id", hot_customers)
-        tallied = union_all([_tally_whole(ordinary), _tally_in_slices(materialize(hot))])
-    else:
-        tallied = _tally_whole(timed)
-    return tallied.withColumns(_history_features()).select(*snapshots.columns, *HISTORY_FEATURES)
+    rows = snapshots.withColumns({"_second": event_second(), **_tallies()})
+    fraction = F.pmod(F.unix_micros("event_timestamp"), MICROS_PER_SECOND).alias("fraction")
+    phase = F.pmod(event_second(), _CYCLE).alias("phase")
+    lanes, group = Lanes.of(events, "customer_id", [phase, fraction, "event_id"]), ["customer_id"]
+    if lanes:
+        rows, group = rows.withColumn("_lane", lanes.number()), ["customer_id", "_lane"]
+        rows = union_all([rows, _opening_rows(rows.where(lanes.is_hot()), lanes)])
+
+    in_order = Window.partitionBy(group).orderBy("_second", "event_timestamp", "event_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    carried = {
+        f"_other{name}": F.last(f"_other{name}", True).over(so_far) if lanes else F.lit(0)
+        for name in _TALLIES
+    }
+    totals = {
+        name: _frame_total(name, group) + F.coalesce(f"_other{name}", F.lit(0)) for name in _TALLIES
+    }
+    return (
+        rows.withColumns({**carried, "_previous": F.lag("monthly_charges").over(in_order)})
+        .withColumns(totals)
+        .where(F.isnotnull("event_id"))
+        .withColumns(_history_features(F.col("_previous")))
+        .select(*snapshots.columns, *HISTORY_FEATURES)
+    )
 
 
-def add_history_as_of(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Give each request the history it would have as a snapshot taken at `received_at`.
+def _opening_rows(rows: DataFrame, lanes: Lanes) -> DataFrame:
+    """One row without an event id ahead of each stretch: the charge before it, and the tallies
+    that the other lanes add to its frames.
 
-    Only dated snapshots up to that instant count, and other requests never do.
+    A stretch is a lane's part of one cycle. A second that a cut divides is a stretch of its own,
+    so that all rows of a stretch see the same part of every other lane.
     """
-    dated = snapshots.where(F.col("event_timestamp").isNotNull())
-    changes = _frame_changes(dated, "event_timestamp", "event_id", "monthly_charges")
-    facts = changes.select(
-        "customer_id",
-        "_second",
-        *_TALLIES,
-        F.when(F.col("_enters"), F.col("event_timestamp")).alias("_instant"),
-        F.when(F.col("_enters"), F.col("event_id")).alias("_event_id"),
-        F.when(F.col("_enters"), _charge()).alias("_previous"),
+    phase, lane = F.pmod("_second", _CYCLE), F.col("_lane")
+    first, last = lanes.start_of(lane)["phase"], lanes.start_of(lane + 1)["phase"]
+    begins = F.when(phase.isin(first, last), phase).otherwise(F.coalesce(first + 1, F.lit(0)))
+    stretches = (
+        rows.withColumn("_second", F.col("_second") - phase + begins)
+        .groupBy("_second", "_lane", "customer_id")
+        .agg(
+            *[F.sum(name).alias(name) for name in _TALLIES],
+            F.max_by("monthly_charges", F.struct("event_timestamp", "event_id")).alias("_last"),
+        )
     )
-    questions = requests.withColumns(
-        {
-            "_second": F.unix_seconds("received_at"),
-            "_instant": F.col("received_at"),
-            "_asks": F.lit(True),
-        }
-    )
-    order = ["_second", "_instant", "_asks", "_event_id"]
-    timeline = look_back(
-        union_all([facts, questions]), "customer_id", order, _TALLIES, ["_previous"]
-    )
-    return (
-        timeline.where("_asks")
-        .withColumns({name: F.col(name) + own for name, own in _tallies().items()})
-        .withColumns(_history_features())
-        .fillna(0.0, list(HISTORY_FEATURES))
-        .select(*requests.drop(*HISTORY_FEATURES).columns, *HISTORY_FEATURES)
-    )
-
-
-def _tally_whole(snapshots: DataFrame) -> DataFrame:
-    customer = Window.partitionBy("customer_id")
-    in_order = customer.orderBy("_second", "event_timestamp", "event_id")
-    entered = customer.orderBy("_second").rangeBetween(Window.unboundedPreceding, 0)
-    left = customer.orderBy("_second").rangeBetween(Window.unboundedPreceding, -FRAME_SECONDS - 1)
-    in_frame = {
-        name: F.sum(name).over(entered) - F.coalesce(F.sum(name).over(left), F.lit(0))
+    timeline = Window.partitionBy("customer_id").orderBy("_second", "_lane")
+    others = {
+        f"_other{name}": _frame_total(name, ["customer_id"])
+        - _frame_total(name, ["customer_id", "_lane"])
         for name in _TALLIES
     }
-    return (
-        snapshots.withColumn("_previous", F.lag(_charge()).over(in_order))
-        .withColumns(_tallies())
-        .withColumns(in_frame)
-    )
+    opening = stretches.withColumns({**others, "monthly_charges": F.lag("_last").over(timeline)})
+    return opening.drop("_last", *_TALLIES)
 
 
-def _tally_in_slices(snapshots: DataFrame) -> DataFrame:
-    """Merge the snapshots with each second's net change to the frame, which sorts before them."""
-    changes = (
-        _frame_changes(snapshots)
-        .groupBy("customer_id", "_second")
-        .agg(*[F.sum(name).alias(name) for name in _TALLIES])
-    )
-    questions = snapshots.withColumns({"_previous": _charge(), "_asks": F.lit(True)})
-    order = ["_second", "_asks", "event_timestamp", "event_id"]
-    timeline = look_back_in_slices(
-        union_all([changes, questions]), "customer_id", order, _TALLIES, ["_previous"]
-    )
-    return timeline.where("_asks")
+def _frame_total(name: str, group: list[str]) -> Column:
+    by_second = Window.partitionBy(group).orderBy("_second")
+    entered = F.sum(name).over(by_second.rangeBetween(Window.unboundedPreceding, 0))
+    left = F.sum(name).over(by_second.rangeBetween(Window.unboundedPreceding, -_CYCLE))
+    return entered - F.coalesce(left, F.lit(0))
 
 
-def _frame_changes(snapshots: DataFrame, *carried: str) -> DataFrame:
-    """Two rows per snapshot: its tallies as it enters the frame, and negated as it leaves."""
+def add_history_as_of(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Give each request the history it would have as a snapshot taken at `received_at`.
+
+    Only dated snapshots up to that instant count, and other requests never do. Each snapshot
+    appears on its customer's timeline twice: as it enters the frame, and negated as it leaves.
+    """
     enters = F.col("_enters")
-    sign = F.when(enters, 1).otherwise(-1)
-    return snapshots.withColumn("_enters", F.explode(F.lit([True, False]))).select(
+    leaves_at = (event_second() + _CYCLE) * MICROS_PER_SECOND
+    facts = (
+        snapshots.where(F.isnotnull("event_timestamp"))
+        .withColumn("_enters", F.explode(F.lit([True, False])))
+        .select(
+            "customer_id",
+            F.when(enters, F.unix_micros("event_timestamp")).otherwise(leaves_at).alias("_micros"),
+            F.when(enters, F.col("event_id")).alias("_event_id"),
+            # In a struct, a missing charge still counts as the previous one.
+            F.when(enters, F.struct("monthly_charges")).alias("_previous"),
+            *[F.when(enters, own).otherwise(-own).alias(name) for name, own in _tallies().items()],
+        )
+    )
+    questions = requests.select(
         "customer_id",
-        "_enters",
-        (event_second() + F.when(enters, 0).otherwise(FRAME_SECONDS + 1)).alias("_second"),
-        *[(tally * sign).alias(name) for name, tally in _tallies().items()],
-        *carried,
+        F.unix_micros("received_at").alias("_micros"),
+        F.lit(True).alias("_asks"),
+        F.struct(*requests.columns).alias("_request"),
+    )
+    order = ["_micros", "_asks", "_event_id"]
+    timeline = look_back(union_all([facts, questions]), "customer_id", order, _TALLIES, ["_previous"])
+    return (
+        timeline.where("_asks")
+        .select("_request.*", "_previous", *_TALLIES)
+        .withColumns({name: F.col(name) + own for name, own in _tallies().items()})
+        .withColumns(_history_features(F.col("_previous.monthly_charges")))
+        .fillna(0.0, list(HISTORY_FEATURES))
+        .select(*requests.columns, *HISTORY_FEATURES)
     )
 
 
@@ -139,13 +152,7 @@ def _tallies() -> dict[str, Column]:
     return tallies
 
 
-def _charge() -> Column:
-    """The charge in a struct, so that a snapshot without one still counts as the previous."""
-    return F.struct("monthly_charges")
-
-
-def _history_features() -> dict[str, Column]:
-    previous = F.col("_previous.monthly_charges")
+def _history_features(previous: Column) -> dict[str, Column]:
     return {
         **{
             name: F.try_divide(f"_sum_{field}", f"_count_{field}")

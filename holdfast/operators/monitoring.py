@@ -176,15 +176,16 @@ def tier_outcomes(log: DataFrame, snapshots: DataFrame) -> DataFrame:
     scored = successes(log, "customer_id", "churn_probability")
     calls = distinct_calls(scored, "customer_id", "logged_at", "model_version", "churn_probability")
     labels = snapshots.where(is_labelled() & F.isnotnull("event_timestamp")).select(
-        "customer_id", F.col("event_timestamp").alias("logged_at"), "event_id", LABEL
+        "customer_id", F.unix_micros("event_timestamp").alias("micros"), "event_id", LABEL
     )
+    asked = calls.withColumn("micros", F.unix_micros("logged_at")).drop("prediction_id", "logged_at")
+    timeline = union_all([asked.withColumn("is_call", F.lit(True)), labels])
     # Walking back in time, a call comes before the snapshots of its own instant.
-    backwards = [F.desc("logged_at"), F.desc_nulls_first("event_id")]
-    timeline = union_all([calls.drop("prediction_id"), labels])
-    answered = look_back(timeline, "customer_id", backwards, latest=[LABEL])
+    order = ["micros", "is_call", "event_id"]
+    answered = look_back(timeline, "customer_id", order, latest=[LABEL], descending=True)
     probability = F.col("churn_probability")
     return (
-        answered.where(probability.isNotNull())
+        answered.where("is_call")
         .groupBy("model_version", risk_tier(probability).alias("risk_tier"))
         .agg(
             F.count("*").alias("call_count"),

@@ -1,8 +1,7 @@
 """Row numbers and running aggregates over groups of any size.
 
-A window needs its whole group in one task. Here a large group is cut into consecutive slices
-instead: each slice is worked on alone, and what the earlier slices hand on to it is added from a
-table with one row per slice.
+A window needs its whole group in one task. Here a large group is cut into consecutive stretches
+instead: each is worked on alone, and starts from a summary of those before it.
 """
 
 from __future__ import annotations
@@ -11,28 +10,24 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.frames import from_records
-from holdfast.operators.skew import hot_keys, split_hot
+from holdfast.operators.frames import from_records, union_all
+from holdfast.operators.skew import Lanes
 from holdfast.schema import INT, LONG, record
 from holdfast.sources.scratch import materialize
 
 
-def _in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort rows into slices. They are stored, because each new sort would cut elsewhere."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
-        in_order.withColumns(
-            {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
-
-
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1, without gaps, in an `order` that has no ties."""
-    sliced = _in_slices(rows, order)
+    """Number all rows from 1, without gaps, in an `order` that has no ties.
+
+    The sorted slices are stored, because another sort would cut elsewhere. What is fetched and
+    broadcast is one row per slice.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(places))
     extents = sliced.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect()
     shifts, next_number = [], 1
     for slice_no, first_place, size in sorted(extents):
@@ -63,64 +58,44 @@ def with_band(rows: DataFrame, value: Column, cuts: Sequence[float], name: str)
 def look_back(
     rows: DataFrame,
     key: str,
-    order: Sequence[Column | str],
+    order: Sequence[str],
     sums: Sequence[str] = (),
     latest: Sequence[str] = (),
+    descending: bool = False,
 ) -> DataFrame:
     """Replace columns by what the earlier rows of the same key hold in them.
 
     Each column of `sums` becomes their total, and each of `latest` their last non-null value.
     Over a union of facts and questions this is an as-of join that never pairs rows.
     """
-    rows = materialize(rows)
-    hot = hot_keys(rows, key)
-    carried = _carried(_earlier([key], order), sums, latest)
-    if not hot:
-        return rows.withColumns(carried)
-    ordinary_rows, hot_rows = split_hot(rows, key, hot)
-    return ordinary_rows.withColumns(carried).unionByName(
-        look_back_in_slices(hot_rows, key, order, sums, latest)
-    )
-
+    direction, last_by = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
 
-def look_back_in_slices(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[Column | str],
-    sums: Sequence[str] = (),
-    latest: Sequence[str] = (),
-) -> DataFrame:
-    """`look_back` for the rows of `hot_keys`.
+    def carried(group: list[str], *ordering: Column) -> dict[str, Column]:
+        window = Window.partitionBy(group).orderBy(*ordering)
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {
+            **{name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums},
+            **{name: F.last(name, ignorenulls=True).over(earlier) for name in latest},
+        }
 
-    The table that is broadcast has at most one row per slice and one more per key.
-    """
-    sliced = _in_slices(rows, [key, *order])
-    per_slice = sliced.groupBy(key, "_slice").agg(
-        *[F.sum(name).alias(name) for name in sums],
-        *[
-            F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_place"))).alias(name)
-            for name in latest
-        ],
-    )
-    handed_on = per_slice.withColumns(_carried(_earlier([key], ["_slice"]), sums, latest)).select(
-        key, "_slice", F.struct(*sums, *latest).alias("_before")
+    rows = materialize(rows)
+    lanes = Lanes.of(rows, key, order)
+    if lanes is None:
+        return rows.withColumns(carried([key], *map(direction, order)))
+
+    laned = rows.withColumn("_lane", lanes.number())
+    summaries = (
+        laned.where(lanes.is_hot())
+        .groupBy("_lane", key)
+        .agg(
+            *[F.sum(name).alias(name) for name in sums],
+            *[last_by(n, F.when(F.isnotnull(n), F.struct(*order))).alias(n) for n in latest],
+        )
     )
-    before = F.col("_before")
+    openers = summaries.withColumns({**carried([key], direction("_lane")), "_opens": F.lit(True)})
     return (
-        sliced.withColumns(_carried(_earlier([key, "_slice"], ["_place"]), sums, latest))
-        .join(F.broadcast(handed_on), [key, "_slice"])
-        .withColumns({name: F.col(name) + before[name] for name in sums})
-        .withColumns({name: F.coalesce(name, before[name]) for name in latest})
+        union_all([laned, openers])
+        .withColumns(carried([key, "_lane"], F.desc("_opens"), *map(direction, order)))
+        .where(F.isnull("_opens"))
         .select(rows.columns)
     )
-
-
-def _earlier(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _carried(earlier: WindowSpec, sums: Sequence[str], latest: Sequence[str]) -> dict[str, Column]:
-    return {
-        **{name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums},
-        **{name: F.last(name, ignorenulls=True).over(earlier) for name in latest},
-    }

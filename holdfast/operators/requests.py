@@ -13,6 +13,11 @@ from holdfast.operators.frames import with_computed_once
 from holdfast.schema import FEATURES, REQUEST_FIELDS, RequestField
 
 _NUMBERS = [field.name for field in REQUEST_FIELDS]
+_CUSTOMER_ID_CHECKS = {
+    "missing": "_sent.customer_id IS NULL",
+    "type": "schema_of_variant(_sent.customer_id) != 'STRING'",
+    "range": "string(_sent.customer_id) = ''",
+}
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -23,13 +28,12 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """
     carried = [name for name in requests.columns if name != "body"]
     parsed = with_computed_once(requests, "_sent", _members(F.col("body")))
-    checked = with_computed_once(parsed, "errors", _errors())
     numbers = [
         F.coalesce(f"_sent.{field.name}", F.lit(field.default)).alias(field.name)
         for field in REQUEST_FIELDS
     ]
     customer_id = F.col("_sent.customer_id").cast("string").alias("customer_id")
-    return checked.select(*carried, "errors", customer_id, *numbers)
+    return parsed.select(*carried, _errors().alias("errors"), customer_id, *numbers)
 
 
 def is_valid() -> Column:
@@ -81,28 +85,27 @@ def _by_type(values: Column, texts: Column) -> dict[str, Column]:
 
 
 def _errors() -> Column:
-    problems = {
-        "customer_id": """
-            CASE WHEN _sent.customer_id IS NULL THEN 'missing'
-                 WHEN schema_of_variant(_sent.customer_id) != 'STRING' THEN 'type'
-                 WHEN string(_sent.customer_id) = '' THEN 'range' END""",
-        **{field.name: _problem(field) for field in REQUEST_FIELDS},
-    }
-    checks = ", ".join(
-        f"struct('{name}' AS field_name, {problem} AS problem)" for name, problem in problems.items()
-    )
-    return F.expr(
-        f"""CASE WHEN _sent IS NULL THEN array(struct('body' AS field_name, 'malformed' AS problem))
-                 ELSE filter(array({checks}), checked -> checked.problem IS NOT NULL) END"""
-    )
-
-
-def _problem(field: RequestField) -> str:
+    """Each field's first problem. One plain test spares a valid request the building of a list."""
+    checks = {"customer_id": _CUSTOMER_ID_CHECKS}
+    checks |= {field.name: _number_checks(field) for field in REQUEST_FIELDS}
+    failing, findings = [], []
+    for name, tests in checks.items():
+        cases = " ".join(f"WHEN {test} THEN '{problem}'" for problem, test in tests.items())
+        findings.append(f"struct('{name}' AS field_name, CASE {cases} END AS problem)")
+        failing.append(f"({' OR '.join(tests.values())})")
+    return F.expr(f"""
+        CASE WHEN _sent IS NULL THEN array(struct('body' AS field_name, 'malformed' AS problem))
+             WHEN {" OR ".join(failing)}
+             THEN filter(array({", ".join(findings)}), finding -> finding.problem IS NOT NULL)
+             ELSE array() END""")
+
+
+def _number_checks(field: RequestField) -> dict[str, str]:
     value = f"_sent.{field.name}"
-    if_absent = "'missing'" if field.default is None else "NULL"
     fractional = f"{value} != rint({value})" if field.kind is int else "false"
     too_large = "false" if field.upper is None else f"{value} > {field.upper}"
-    return f"""
-        CASE WHEN {value} IS NULL THEN {if_absent}
-             WHEN abs({value}) >= double('Infinity') OR {fractional} THEN 'type'
-             WHEN {value} < 0 OR {too_large} THEN 'range' END"""
+    return {
+        "missing": f"{value} IS NULL" if field.default is None else "false",
+        "type": f"abs({value}) >= double('Infinity') OR {fractional}",
+        "range": f"{value} < 0 OR {too_large}",
+    }

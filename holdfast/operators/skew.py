@@ -1,13 +1,15 @@
-"""Finding keys too large for one task, and joins that stay balanced in spite of them.
+"""Finding keys too large for one task, cutting them up, and joins that stay balanced.
 
 Sizes only ever choose between plans that give the same rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -17,6 +19,7 @@ MIN_HOT_ROWS = ("spark.holdfast.minHotKeyRows", 10_000)
 MAX_BROADCAST_BYTES = ("spark.holdfast.maxBroadcastBytes", 64 * 1024 * 1024)
 
 _SAMPLES_PER_HOT_KEY = 200
+_LANES_PER_TASK = 4
 _BYTES_PER_FIELD = 16
 
 
@@ -30,23 +33,84 @@ def task_slots(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key` that each hold more than one task's share of the rows.
+def _sample_of(rows: DataFrame) -> tuple[DataFrame, float] | None:
+    """A few hundred rows per task, and the count among them above which a key is hot.
 
-    There are at most `task_slots` of them. They are spotted in a sample of the key column.
+    A key is hot if it holds more than one task's share of the rows. None if no key can be.
     """
-    spark = rows.sparkSession
-    slots, total = task_slots(spark), rows.count()
-    hot_rows = max(_setting(spark, *MIN_HOT_ROWS), total / slots)
+    spark, total = rows.sparkSession, rows.count()
+    hot_rows = max(_setting(spark, *MIN_HOT_ROWS), total / task_slots(spark))
     if total <= hot_rows:
-        return []
+        return None
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
-    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    largest = counts.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in largest.take(slots)]
+    return rows.sample(fraction, seed=0), hot_rows * fraction
+
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The hot values of `key`, of which there are at most `task_slots`."""
+    sampled = _sample_of(rows.select(key))
+    if sampled is None:
+        return []
+    sample, hot_count = sampled
+    hot = sample.dropna().groupBy(key).count().where(F.col("count") > hot_count)
+    return [row[key] for row in hot.orderBy(F.desc("count")).take(task_slots(rows.sparkSession))]
+
+
+@dataclass(frozen=True)
+class Lanes:
+    """Cuts that part each hot key's rows, in order of their position, into lanes of equal size.
+
+    The cuts are sampled rows, a few per task, so they fall wherever the rows crowd, even between
+    rows that differ only in the last column of the position.
+    """
 
-def split_hot(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
+    key: str
+    hot: list
+    position: Column
+    cuts: Column
+    cut_count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, order: Sequence[Column | str]) -> Lanes | None:
+        """None if no key is hot. The columns of `order` are numbers, flags or text."""
+        position = F.struct(key, *order)
+        sampled = _sample_of(rows.select(key, position.alias("position")))
+        if sampled is None:
+            return None
+        sample, hot_count = sampled
+        in_order = Window.partitionBy(key).orderBy("position")
+        whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ends_lane = F.row_number().over(in_order) % math.ceil(hot_count / _LANES_PER_TASK) == 0
+        found = (
+            sample.dropna(subset=key)
+            .withColumn("is_cut", ends_lane & (F.count("*").over(whole_key) > hot_count))
+            .where("is_cut")
+            .agg(F.collect_set(key).alias("hot"), F.collect_list("position").alias("cuts"))
+        )
+        hot, text, count = found.select("hot", F.to_json("cuts"), F.size("cuts")).first()
+        cuts = F.sort_array(F.from_json(F.lit(text), found.schema["cuts"].dataType))
+        return cls(key, hot, position, cuts, count) if hot else None
+
+    def is_hot(self) -> Column:
+        return F.col(self.key).isin(self.hot)
+
+    def number(self) -> Column:
+        """A row's lane: the cuts at or before it, found by bisection. Other keys have lane 0."""
+
+        def advance(passed: Column, step: Column) -> Column:
+            reaches = F.get(self.cuts, passed + step - 1) <= self.position
+            return passed + step * F.coalesce(reaches.cast("int"), F.lit(0))
+
+        steps = [2**power for power in reversed(range(self.cut_count.bit_length()))]
+        return F.when(self.is_hot(), F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
+
+    def start_of(self, lane: Column) -> Column:
+        """The position at which a lane of the row's key begins; null if no cut begins it."""
+        cut = F.get(self.cuts, lane - 1)
+        return F.when(cut[self.key] == F.col(self.key), cut)
+
+
+def _split_hot(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys, and those of the `hot` ones."""
     is_hot = F.col(key).isin(list(hot))
     return rows.where(~is_hot | F.col(key).isNull()), rows.where(is_hot)
@@ -73,8 +137,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     hot = hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, key)
-    ordinary_rows, hot_rows = split_hot(rows, key, hot)
-    ordinary_lookup, hot_lookup = split_hot(lookup, key, hot)
+    ordinary_rows, hot_rows = _split_hot(rows, key, hot)
+    ordinary_lookup, hot_lookup = _split_hot(lookup, key, hot)
     return ordinary_rows.join(ordinary_lookup, key).unionByName(
         hot_rows.join(F.broadcast(hot_lookup), key)
     )

@@ -19,7 +19,6 @@ from holdfast.operators.features import (
 from holdfast.operators.frames import from_records
 from holdfast.operators.history import HISTORY_FEATURES, HISTORY_INPUTS, add_history
 from holdfast.operators.profiles import feature_quantiles, segment_churn
-from holdfast.operators.skew import hot_keys
 from holdfast.operators.snapshots import extract_snapshots, payload_profile
 from holdfast.plans.feature_store import build_feature_store, refresh_feature_store
 from holdfast.queries import WEEK_BEFORE
@@ -68,7 +67,7 @@ def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot's 30-day means and change from the previous charge, before cleaning."""
     events = read_raw_events(spark, data_dir).drop("id", "event_type", "ingested_at")
     snapshots = extract_snapshots(events, HISTORY_INPUTS)
-    with_history = add_history(snapshots, hot_keys(events, "customer_id"))
+    with_history = add_history(snapshots, events)
     return with_history.select("event_id", "customer_id", *HISTORY_FEATURES)
 
 

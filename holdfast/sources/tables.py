@@ -103,13 +103,14 @@ class VersionedTable(_Table):
             return rows
         changes = self._read_changes(change_sets)
         untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
-        return self._from_time(self._latest(changes), since).unionByName(untouched)
+        latest = self._latest(changes) if len(change_sets) > 1 else changes.drop("_version")
+        return self._from_time(latest, since).unionByName(untouched)
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         self._commit(self._writer(rows), self.version() + 1, "full", notes)
 
     def upsert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Insert or replace rows by `key`, at a cost that does not depend on the table's size."""
+        """Insert or replace rows, one per `key`, at a cost independent of the table's size."""
         number, kind = self.version() + 1, "changes"
         stamp = F.lit(number).cast("long")
         changes = rows.select(self.schema.names).withColumn("_version", stamp)

@@ -52,7 +52,7 @@ def test_only_keys_beyond_a_tasks_share_are_hot(skewed):
     assert hot_keys(skewed, "id") == []
 
 
-def test_looking_back_in_slices_equals_one_window_but_spreads_the_hot_key(skewed, as_if_large):
+def test_looking_back_in_lanes_equals_one_window_but_spreads_the_hot_key(skewed, as_if_large):
     earlier = Window.partitionBy("key").orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
     in_one_window = skewed.withColumns(
         {
@@ -60,7 +60,7 @@ def test_looking_back_in_slices_equals_one_window_but_spreads_the_hot_key(skewed
             "mark": F.last("mark", ignorenulls=True).over(earlier),
         }
     )
-    sliced = look_back(skewed, "key", [F.desc("id")], sums=["amount"], latest=["mark"])
+    sliced = look_back(skewed, "key", ["id"], sums=["amount"], latest=["mark"], descending=True)
     assert_same_rows(sliced, in_one_window)
     assert largest_task_share(sliced) < 0.25 < 0.5 < largest_task_share(in_one_window)
 
