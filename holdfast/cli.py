@@ -13,10 +13,10 @@ import signal
 import threading
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.functions.histograms import DRIFT_THRESHOLD
 from holdfast.models.selection import Budget
@@ -38,7 +38,7 @@ from holdfast.sources.tables import VersionedTable
 from holdfast.sources.topics import open_topic
 from holdfast.streaming import monitoring
 from holdfast.streaming.ingest import feature_updater, start_bounded_dedup, start_ingest
-from holdfast.streaming.runner import finish, run_until
+from holdfast.streaming.runner import Job, finish, run_until
 from holdfast.streaming.scoring import start_scoring
 
 
@@ -47,24 +47,27 @@ def publish(spark, raw, topic, topic_options=None):
     return publish_events(_events(spark, raw), open_topic(spark, topic, topic_options))
 
 
-def ingest(spark, topic, raw, quarantine, progress, features=None, topic_options=None, interval=None):
+def ingest(
+    spark, topic, raw, quarantine, progress, features=None, topic_options=None, interval=None
+):
     """Stream the event topic into the raw table and, if one is named, the feature table."""
     messages, table = open_topic(spark, topic, topic_options).read_stream(), raw_table(spark, raw)
     update = feature_updater(table, feature_store(spark, features)) if features else None
     rejects = quarantine_table(spark, quarantine)
-    _stream(lambda every: [start_ingest(messages, table, rejects, progress, every, update)], interval)
+    _stream(partial(start_ingest, messages, table, rejects, progress, after_write=update), interval)
 
 
 def backfill(spark, topic, raw, quarantine, topic_options=None):
     """Merge a whole topic or archive into the raw table in one batch."""
     messages = open_topic(spark, topic, topic_options).read()
-    return merge_messages(messages, raw_table(spark, raw), quarantine_table(spark, quarantine)).count()
+    inserted = merge_messages(messages, raw_table(spark, raw), quarantine_table(spark, quarantine))
+    return inserted.count()
 
 
 def dedup(spark, topic, destination, progress, topic_options=None, interval=None):
     """Pass events on without the copies that follow within an hour."""
     messages = open_topic(spark, topic, topic_options).read_stream()
-    _stream(lambda every: [start_bounded_dedup(messages, destination, progress, every)], interval)
+    _stream(partial(start_bounded_dedup, messages, destination, progress), interval)
 
 
 def build_features(spark, raw, features):
@@ -133,21 +136,21 @@ def score_stream(
     model = Registry(spark, registry, model_name).load(stage)
     stream = spark.readStream.schema(REQUESTS).parquet(requests)
     output = open_topic(spark, topic, topic_options)
-    _stream(lambda every: start_scoring(stream, model, output, quarantine, progress, every), interval)
+    _stream(partial(start_scoring, stream, model, output, quarantine, progress), interval)
 
 
 def watch_service(spark, log, destination, progress, interval=None):
     """Keep hourly traffic, error, risk and latency totals from the prediction log."""
     lines = spark.readStream.schema(PREDICTION_LOG).parquet(log)
     table = monitoring.hourly_totals_table(spark, destination)
-    _stream(lambda every: [monitoring.start_hourly_totals(lines, table, progress, every)], interval)
+    _stream(partial(monitoring.start_hourly_totals, lines, table, progress), interval)
 
 
 def watch_customers(spark, log, destination, progress, interval=None):
     """Keep each customer's current risk tier from the prediction log."""
     lines = spark.readStream.schema(PREDICTION_LOG).parquet(log)
     table = monitoring.customer_risk_table(spark, destination)
-    _stream(lambda every: [monitoring.start_customer_risk(lines, table, progress, every)], interval)
+    _stream(partial(monitoring.start_customer_risk, lines, table, progress), interval)
 
 
 def watch_requests(spark, requests, features, as_of, destination, progress, interval=None):
@@ -156,10 +159,7 @@ def watch_requests(spark, requests, features, as_of, destination, progress, inte
     rows = _features(spark, features).read(since=baseline_start(as_of))
     baseline = monitoring.baseline_histograms(rows, as_of)
     table = monitoring.request_drift_table(spark, destination)
-    _stream(
-        lambda every: [monitoring.start_request_drift(stream, baseline, table, progress, every)],
-        interval,
-    )
+    _stream(partial(monitoring.start_request_drift, stream, baseline, table, progress), interval)
 
 
 JOBS = (
@@ -261,9 +261,9 @@ def _features(spark: SparkSession, path: str) -> VersionedTable:
     return store
 
 
-def _stream(launch: Callable[[str | None], Sequence[StreamingQuery]], interval: str | None) -> None:
+def _stream(launch: Callable[[str | None], Job], interval: str | None) -> None:
     if interval is None:
-        finish(*launch(None))
+        finish(launch(None))
         return
     shutdown = threading.Event()
     for stop_signal in (signal.SIGINT, signal.SIGTERM):

@@ -27,9 +27,7 @@ Path = dict[int, tuple[float, float, float]]
 
 def base_value(model: TreeEnsemble) -> float:
     """The margin expected when nothing is known about a row."""
-    return float(
-        sum(value * math.prod(share for *_, share in path.values()) for value, path in _leaves(model))
-    )
+    return float(sum(value * _shares(path).prod() for value, path in _leaves(model)))
 
 
 def shapley_values(model: TreeEnsemble, inputs: np.ndarray) -> np.ndarray:
@@ -50,8 +48,7 @@ def shapley_values(model: TreeEnsemble, inputs: np.ndarray) -> np.ndarray:
             patterns, lookup = np.unique(pattern.astype(np.intp), return_inverse=True)
         if len(path) not in quadratures:
             quadratures[len(path)] = np.polynomial.legendre.leggauss((len(path) + 1) // 2)
-        shares = np.array([share for *_, share in path.values()])
-        credits = leaf_value * _credits(patterns, shares, *quadratures[len(path)])
+        credits = leaf_value * _credits(patterns, _shares(path), *quadratures[len(path)])
         for feature, credit in zip(path, credits):
             values[feature] += credit.take(lookup)
     return values.T
@@ -68,6 +65,10 @@ def _credits(patterns, shares, points, weights) -> np.ndarray:
     return gain * integral
 
 
+def _shares(path: Path) -> np.ndarray:
+    return np.array([share for *_, share in path.values()])
+
+
 def _leaves(model: TreeEnsemble) -> Iterator[tuple[float, Path]]:
     pending: list[tuple[int, Path]] = [(root, {}) for root in reversed(model.roots)]
     while pending:

@@ -27,6 +27,10 @@ def request_vectors(parsed: DataFrame) -> DataFrame:
     return with_model_inputs(parsed).withColumn("features", feature_vector()).drop(*FEATURES)
 
 
+def status() -> Column:
+    return F.when(is_valid(), "success").otherwise("invalid")
+
+
 def answer_requests(parsed: DataFrame, scorer: Scorer, model_version: str) -> DataFrame:
     """One answer per parsed request: a prediction with its five factors, or the errors.
 
@@ -43,11 +47,13 @@ def answer_requests(parsed: DataFrame, scorer: Scorer, model_version: str) -> Da
         "top_risk_factors": F.transform("factors", for_display),
         "model_version": F.lit(model_version),
     }
-    return scorer.with_top_factors(request_vectors(parsed)).select(
+    requests = request_vectors(parsed.withColumn("body", F.when(~is_valid(), F.col("body"))))
+    return scorer.with_top_factors(requests).select(
         "request_id",
         "batch_id",
-        F.when(is_valid(), "success").otherwise("invalid").alias("status"),
+        status().alias("status"),
         "errors",
+        F.col("body").alias("invalid_body"),
         *[F.when(is_valid(), value).alias(name) for name, value in response.items()],
     )
 
@@ -76,9 +82,8 @@ def score_with_history(parsed: DataFrame, snapshots: DataFrame, scorer: Scorer)
 
 def score_features(features: DataFrame, scorer: Scorer, model_version: str) -> DataFrame:
     """The prediction for every row of the feature table."""
-    scored = features.select(
-        "event_id", "customer_id", "event_timestamp", scorer.margin(feature_vector()).alias("margin")
-    )
+    margin = scorer.margin(feature_vector()).alias("margin")
+    scored = features.select("event_id", "customer_id", "event_timestamp", margin)
     outputs = {**prediction(probability(F.col("margin"))), "model_version": F.lit(model_version)}
     return scored.withColumns(outputs).drop("margin")
 

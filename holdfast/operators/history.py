@@ -8,6 +8,8 @@ rows a frame holds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,40 +42,48 @@ def event_second() -> Column:
 def add_history(snapshots: DataFrame, events: DataFrame) -> DataFrame:
     """Add the four history features to every snapshot, with one shuffle and one sort.
 
-    `events` are the same rows before parsing, from which hot customers are found cheaply. Such a
-    customer's timeline is wound into cycles of one frame's length and cut across them into
-    lanes. Both ends of a frame then lie in the row's own lane, and what lies between them is
-    whole stretches of other lanes, whose totals an opening row brings along.
+    `events` are the same rows before parsing, among which hot customers are found cheaply.
     """
     rows = snapshots.withColumns({"_second": event_second(), **_tallies()})
-    fraction = F.pmod(F.unix_micros("event_timestamp"), MICROS_PER_SECOND).alias("fraction")
     phase = F.pmod(event_second(), _CYCLE).alias("phase")
-    lanes, group = Lanes.of(events, "customer_id", [phase, fraction, "event_id"]), ["customer_id"]
-    if lanes:
-        rows, group = rows.withColumn("_lane", lanes.number()), ["customer_id", "_lane"]
-        rows = union_all([rows, _opening_rows(rows.where(lanes.is_hot()), lanes)])
+    fraction = F.pmod(F.unix_micros("event_timestamp"), MICROS_PER_SECOND).alias("fraction")
+    lanes = Lanes.of(events, "customer_id", [phase, fraction, "event_id"])
+    tallied = _tally_in_lanes(rows, lanes) if lanes else _tally(rows, ["customer_id"])
+    features = _history_features(F.col("_previous"))
+    return tallied.withColumns(features).select(*snapshots.columns, *features)
+
 
+def _tally(rows: DataFrame, group: list[str], remembered: Sequence[str] = ()) -> DataFrame:
+    """Within each group: the previous charge, the frame's tallies, and `remembered` filled down."""
     in_order = Window.partitionBy(group).orderBy("_second", "event_timestamp", "event_id")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    carried = {
-        f"_other{name}": F.last(f"_other{name}", True).over(so_far) if lanes else F.lit(0)
-        for name in _TALLIES
-    }
-    totals = {
-        name: _frame_total(name, group) + F.coalesce(f"_other{name}", F.lit(0)) for name in _TALLIES
-    }
-    return (
-        rows.withColumns({**carried, "_previous": F.lag("monthly_charges").over(in_order)})
-        .withColumns(totals)
-        .where(F.isnotnull("event_id"))
-        .withColumns(_history_features(F.col("_previous")))
-        .select(*snapshots.columns, *HISTORY_FEATURES)
+    from_earlier_rows = {name: F.last(name, ignorenulls=True).over(so_far) for name in remembered}
+    from_earlier_rows["_previous"] = F.lag("monthly_charges").over(in_order)
+    in_frame = {name: _frame_total(name, group) for name in _TALLIES}
+    return rows.withColumns(from_earlier_rows).withColumns(in_frame)
+
+
+def _tally_in_lanes(rows: DataFrame, lanes: Lanes) -> DataFrame:
+    """`_tally` with hot customers spread over many tasks.
+
+    Such a customer's timeline is wound into cycles of one frame's length and cut across them into
+    lanes. Both ends of a row's frame then lie in its own lane. Between them lie whole stretches
+    of the other lanes, whose totals an opening row brings along.
+
+                      lane 1     lane 2     lane 3
+        cycle n - 1   .......... .....##### ##########
+        cycle n       ########## #####..... ..........     # the frame of a row in lane 2
+    """
+    laned = rows.withColumn("_lane", lanes.number())
+    opened = union_all([laned, _opening_rows(laned.where(lanes.is_hot()), lanes)])
+    tallied = _tally(opened, ["customer_id", "_lane"], [f"_other{name}" for name in _TALLIES])
+    return tallied.where(F.isnull("_opens")).withColumns(
+        {name: F.col(name) + F.coalesce(f"_other{name}", F.lit(0)) for name in _TALLIES}
     )
 
 
 def _opening_rows(rows: DataFrame, lanes: Lanes) -> DataFrame:
-    """One row without an event id ahead of each stretch: the charge before it, and the tallies
-    that the other lanes add to its frames.
+    """A row that sorts ahead of each stretch, with the charge before it and others' tallies.
 
     A stretch is a lane's part of one cycle. A second that a cut divides is a stretch of its own,
     so that all rows of a stretch see the same part of every other lane.
@@ -96,7 +106,7 @@ def _opening_rows(rows: DataFrame, lanes: Lanes) -> DataFrame:
         for name in _TALLIES
     }
     opening = stretches.withColumns({**others, "monthly_charges": F.lag("_last").over(timeline)})
-    return opening.drop("_last", *_TALLIES)
+    return opening.drop("_last", *_TALLIES).withColumn("_opens", F.lit(True))
 
 
 def _frame_total(name: str, group: list[str]) -> Column:
@@ -132,10 +142,10 @@ def add_history_as_of(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.lit(True).alias("_asks"),
         F.struct(*requests.columns).alias("_request"),
     )
-    order = ["_micros", "_asks", "_event_id"]
-    timeline = look_back(union_all([facts, questions]), "customer_id", order, _TALLIES, ["_previous"])
+    timeline, order = union_all([facts, questions]), ["_micros", "_asks", "_event_id"]
     return (
-        timeline.where("_asks")
+        look_back(timeline, "customer_id", order, sums=_TALLIES, latest=["_previous"])
+        .where("_asks")
         .select("_request.*", "_previous", *_TALLIES)
         .withColumns({name: F.col(name) + own for name, own in _tallies().items()})
         .withColumns(_history_features(F.col("_previous.monthly_charges")))

@@ -47,19 +47,14 @@ def service_metrics(log: DataFrame) -> DataFrame:
     # This row is no call. It makes sure that the histograms are reported even if they are empty.
     placeholder = from_names(log.sparkSession, "status", ["success"])
     calls = distinct_calls(log, "status", "churn_probability", "latency_ms")
-    per_status = (
+    counter = _entry("requests", F.col("status"), F.count("prediction_id"))
+    entries = F.array(counter, *measured).alias("entries")
+    return (
         union_all([calls, placeholder])
         .groupBy("status")
-        .agg(
-            F.array(_entry("requests", F.col("status"), F.count("prediction_id")), *measured).alias(
-                "entries"
-            )
-        )
-    )
-    is_counter = F.col("metric") == "requests"
-    return (
-        per_status.select("status", F.inline("entries"))
-        .where(F.when(is_counter, F.col("metric_value") > 0).otherwise(F.col("status") == "success"))
+        .agg(entries)
+        .select("status", F.inline("entries"))
+        .where("if(metric = 'requests', metric_value > 0, status = 'success')")
         .drop("status")
     )
 
@@ -97,7 +92,8 @@ def high_risk_reach(log: DataFrame) -> DataFrame:
 
     Each day is sketched once, and the trailing figure merges the daily sketches.
     """
-    high_risk = successes(log, "customer_id").where(F.col("churn_probability") > HIGH_RISK_THRESHOLD)
+    is_high_risk = F.col("churn_probability") > HIGH_RISK_THRESHOLD
+    high_risk = successes(log, "customer_id").where(is_high_risk)
     days = (
         distinct_calls(high_risk, "logged_at", "customer_id")
         .groupBy(utc_date("logged_at").alias("day"))
@@ -178,8 +174,8 @@ def tier_outcomes(log: DataFrame, snapshots: DataFrame) -> DataFrame:
     labels = snapshots.where(is_labelled() & F.isnotnull("event_timestamp")).select(
         "customer_id", F.unix_micros("event_timestamp").alias("micros"), "event_id", LABEL
     )
-    asked = calls.withColumn("micros", F.unix_micros("logged_at")).drop("prediction_id", "logged_at")
-    timeline = union_all([asked.withColumn("is_call", F.lit(True)), labels])
+    asked = calls.withColumns({"micros": F.unix_micros("logged_at"), "is_call": F.lit(True)})
+    timeline = union_all([asked.drop("prediction_id", "logged_at"), labels])
     # Walking back in time, a call comes before the snapshots of its own instant.
     order = ["micros", "is_call", "event_id"]
     answered = look_back(timeline, "customer_id", order, latest=[LABEL], descending=True)

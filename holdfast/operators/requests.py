@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +22,18 @@ _CUSTOMER_ID_CHECKS = {
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Replace `body` by `customer_id`, the request's numbers and the list of its `errors`.
+    """Add the list of `errors` in each `body`, its `customer_id` and its numbers.
 
     Absent optional numbers take their defaults. The values of a request that has errors mean
     nothing.
     """
-    carried = [name for name in requests.columns if name != "body"]
-    parsed = with_computed_once(requests, "_sent", _members(F.col("body")))
+    parsed = with_computed_once(requests, "_sent", _members())
     numbers = [
         F.coalesce(f"_sent.{field.name}", F.lit(field.default)).alias(field.name)
         for field in REQUEST_FIELDS
     ]
     customer_id = F.col("_sent.customer_id").cast("string").alias("customer_id")
-    return parsed.select(*carried, _errors().alias("errors"), customer_id, *numbers)
+    return parsed.select(*requests.columns, _errors().alias("errors"), customer_id, *numbers)
 
 
 def is_valid() -> Column:
@@ -42,7 +42,7 @@ def is_valid() -> Column:
 
 def valid_requests(requests: DataFrame) -> DataFrame:
     """The parsed requests that have no error."""
-    return parse_requests(requests).where(is_valid()).drop("errors")
+    return parse_requests(requests).where(is_valid()).drop("body", "errors")
 
 
 def violations(requests: DataFrame) -> DataFrame:
@@ -57,12 +57,14 @@ def with_model_inputs(parsed: DataFrame) -> DataFrame:
     return completed.selectExpr(*carried, *[f"double({name}) AS {name}" for name in FEATURES])
 
 
-def _members(body: Column) -> Column:
+@cache
+def _members() -> Column:
     """The members as sent. A number is null if it is absent, and NaN if it is not a number.
 
     Most bodies parse straight to doubles. That would not tell a null from an absent member or
     take a quoted number, so bodies that may hold either are read by JSON type instead.
     """
+    body = F.col("body")
     plain = json_object(body, {"customer_id": "variant", **dict.fromkeys(_NUMBERS, "double")})
     texts = json_object(body, dict.fromkeys(["customer_id", *_NUMBERS], "string"))
     typed = json_object(body, dict.fromkeys(["customer_id", *_NUMBERS], "variant"), must_fit=False)
@@ -72,9 +74,10 @@ def _members(body: Column) -> Column:
 
 def _by_type(values: Column, texts: Column) -> dict[str, Column]:
     """A member with a text but no typed value, an object with a repeated name, counts as null."""
+    json_null = F.parse_json(F.lit("null"))
 
     def sent(name: str) -> Column:
-        return F.coalesce(values[name], F.when(texts[name].isNotNull(), F.parse_json(F.lit("null"))))
+        return F.coalesce(values[name], F.when(texts[name].isNotNull(), json_null))
 
     def number(name: str) -> Column:
         member, spelled = sent(name), F.coalesce(decimal_number(texts[name]), F.lit(math.nan))

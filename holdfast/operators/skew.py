@@ -11,12 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 # Session settings, and their defaults: the rows below which no key is worth splitting, and the
 # largest side of a join that is broadcast.
 MIN_HOT_ROWS = ("spark.holdfast.minHotKeyRows", 10_000)
-MAX_BROADCAST_BYTES = ("spark.holdfast.maxBroadcastBytes", 64 * 1024 * 1024)
+MAX_BROADCAST_BYTES = ("spark.holdfast.maxBroadcastBytes", 32 * 1024 * 1024)
 
 _SAMPLES_PER_HOT_KEY = 200
 _LANES_PER_TASK = 4
@@ -119,9 +118,11 @@ def _split_hot(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, Dat
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a frame against the broadcast limit, taking text and lists at their full length."""
     row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns))
-    for field in rows.schema:
-        if not isinstance(field.dataType, NumericType):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    for name, kind in rows.dtypes:
+        if kind == "array<double>":
+            row_bytes += _BYTES_PER_FIELD * F.greatest(F.size(name), F.lit(0))
+        elif kind not in ("int", "bigint", "double"):
+            row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
     total = rows.agg(F.sum(row_bytes)).first()[0] or 0
     return total <= _setting(rows.sparkSession, *MAX_BROADCAST_BYTES)
 
@@ -145,7 +146,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in `stored`, a table that may be far larger than they are.
+    """Of `rows`, one per key, those whose key is not in `stored`, which may be far larger.
 
     For a small batch the stored keys are scanned past the batch's, and nothing is shuffled.
     """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,14 @@ def extract_snapshots(events: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS)
     cannot be read is null: no row is dropped and no value fails the job.
     """
     carried = [name for name in events.columns if name != "payload"]
-    parsed = with_computed_once(events, "_members", _members(F.col("payload"), fields))
+    parsed = with_computed_once(events, "_members", _members(tuple(fields)))
     return parsed.select(*carried, *[_typed(name).alias(name) for name in fields])
 
 
-def _members(payload: Column, fields: Sequence[str]) -> Column:
+@cache
+def _members(fields: tuple[str, ...]) -> Column:
     """Parse straight to doubles; only a payload with a mistyped number is read again as text."""
+    payload = F.col("payload")
     plain = json_object(
         payload, {name: "string" if name in ATTRIBUTES else "double" for name in fields}
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,15 +41,6 @@ def publish_events(events: DataFrame, topic: Topic) -> int:
     return sent
 
 
-def quarantine_rejects(decoded: DataFrame, quarantine: AppendTable) -> None:
-    """Add the rejected messages that the quarantine does not hold yet."""
-    rejected = decoded.where(F.isnotnull("reason"))
-    if quarantine.exists():
-        rejected = absent_from(rejected, quarantine.read(), ARRIVAL)
-    if not rejected.isEmpty():
-        quarantine.append(rejected_messages(rejected))
-
-
 def merge_messages(
     messages: DataFrame, raw: AppendTable, quarantine: AppendTable | None = None
 ) -> DataFrame:
@@ -60,16 +52,20 @@ def merge_messages(
     return merge_decoded(materialize(decode_messages(messages)), raw, quarantine)
 
 
-def merge_decoded(decoded: DataFrame, raw: AppendTable, quarantine: AppendTable | None) -> DataFrame:
+def merge_decoded(
+    decoded: DataFrame, raw: AppendTable, quarantine: AppendTable | None
+) -> DataFrame:
     """`merge_messages` for a stored table of decoded messages."""
-    if quarantine is not None:
-        quarantine_rejects(decoded, quarantine)
-    accepted = accepted_events(decoded)
-    if raw.exists():
-        accepted = absent_from(accepted, raw.read(), ["event_id"])
-    inserted = materialize(first_arrivals(accepted))
+    if quarantine and not decoded.where(F.isnotnull("reason")).isEmpty():
+        quarantine.append(_not_yet_in(quarantine, rejected_messages(decoded), ARRIVAL))
+    arrivals = first_arrivals(accepted_events(decoded))
+    inserted = materialize(_not_yet_in(raw, arrivals, ["event_id"]))
     count = inserted.count()
     if count:
         raw.append(inserted.withColumn("ingested_at", instant(now())))
     logger.info("Stored %d new events", count)
     return inserted
+
+
+def _not_yet_in(table: AppendTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return absent_from(rows, table.read(), key) if table.exists() else rows

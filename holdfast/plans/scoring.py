@@ -72,7 +72,8 @@ def production_eras(registry: Registry) -> list[Era]:
         for change in changes:
             known = current.get(change["version_no"], change)
             current[change["version_no"]] = max(known, change, key=itemgetter("seq"))
-        serving = max((no for no, row in current.items() if row["stage"] == PRODUCTION), default=None)
+        in_production = [number for number, row in current.items() if row["stage"] == PRODUCTION]
+        serving = max(in_production, default=None)
         path = FALLBACK if serving is None else current[serving]["model_path"]
         era = Era(moment, serving, path if path in kept else FALLBACK)
         if era[1:] != eras[-1][1:]:

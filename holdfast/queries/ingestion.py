@@ -33,7 +33,7 @@ def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_events(read_raw_events(spark, data_dir), topic)
     messages = topic.read().selectExpr("string(msg_key)", "string(msg_value)")
     members = F.json_tuple("msg_value", "event_id", "timestamp").alias("event_id", "timestamp_text")
-    return messages.select("*", members).select("event_id", "msg_key", "msg_value", "timestamp_text")
+    return messages.select("*", members).select("event_id", *messages.columns, "timestamp_text")
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def event_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into the raw table, and return that table afterwards."""
     work, raw = scratch_path(spark, "ingest"), raw_table_copy(spark, data_dir)
     messages = stream_table(spark, data_dir, "topic_messages")
-    finish(start_ingest(messages, raw, quarantine_table(spark, f"{work}/rejects"), f"{work}/progress"))
+    quarantine = quarantine_table(spark, f"{work}/rejects")
+    finish(start_ingest(messages, raw, quarantine, f"{work}/progress"))
     return raw.read().select(*EVENT_COLUMNS)
 
 
@@ -66,7 +67,8 @@ def event_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     def fail(_accepted: DataFrame) -> None:
         raise InterruptedError(_DRILL)
 
-    deliveries = replay(in_parts(read_table(spark, data_dir, "topic_messages"), arrival_position(), 3))
+    topic = read_table(spark, data_dir, "topic_messages")
+    deliveries = replay(in_parts(topic, arrival_position(), parts=3))
     run(next(deliveries))
     try:
         run(next(deliveries), after_write=fail)

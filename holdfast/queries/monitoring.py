@@ -57,7 +57,8 @@ def drift_check(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 def drift_baseline_edges(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The drift of all model inputs on the baseline's bins, where a plain shift shows too."""
-    result = drift.feature_drift(feature_table(spark, data_dir), as_of, FEATURES, baseline_edges=True)
+    features = feature_table(spark, data_dir)
+    result = drift.feature_drift(features, as_of, FEATURES, baseline_edges=True)
     return result.select("feature", "psi", "drifted")
 
 

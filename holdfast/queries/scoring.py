@@ -11,7 +11,12 @@ from holdfast.functions.risk import reported
 from holdfast.functions.times import instant
 from holdfast.operators import answers
 from holdfast.operators.history import HISTORY_INPUTS
-from holdfast.operators.requests import valid_requests, violations, with_model_inputs
+from holdfast.operators.requests import (
+    parse_requests,
+    valid_requests,
+    violations,
+    with_model_inputs,
+)
 from holdfast.operators.scoring import feature_name
 from holdfast.operators.snapshots import extract_snapshots
 from holdfast.plans.promotion import promote_if_better
@@ -49,17 +54,23 @@ def serving_model_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with the production model: a prediction, or the count of its errors."""
-    requests, model = read_table(spark, data_dir, "scoring_requests"), Registry(spark, data_dir).load()
+    requests = read_table(spark, data_dir, "scoring_requests")
+    model = Registry(spark, data_dir).load()
     return score_requests(requests, model, scratch_path(spark, "scoring")).select(
         "request_id", "batch_id", "status", F.size("errors").alias("error_count"), *_response()
     )
 
 
+def batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests each batch call held, and how many of them could be answered."""
+    parsed = parse_requests(read_requests(spark, data_dir))
+    return answers.batch_totals(parsed.withColumn("status", answers.status()))
+
+
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the requests as a stream, with a restart halfway, and return what was published."""
     work, registry = scratch_path(spark, "scoring"), Registry(spark, data_dir)
-    requests = read_table(spark, data_dir, "scoring_requests")
-    for stream in replay(in_parts(requests, F.unix_micros("received_at"))):
+    for stream in replay(in_parts(read_requests(spark, data_dir), F.unix_micros("received_at"))):
         _score_arrived(stream, registry, work)
     return read_responses(_predictions(spark, work)).select("request_id", *_response())
 
@@ -70,8 +81,7 @@ def stream_scoring_model_switch(
     """Stop the scoring stream, run the promotion, restart, and show which model scored what."""
     work, tables = scratch_path(spark, "scoring"), ("stage_log", "run_entries", "model_nodes")
     registry = Registry(spark, data_dir).copy_to(f"{work}/registry", *tables)
-    requests = read_table(spark, data_dir, "scoring_requests")
-    early = F.col("received_at") < instant(switch_at)
+    requests, early = read_requests(spark, data_dir), F.col("received_at") < instant(switch_at)
     deliveries = replay([requests.where(early), requests.where(~early)])
     _score_arrived(next(deliveries), registry, work)
     promote_if_better(registry)
@@ -86,7 +96,7 @@ def _predictions(spark: SparkSession, work: str) -> FolderTopic:
 
 def _score_arrived(stream: DataFrame, registry: Registry, work: str) -> None:
     topic = _predictions(registry.spark, work)
-    finish(*start_scoring(stream, registry.load(), topic, f"{work}/invalid", f"{work}/progress"))
+    finish(start_scoring(stream, registry.load(), topic, f"{work}/invalid", f"{work}/progress"))
 
 
 def _response() -> list[Column | str]:
@@ -129,7 +139,8 @@ def top_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features that move each valid request's prediction most."""
     scorer = Registry(spark, data_dir).load().scorer
     explained = scorer.with_top_factors(answers.request_vectors(request_defaults(spark, data_dir)))
-    return explained.select("request_id", F.posexplode_outer("factors").alias("place", "factor")).select(
+    each_factor = F.posexplode_outer("factors").alias("place", "factor")
+    return explained.select("request_id", each_factor).select(
         "request_id",
         (F.col("place") + 1).alias("factor_rank"),
         "factor.feature",

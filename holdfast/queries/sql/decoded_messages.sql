@@ -1,6 +1,7 @@
 -- Each distinct message with its envelope, and the reason if it is rejected.
 WITH texts AS (
-    SELECT DISTINCT msg_partition, msg_offset, msg_time, msg_value, try(decode(msg_value)) AS payload
+    SELECT DISTINCT msg_partition, msg_offset, msg_time, msg_value,
+           try(decode(msg_value)) AS payload
     FROM topic_messages
 ), objects AS (
     SELECT *, CASE WHEN try(json_type(payload)) = 'OBJECT' THEN payload END AS object FROM texts

@@ -10,7 +10,8 @@ staged AS (
     FROM losses
 ), run AS (
     SELECT * FROM tracked
-    QUALIFY round_no <= coalesce(min(round_no) FILTER (round_no = best_so_far + 50) OVER (), round_no)
+    QUALIFY round_no
+        <= coalesce(min(round_no) FILTER (round_no = best_so_far + 50) OVER (), round_no)
 )
 SELECT round_no::INTEGER AS round_no, log_loss, round_no = max(best_so_far) OVER () AS is_best
 FROM run

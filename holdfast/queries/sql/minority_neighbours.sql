@@ -1,7 +1,8 @@
 -- By brute force, so only for small tables.
 WITH matrix AS MATERIALIZED {{feature_matrix}},
 minority AS (
-    SELECT * FROM matrix WHERE churned = (SELECT (2 * sum(churned) <= count(*))::INTEGER FROM matrix)
+    SELECT * FROM matrix
+    WHERE churned = (SELECT (2 * sum(churned) <= count(*))::INTEGER FROM matrix)
 ), pairs AS (
     SELECT own.event_id, other.event_id AS neighbour_id,
            list_distance(own.features, other.features) AS distance

@@ -1,7 +1,7 @@
 WITH tested AS (
-    SELECT run_id, auc AS test_auc_roc, average_precision AS test_avg_precision, class_f1 AS test_f1,
-           class_precision AS test_precision_churn, class_recall AS test_recall_churn,
-           0.5e0 AS test_threshold
+    SELECT run_id, auc AS test_auc_roc, average_precision AS test_avg_precision,
+           class_f1 AS test_f1, class_precision AS test_precision_churn,
+           class_recall AS test_recall_churn, 0.5e0 AS test_threshold
     FROM {{roc_auc}} JOIN {{average_precision}} USING (run_id, eval_set)
     JOIN {{class_metrics}} USING (run_id, eval_set)
     WHERE eval_set = 'test' AND class_label = 1

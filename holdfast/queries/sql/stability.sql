@@ -1,4 +1,5 @@
--- The PSI for each row of `wanted (series)` from `shares (series, period, bin_no, share, period_rows)`.
+-- The PSI for each row of `wanted (series)` from
+-- `shares (series, period, bin_no, share, period_rows)`.
 WITH paired AS (
     SELECT series, bin_no,
            max(if(share = 0, 0.0001, share)) FILTER (period = 'recent') AS recent,

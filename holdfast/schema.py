@@ -81,6 +81,8 @@ MODEL_INPUTS = record(
     charges_change_pct=DOUBLE,
 )
 FEATURES = tuple(MODEL_INPUTS.names)
+# A row to train on: `features` is the array of its model inputs.
+MATRIX_COLUMNS = ("event_id", "features", LABEL)
 
 FEATURE_TABLE = T.StructType(
     [

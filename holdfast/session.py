@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import Broadcast, inheritable_thread_target
+from pyspark import Broadcast, SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from holdfast.sources.files import write_bytes
-from holdfast.sources.scratch import process_folder
-
 T = TypeVar("T")
 
 _lock = threading.Lock()
@@ -39,9 +36,7 @@ def send_to_executors(spark: SparkSession, value: T) -> Broadcast[T]:
     context = spark.sparkContext
     with _lock:
         if context.applicationId not in _shipped_to:
-            archive = f"{process_folder(spark)}/holdfast-{context.applicationId}.zip"
-            write_bytes(spark, archive, _zipped_package())
-            context.addPyFile(archive)
+            context.addPyFile(_zip_package(Path(SparkFiles.getRootDirectory(), "package")))
             _shipped_to.add(context.applicationId)
     return context.broadcast(value)
 
@@ -56,12 +51,12 @@ def run_side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_on
         pool.shutdown(cancel_futures=True)
 
 
-def _zipped_package() -> bytes:
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
+def _zip_package(folder: Path) -> str:
+    folder.mkdir(exist_ok=True)
+    with zipfile.ZipFile(folder / f"{__package__}-code.zip", "w") as archive:
         for name, source in _sources(resources.files(__package__), __package__):
             archive.writestr(name, source)
-    return buffer.getvalue()
+    return archive.filename
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -21,20 +23,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a file; fails if there is one already."""
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in one of a DataFrame's `inputFiles`."""
+    system, location = locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a text file; fails if there is one already."""
     system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(content))
+        stream.write(bytearray(text.encode()))
     finally:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    write_bytes(spark, path, text.encode())
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     stream = system.open(location)

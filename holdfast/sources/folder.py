@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.schema import TABLES
+from holdfast.sources import files
+
+_MIN_BYTES_PER_TASK = 100 * 1024
+_SPLITTABLE_BYTES_PER_CORE = 64 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,10 +24,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     A table that keeps the cores busy as it is, as any large one does, is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() <= cores and 2 * len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, *keys)
-    return rows
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(paths) >= cores:
+        return rows
+    size = sum(files.size(spark, path) for path in paths)
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    if tasks <= len(paths) or size > cores * _SPLITTABLE_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(tasks, *keys)
 
 
 def read_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,9 @@ class Registry:
         promoted = (F.col("version_no") == version.version_no) & (F.col("stage") == PRODUCTION)
         return self.history().where(promoted).agg(F.min("seq")).first()[0]
 
-    def _highest_version(self, wanted: Column, before_seq: int | None = None) -> ModelVersion | None:
+    def _highest_version(
+        self, wanted: Column, before_seq: int | None = None
+    ) -> ModelVersion | None:
         log = self.history()
         if before_seq is not None:
             log = log.where(F.col("seq") < before_seq)
@@ -138,7 +140,7 @@ class Registry:
     def _append(self, log: AppendTable, rows: list[dict], serial: str, time: str) -> None:
         """Number and time the rows and write them as one file, which appears all at once."""
         last, moment = log.read().agg(F.max(serial)).first()[0] or 0, now()
-        stamped = [{**row, serial: number, time: moment} for number, row in enumerate(rows, last + 1)]
+        stamped = [row | {serial: last + n, time: moment} for n, row in enumerate(rows, 1)]
         log.append(from_records(self.spark, stamped, log.schema).coalesce(1))
 
     def save_model(self, run_id: str, nodes: DataFrame, inputs: DataFrame) -> str:

@@ -127,12 +127,18 @@ class VersionedTable(_Table):
                 return json.loads(files.read_text(self.spark, f"{version.folder}/{_NOTES}"))
         return {}
 
+    def missing_columns(self) -> list[str]:
+        """The columns that the last write did not have, and that therefore read as null."""
+        markers = [f"{version.folder}/{_COMMITTED}" for version in self._versions()]
+        written = files.read_text(self.spark, markers[-1]).split() if markers else []
+        return [name for name in self.schema.names if written and name not in written]
+
     def _commit(self, writer: DataFrameWriter, number: int, kind: str, notes) -> None:
         folder = f"{self.path}/{number:010d}-{kind}-{uuid4().hex[:8]}"
         writer.parquet(folder)
         if notes is not None:
             files.write_text(self.spark, f"{folder}/{_NOTES}", json.dumps(notes))
-        files.write_text(self.spark, f"{folder}/{_COMMITTED}", "")
+        files.write_text(self.spark, f"{folder}/{_COMMITTED}", " ".join(self.schema.names))
 
     def _versions(self) -> list[_Version]:
         versions = []

@@ -100,7 +100,9 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Topic:
+def open_topic(
+    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+) -> Topic:
     """The topic at `kafka://host:port/name`, or the folder at any other address."""
     if not address.startswith("kafka://"):
         return FolderTopic(spark, address, options or {})

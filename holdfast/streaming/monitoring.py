@@ -69,7 +69,8 @@ def start_hourly_totals(
     log: DataFrame, totals: VersionedTable, progress_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Count every call once in its hour, however late or how often its line is shipped."""
-    return start(for_each_batch(log, lambda lines: add_calls(lines, totals)), progress_dir, interval)
+    counting = for_each_batch(log, lambda lines: add_calls(lines, totals))
+    return start(counting, progress_dir, interval)
 
 
 def add_calls(lines: DataFrame, totals: VersionedTable) -> None:
@@ -85,7 +86,7 @@ def add_calls(lines: DataFrame, totals: VersionedTable) -> None:
     version = totals.version()
     ledger = AppendTable(totals.spark, f"{totals.path}/counted", _COUNTED_CALLS, "logged_at")
     counted = ledger.read(since=from_micros(oldest)).where(F.col("counted_in") <= version)
-    calls = materialize(absent_from(lines, counted, ["prediction_id"]).distinct())
+    calls = materialize(absent_from(lines.distinct(), counted, ["prediction_id"]))
     ledger.append(calls.withColumn("counted_in", F.lit(version + 1).cast("long")))
     added = hourly_totals(calls)
     so_far = totals.read().join(added, list(HOUR_KEY), "left_semi")

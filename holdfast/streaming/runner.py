@@ -7,9 +7,9 @@ it works off what has arrived and ends.
 from __future__ import annotations
 
 import math
-import threading
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from threading import Event
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,6 +18,9 @@ from holdfast.sources.scratch import scratch_path, scratch_scope
 
 _POLL_SECONDS = 1
 
+# A running job: one query, or one for each of its outputs.
+Job = StreamingQuery | list[StreamingQuery]
+
 
 def start(writer: DataStreamWriter, progress_dir: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -37,23 +40,19 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], None]) -> Da
     return stream.writeStream.outputMode("update").foreachBatch(run)
 
 
-def finish(*queries: StreamingQuery) -> None:
-    """Wait for queries to end. If one fails, the others are stopped and the failure is raised."""
+def finish(job: Job) -> None:
+    """Wait for a job to end. If a query fails, the others are stopped and its failure is raised."""
     try:
-        for query in queries:
+        for query in _queries(job):
             query.awaitTermination()
     finally:
-        for query in queries:
+        for query in _queries(job):
             query.stop()
 
 
-def run_until(
-    shutdown: threading.Event,
-    launch: Callable[[str | None], Sequence[StreamingQuery]],
-    interval: str,
-) -> None:
+def run_until(shutdown: Event, launch: Callable[[str | None], Job], interval: str) -> None:
     """Keep a job running until `shutdown` is set, then write what is still pending."""
-    queries = launch(interval)
+    queries = _queries(launch(interval))
     while all(query.isActive for query in queries) and not shutdown.wait(_POLL_SECONDS):
         pass
     failures = [query.exception() for query in queries if not query.isActive]
@@ -61,7 +60,11 @@ def run_until(
         query.stop()
     for failure in filter(None, failures):
         raise failure
-    finish(*launch(None))
+    finish(launch(None))
+
+
+def _queries(job: Job) -> list[StreamingQuery]:
+    return job if isinstance(job, list) else [job]
 
 
 def in_parts(rows: DataFrame, position: Column, parts: int = 2) -> list[DataFrame]:

@@ -34,12 +34,14 @@ def start_scoring(
     Each output has a query of its own, so each gets its sink's delivery guarantee. The job has
     no state and can be restarted with another model.
     """
-    answers = answer_requests(parse_requests(requests).where(is_valid()), model.scorer, model.version)
-    responses = answers.drop("status", "errors").withColumn("model_path", F.lit(model.path))
+    parsed = parse_requests(requests)
+    responses = (
+        answer_requests(parsed.where(is_valid()), model.scorer, model.version)
+        .drop("status", "errors", "invalid_body")
+        .withColumn("model_path", F.lit(model.path))
+    )
     publishing = predictions.stream_writer(keyed_json(responses, "customer_id"))
-
-    invalid = parse_requests(requests.withColumn("sent", F.col("body"))).where(~is_valid())
-    rejects = invalid.withColumnRenamed("sent", "body").select(*requests.columns, "errors")
+    rejects = parsed.where(~is_valid()).select(*requests.columns, "errors")
     quarantining = rejects.writeStream.format("parquet").option("path", quarantine_dir)
     return [
         start(publishing, f"{progress_dir}/predictions", interval),

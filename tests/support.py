@@ -130,7 +130,9 @@ def expected(data_dir, name):
 
 def assert_same_rows(actual, wanted):
     """Compare two DataFrames or Arrow tables in any row order, doubles to nine digits."""
-    actual, wanted = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, wanted))
+    actual, wanted = (
+        side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, wanted)
+    )
     assert actual.column_names == wanted.column_names
     assert actual.num_rows == wanted.num_rows
     exact = [field.name for field in actual.schema if "double" not in str(field.type)]
@@ -139,7 +141,9 @@ def assert_same_rows(actual, wanted):
         return sorted(_plain(table), key=lambda row: [repr(row[name]) for name in exact])
 
     for got, want in zip(in_order(actual), in_order(wanted)):
-        differing = {name: (got[name], want[name]) for name in got if not _same(got[name], want[name])}
+        differing = {
+            name: (got[name], want[name]) for name in got if not _same(got[name], want[name])
+        }
         assert not differing, got
 
 

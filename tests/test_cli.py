@@ -68,7 +68,9 @@ def test_from_publishing_to_scoring(spark, small_data, tmp_path, run):
     answers = spark.read.parquet(f"{tmp_path}/destination/answers")
     assert {row.model_version for row in answers.collect()} == {"Production", None}
     run("score-features", "features", "registry", destination=tmp_path / "scores")
-    assert spark.read.parquet(f"{tmp_path}/scores").count() == len(expected(small_data, "feature_table"))
+    assert spark.read.parquet(f"{tmp_path}/scores").count() == len(
+        expected(small_data, "feature_table")
+    )
 
 
 def test_an_exported_raw_table_can_be_added_to(spark, small_data, tmp_path, inputs, run):
@@ -77,15 +79,25 @@ def test_an_exported_raw_table_can_be_added_to(spark, small_data, tmp_path, inpu
     run("refresh-features", "raw", "features")
     stored = feature_store(spark, f"{tmp_path}/features").read()
     assert stored.count() == len(expected(small_data, "feature_store_stream"))
-    assert raw_table(spark, f"{tmp_path}/raw").read().count() == len(expected(small_data, "event_ingest_stream"))
+    assert raw_table(spark, f"{tmp_path}/raw").read().count() == len(
+        expected(small_data, "event_ingest_stream")
+    )
 
 
 def test_the_streams_around_serving(spark, small_data, tmp_path, inputs, run):
     run("score-stream", "requests", "topic", "quarantine", "progress", registry=small_data)
-    assert spark.read.parquet(f"{tmp_path}/topic").count() == len(expected(small_data, "stream_scoring"))
+    assert spark.read.parquet(f"{tmp_path}/topic").count() == len(
+        expected(small_data, "stream_scoring")
+    )
 
     def watch(job, table, *folders, **options):
-        run(job, *folders, destination=tmp_path / job, progress=tmp_path / f"{job}-progress", **options)
+        run(
+            job,
+            *folders,
+            destination=tmp_path / job,
+            progress=tmp_path / f"{job}-progress",
+            **options,
+        )
         return table(spark, f"{tmp_path}/{job}").read().count()
 
     run("build-features", "raw", "features")

@@ -65,7 +65,9 @@ def test_auc_counts_pairs_exactly_and_its_estimate_is_close(spark, distort):
     scores = distort(draw.normal(labels))
     scored, wanted = scores_frame(spark, scores, labels), pairwise_auc(labels, scores)
     assert evaluation.roc_auc(scored, ["set"]).first().auc == pytest.approx(wanted, abs=1e-12)
-    assert evaluation.approximate_roc_auc(scored, ["set"]).first().auc == pytest.approx(wanted, abs=0.002)
+    assert evaluation.approximate_roc_auc(scored, ["set"]).first().auc == pytest.approx(
+        wanted, abs=0.002
+    )
 
 
 def test_estimated_auc_of_every_held_out_set(spark, data):
@@ -105,7 +107,9 @@ def test_psi_of_worked_examples(spark, recent, own_edges, baseline_edges):
 def test_values_on_an_edge_are_binned_as_numpy_bins_them(spark, values):
     bins = histogram_bins(period_histograms(periods_frame(spark, values, []), AS_OF, ["x"]))
     counts, edges = np.histogram(values, bins=10)
-    assert bins.orderBy("bin_no").select("row_count", "lower_edge").collect() == list(zip(counts, edges))
+    assert bins.orderBy("bin_no").select(
+        "row_count", "lower_edge"
+    ).collect() == list(zip(counts, edges))
 
 
 def test_the_drift_alert_names_the_features(spark, tmp_path):
@@ -117,6 +121,12 @@ def test_the_drift_alert_names_the_features(spark, tmp_path):
     assert alerts == ["Features have drifted: tenure_months"]
 
 
+def test_the_drift_check_skips_a_column_that_the_stored_table_lacks(spark, tmp_path):
+    rows = periods_frame(spark, range(10), range(10)).withColumnRenamed("x", "monthly_charges")
+    VersionedTable(spark, str(tmp_path), rows.schema).replace(rows)
+    assert check_drift(feature_store(spark, str(tmp_path)), AS_OF).psi == {"monthly_charges": 0}
+
+
 def test_latency_percentiles_are_values_of_nearly_the_right_rank(spark, data):
     latencies = defaultdict(list)
     for call in expected(data, "calls"):
@@ -141,7 +151,9 @@ def test_reach_counts_a_customer_once_across_days(spark, data):
     assert dict(row[:2] for row in rows) == {day: len(calls) for day, calls in customers.items()}
     for row in rows:
         month = {c for age in range(30) for c in customers.get(row.log_date - timedelta(age), [])}
-        assert row.customers_day == pytest.approx(len(set(customers[row.log_date])), rel=0.05, abs=2)
+        assert row.customers_day == pytest.approx(
+            len(set(customers[row.log_date])), rel=0.05, abs=2
+        )
         assert row.customers_30d == pytest.approx(len(month), rel=0.05, abs=2)
 
 
@@ -151,16 +163,16 @@ def test_monitoring_streams_are_unharmed_by_late_and_repeated_lines(spark, small
     risk = monitoring.customer_risk_table(spark, f"{tmp_path}/risk")
     recent = F.col("logged_at") > "2024-04-10"
     for stream in replay([log.where(recent), log, log.where(~recent)]):
-        finish(
-            monitoring.start_hourly_totals(stream, totals, f"{tmp_path}/totals-progress"),
-            monitoring.start_customer_risk(stream, risk, f"{tmp_path}/risk-progress"),
-        )
+        finish(monitoring.start_hourly_totals(stream, totals, f"{tmp_path}/totals-progress"))
+        finish(monitoring.start_customer_risk(stream, risk, f"{tmp_path}/risk-progress"))
     wanted = run_sql(small_data, statement("serving_metrics_stream"))
     assert_same_rows(hourly_metrics(totals.read()), wanted)
     assert_same_rows(risk.read(), run_sql(small_data, statement("customer_risk_stream")))
 
 
-def test_calls_count_once_when_a_batch_fails_between_its_writes(spark, small_data, tmp_path, monkeypatch):
+def test_calls_count_once_when_a_batch_fails_between_its_writes(
+    spark, small_data, tmp_path, monkeypatch
+):
     def fail(*_):
         raise OSError("made-up failure")
 

@@ -89,7 +89,9 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, shape):
 
 
 def test_approximate_neighbours_of_the_feature_matrix(spark, data):
-    exact = {(row["event_id"], row["neighbour_id"]) for row in expected(data, "minority_neighbours")}
+    exact = {
+        (row["event_id"], row["neighbour_id"]) for row in expected(data, "minority_neighbours")
+    }
     found = preparation.minority_neighbours_approx(spark, data).collect()
     pairs = {(row.event_id, row.neighbour_id) for row in found}
     assert len(found) == len(pairs) == len(exact)
@@ -117,7 +119,9 @@ def test_balancing_small_classes(spark, labels, added):
 def test_synthetic_rows_do_not_depend_on_the_layout(spark):
     matrix = matrix_frame(spark, CLOUDS["stretched"][:300], [1] * 40 + [0] * 260)
     rearranged = matrix.repartition(7).sortWithinPartitions("features")
-    assert records(synthetic_rows(matrix), "sample_no") == records(synthetic_rows(rearranged), "sample_no")
+    assert records(synthetic_rows(matrix), "sample_no") == records(
+        synthetic_rows(rearranged), "sample_no"
+    )
 
 
 def test_synthetic_rows_lie_between_true_neighbours(spark, data):

@@ -176,7 +176,9 @@ def test_profile_puts_each_value_in_one_class(spark):
 
 
 def test_published_messages_have_every_member_and_full_precision_times(spark):
-    times = ["2024-03-10T02:30:00", "2024-11-03T04:00:00.120000", "1969-12-31T23:59:59.000001", None]
+    times = [
+        "2024-03-10T02:30:00", "2024-11-03T04:00:00.120000", "1969-12-31T23:59:59.000001", None
+    ]
     events = [event(str(n), time, "C_ä ", region="Öst", note="x") for n, time in enumerate(times)]
     messages = encode_events(events_frame(spark, events)).collect()
     sent = sorted((json.loads(row.msg_value) for row in messages), key=lambda m: m["event_id"])
@@ -225,7 +227,9 @@ def test_model_inputs_use_defaults_and_stand_ins_for_history(spark):
     }
     requests = requests_frame(spark, [REQUEST | {"nps_score": 9}, high_risk])
     content, distressed = records(with_model_inputs(valid_requests(requests)), "request_id")
-    assert (content["email_open_rate"], content["is_promoter"], content["is_dormant"]) == (0.4, 1, 0)
+    assert (
+        content["email_open_rate"], content["is_promoter"], content["is_dormant"]
+    ) == (0.4, 1, 0)
     wanted = {
         "charges_per_tenure": 5.807692,
         "total_vs_expected_ratio": 0.998897,

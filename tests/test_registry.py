@@ -28,7 +28,13 @@ def stages(registry):
 
 @pytest.mark.parametrize(
     "new, old, promoted",
-    [(0.91, 0.90, True), (0.904, 0.90, False), (0.6, 0, True), (0, 0, False), (0.813, 0.808, False)],
+    [
+        (0.91, 0.90, True),
+        (0.904, 0.90, False),
+        (0.6, 0, True),
+        (0, 0, False),
+        (0.813, 0.808, False),
+    ],
 )
 def test_the_gate_asks_for_a_margin_in_double_arithmetic(new, old, promoted):
     assert Gate(new, old).decision == ("promote_model" if promoted else "skip_promotion")
@@ -71,7 +77,9 @@ def test_serving_falls_back_but_never_to_a_lower_version(spark, registry):
     registry.save_fallback(nodes_frame(spark))
     registry.save_fallback(nodes_frame(spark, TWO_TREES[:5]))
     fallback = registry.load()
-    assert (fallback.path, fallback.version, len(fallback.scorer.model.roots)) == ("local", "local", 1)
+    assert (
+        fallback.path, fallback.version, len(fallback.scorer.model.roots)
+    ) == ("local", "local", 1)
 
 
 def test_eras_follow_the_sequence_when_clocks_disagree(spark, registry):
@@ -88,4 +96,6 @@ def test_eras_follow_the_sequence_when_clocks_disagree(spark, registry):
         for seq, (version_no, stage, second) in enumerate(changes)
     ]
     registry.stage_log.append(from_records(spark, rows, STAGE_LOG))
-    assert [era[:2] for era in production_eras(registry)] == [(None, None), (10**6, 1), (7 * 10**6, None)]
+    assert [
+        era[:2] for era in production_eras(registry)
+    ] == [(None, None), (10**6, 1), (7 * 10**6, None)]

@@ -53,7 +53,9 @@ def test_only_keys_beyond_a_tasks_share_are_hot(skewed):
 
 
 def test_looking_back_in_lanes_equals_one_window_but_spreads_the_hot_key(skewed, as_if_large):
-    earlier = Window.partitionBy("key").orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("key").orderBy(F.desc("id")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     in_one_window = skewed.withColumns(
         {
             "amount": F.coalesce(F.sum("amount").over(earlier), F.lit(0)),

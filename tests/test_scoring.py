@@ -54,7 +54,9 @@ def random_tree(draw, tree_no, depth):
         else:
             children = (2 * node_no + 1, 2 * node_no + 2)
             cover = sum(grow(child, depth - 1) for child in children)
-            rest = (draw.choice(FEATURES[:PLAYERS]), float(draw.randrange(4)), *children, 0.0, cover)
+            rest = (
+                draw.choice(FEATURES[:PLAYERS]), float(draw.randrange(4)), *children, 0.0, cover
+            )
         nodes[node_no] = (tree_no, node_no, *rest)
         return rest[-1]
 
@@ -92,13 +94,17 @@ def test_shapley_values_follow_their_definition(seed):
     values = shapley_values(model, rows)
     wanted = [[shapley_by_definition(trees, row, p) for p in range(PLAYERS)] for row in rows[:8]]
     np.testing.assert_allclose(values[:8, :PLAYERS], wanted, atol=1e-12)
-    np.testing.assert_allclose(base_value(model) + values.sum(axis=1), model.margins(rows), atol=1e-12)
+    np.testing.assert_allclose(
+        base_value(model) + values.sum(axis=1), model.margins(rows), atol=1e-12
+    )
     assert not values[:, PLAYERS:].any()
     assert (shapley_values(model, rows[:1]) == values[:1]).all()
 
 
 @pytest.mark.parametrize(
-    "nodes", [TWO_TREES[:-1], TWO_TREES[1:], [(0, 0, "shoe_size", 1.0, 1, 2, 0.0, 2.0), *TWO_TREES[1:]]]
+    "nodes", [
+        TWO_TREES[:-1], TWO_TREES[1:], [(0, 0, "shoe_size", 1.0, 1, 2, 0.0, 2.0), *TWO_TREES[1:]]
+    ]
 )
 def test_a_damaged_model_is_refused(nodes):
     with pytest.raises(ValueError):
@@ -119,7 +125,9 @@ def test_label_and_tier_come_from_the_unrounded_probability(spark):
 
 def test_answers_have_predictions_with_factors_or_errors(spark, model, tmp_path):
     requests = requests_frame(spark, [REQUEST, REQUEST | {"nps_score": 11}, DISTRESSED], batch_id=4)
-    calm, invalid, distressed = records(score_requests(requests, model, str(tmp_path)), "request_id")
+    calm, invalid, distressed = records(
+        score_requests(requests, model, str(tmp_path)), "request_id"
+    )
     assert (calm["churn_probability"], calm["risk_tier"]) == (0.1824, "low")
     assert (distressed["churn_probability"], distressed["risk_tier"]) == (0.8808, "critical")
     assert [tuple(factor.values()) for factor in calm["top_risk_factors"]] == [
@@ -149,7 +157,7 @@ def test_the_stream_publishes_once_across_a_crash_and_a_model_switch(spark, mode
     def score(bodies, first_id, serving):
         requests_frame(spark, bodies, first_id).write.mode("append").parquet(f"{tmp_path}/in")
         stream = spark.readStream.schema(REQUESTS).parquet(f"{tmp_path}/in")
-        finish(*start_scoring(stream, serving, topic, f"{tmp_path}/invalid", f"{tmp_path}/progress"))
+        finish(start_scoring(stream, serving, topic, f"{tmp_path}/invalid", f"{tmp_path}/progress"))
 
     score([REQUEST, "{cut"], 0, model)
     # Losing the progress records is what a crash right after the writes leaves behind.

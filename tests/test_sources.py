@@ -54,7 +54,9 @@ def test_upserts_accumulate_and_a_replacement_starts_afresh(spark, table, monkey
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(rows(spark, a=1))
     with pytest.raises(PySparkException):
-        table.replace(table.read().withColumn("value", F.raise_error("made-up failure").cast("int")))
+        table.replace(
+            table.read().withColumn("value", F.raise_error("made-up failure").cast("int"))
+        )
     assert contents(table.read()) == [("a", 1)]
     table.upsert(rows(spark, a=2))
     assert contents(table.read()) == [("a", 2)]
@@ -70,7 +72,9 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_a_scope_clears_only_its
     outer = files_of(materialize(spark.range(3)))
     with scratch_scope(spark):
         inner = files_of(materialize(spark.range(3)))
-    assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in outer + inner)
+    assert all(
+        file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in outer + inner
+    )
     assert all(file.exists() for file in outer)
     assert not any(file.exists() for file in inner)
 
@@ -115,7 +119,9 @@ def test_a_database_is_read_in_ranges_and_its_feature_table_replaced(spark, tmp_
 
     def sync(ids):
         entries = [
-            event(f"e{n}", f"2024-01-01T00:00:00.{n % 7:06d}", "C_ä ", note="x" * 50_000) | {"id": n}
+            event(
+                f"e{n}", f"2024-01-01T00:00:00.{n % 7:06d}", "C_ä ", note="x" * 50_000
+            ) | {"id": n}
             for n in ids
         ]
         events = from_records(spark, entries, TABLES["raw_customer_events"])
