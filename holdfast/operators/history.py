@@ -130,7 +130,7 @@ def add_history_as_of(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
         .select(
             "customer_id",
             F.when(enters, F.unix_micros("event_timestamp")).otherwise(leaves_at).alias("_micros"),
-            F.when(enters, F.col("event_id")).alias("_event_id"),
+            "event_id",
             # In a struct, a missing charge still counts as the previous one.
             F.when(enters, F.struct("monthly_charges")).alias("_previous"),
             *[F.when(enters, own).otherwise(-own).alias(name) for name, own in _tallies().items()],
@@ -139,13 +139,14 @@ def add_history_as_of(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     questions = requests.select(
         "customer_id",
         F.unix_micros("received_at").alias("_micros"),
-        F.lit(True).alias("_asks"),
+        "request_id",
         F.struct(*requests.columns).alias("_request"),
     )
-    timeline, order = union_all([facts, questions]), ["_micros", "_asks", "_event_id"]
+    # Having no request id, a snapshot sorts before the requests of its own instant.
+    timeline, order = union_all([facts, questions]), ["_micros", "request_id", "event_id"]
     return (
         look_back(timeline, "customer_id", order, sums=_TALLIES, latest=["_previous"])
-        .where("_asks")
+        .where(F.isnotnull("request_id"))
         .select("_request.*", "_previous", *_TALLIES)
         .withColumns({name: F.col(name) + own for name, own in _tallies().items()})
         .withColumns(_history_features(F.col("_previous.monthly_charges")))

@@ -174,14 +174,14 @@ def tier_outcomes(log: DataFrame, snapshots: DataFrame) -> DataFrame:
     labels = snapshots.where(is_labelled() & F.isnotnull("event_timestamp")).select(
         "customer_id", F.unix_micros("event_timestamp").alias("micros"), "event_id", LABEL
     )
-    asked = calls.withColumns({"micros": F.unix_micros("logged_at"), "is_call": F.lit(True)})
-    timeline = union_all([asked.drop("prediction_id", "logged_at"), labels])
+    asked = calls.withColumn("micros", F.unix_micros("logged_at")).drop("logged_at")
+    timeline = union_all([asked, labels])
     # Walking back in time, a call comes before the snapshots of its own instant.
-    order = ["micros", "is_call", "event_id"]
+    order = ["micros", "prediction_id", "event_id"]
     answered = look_back(timeline, "customer_id", order, latest=[LABEL], descending=True)
     probability = F.col("churn_probability")
     return (
-        answered.where("is_call")
+        answered.where(F.isnotnull("prediction_id"))
         .groupBy("model_version", risk_tier(probability).alias("risk_tier"))
         .agg(
             F.count("*").alias("call_count"),

@@ -66,7 +66,8 @@ def look_back(
     """Replace columns by what the earlier rows of the same key hold in them.
 
     Each column of `sums` becomes their total, and each of `latest` their last non-null value.
-    Over a union of facts and questions this is an as-of join that never pairs rows.
+    Over a union of facts and questions this is an as-of join that never pairs rows. `order` must
+    have no ties, or a hot key could not be cut between the tied rows.
     """
     direction, last_by = (F.desc, F.min_by) if descending else (F.asc, F.max_by)
 

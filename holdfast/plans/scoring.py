@@ -21,12 +21,13 @@ from holdfast.operators.frames import collect_bounded
 from holdfast.operators.ordered import with_band
 from holdfast.operators.requests import parse_requests, valid_requests
 from holdfast.operators.scoring import Scorer
-from holdfast.operators.skew import task_slots
 from holdfast.operators.versions import FALLBACK, PRODUCTION
 from holdfast.sources.registry import MAX_LOG_ROWS, Registry, ServingModel
 
 logger = logging.getLogger(__name__)
 
+_REQUESTS_PER_TASK = 2_000_000
+
 
 def score_requests(requests: DataFrame, model: ServingModel, destination: str) -> DataFrame:
     """Write `answers` and `batch_totals` under a new folder, and return the answers.
@@ -34,8 +35,9 @@ def score_requests(requests: DataFrame, model: ServingModel, destination: str) -
     Answers lie in the order of their batch and request. An invalid request gets its errors and
     does not affect the rest of its batch, and a batch of any size is spread over many tasks.
     """
-    spark, order = requests.sparkSession, ["batch_id", "request_id"]
-    in_order = requests.repartitionByRange(task_slots(spark), *order).sortWithinPartitions(*order)
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    tasks, order = max(cores, requests.count() // _REQUESTS_PER_TASK), ["batch_id", "request_id"]
+    in_order = requests.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     answers = _stored(
         answer_requests(parse_requests(in_order), model.scorer, model.version),
         f"{destination}/answers",

@@ -1,14 +1,19 @@
--- The leaf of each tree that the rows of `examples (id, model_path, features)` reach.
-WITH RECURSIVE nodes AS MATERIALIZED (
-    SELECT * FROM model_nodes LEFT JOIN {{model_inputs}} USING (feature)
-), walk AS (
-    SELECT id, model_path, tree_no, node_no
-    FROM examples JOIN nodes USING (model_path) WHERE node_no = 0
+-- The leaf of each tree that the rows of `examples (id, model_path, features)` reach: the one
+-- whose tests they all pass.
+WITH RECURSIVE paths AS (
+    SELECT *, []::STRUCT(place BIGINT, threshold DOUBLE, is_left BOOLEAN)[] AS tests
+    FROM model_nodes WHERE node_no = 0
     UNION ALL
-    SELECT id, model_path, tree_no, if(features[place] <= threshold, left_no, right_no)
-    FROM walk JOIN nodes USING (model_path, tree_no, node_no) JOIN examples USING (id, model_path)
-    WHERE feature <> 'leaf'
+    SELECT child.*, list_append(tests, {
+               place: place, threshold: paths.threshold, is_left: child.node_no = paths.left_no})
+    FROM paths JOIN {{model_inputs}} USING (feature)
+    JOIN model_nodes AS child USING (model_path, tree_no)
+    WHERE child.node_no IN (paths.left_no, paths.right_no)
+), leaves AS MATERIALIZED (
+    SELECT model_path, tree_no, leaf_value, tests FROM paths WHERE feature = 'leaf'
 )
 SELECT id, model_path, tree_no, leaf_value
-FROM walk JOIN nodes USING (model_path, tree_no, node_no)
-WHERE feature = 'leaf'
+FROM examples JOIN leaves USING (model_path)
+WHERE NOT list_contains(
+    list_transform(tests, lambda test: (features[test.place] <= test.threshold) = test.is_left),
+    false)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import tempfile
 from datetime import datetime, timezone
 
 import duckdb
@@ -118,7 +119,10 @@ def column(frame, name, by):
 
 
 def run_sql(data_dir, sql):
-    with duckdb.connect() as database:
+    with (
+        tempfile.TemporaryDirectory() as spill,
+        duckdb.connect(config={"memory_limit": "6GB", "temp_directory": spill}) as database,
+    ):
         for name in TABLES:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return database.sql(sql).to_arrow_table()
