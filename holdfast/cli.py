@@ -9,6 +9,7 @@ import argparse
 import inspect
 import json
 import logging
+import pkgutil
 import signal
 import threading
 from collections.abc import Callable, Sequence
@@ -33,7 +34,13 @@ from holdfast.schema import PREDICTION_LOG, REQUESTS
 from holdfast.session import start_session
 from holdfast.sources.database import CONNECTIONS, Database
 from holdfast.sources.registry import Registry
-from holdfast.sources.stores import feature_store, quarantine_table, raw_table
+from holdfast.sources.stores import (
+    RawTable,
+    feature_store,
+    quarantine_table,
+    raw_table,
+    raw_table_in,
+)
 from holdfast.sources.tables import VersionedTable
 from holdfast.sources.topics import open_topic
 from holdfast.streaming import monitoring
@@ -48,20 +55,27 @@ def publish(spark, raw, topic, topic_options=None):
 
 
 def ingest(
-    spark, topic, raw, quarantine, progress, features=None, topic_options=None, interval=None
+    spark,
+    topic,
+    raw,
+    quarantine,
+    progress,
+    features=None,
+    topic_options=None,
+    jdbc_options=None,
+    interval=None,
 ):
     """Stream the event topic into the raw table and, if one is named, the feature table."""
-    messages, table = open_topic(spark, topic, topic_options).read_stream(), raw_table(spark, raw)
+    messages = open_topic(spark, topic, topic_options).read_stream()
+    table, rejects = _raw(spark, raw, jdbc_options), quarantine_table(spark, quarantine)
     update = feature_updater(table, feature_store(spark, features)) if features else None
-    rejects = quarantine_table(spark, quarantine)
     _stream(partial(start_ingest, messages, table, rejects, progress, after_write=update), interval)
 
 
-def backfill(spark, topic, raw, quarantine, topic_options=None):
+def backfill(spark, topic, raw, quarantine, topic_options=None, jdbc_options=None):
     """Merge a whole topic or archive into the raw table in one batch."""
-    messages = open_topic(spark, topic, topic_options).read()
-    inserted = merge_messages(messages, raw_table(spark, raw), quarantine_table(spark, quarantine))
-    return inserted.count()
+    table, rejects = _raw(spark, raw, jdbc_options), quarantine_table(spark, quarantine)
+    return merge_messages(open_topic(spark, topic, topic_options).read(), table, rejects).count()
 
 
 def dedup(spark, topic, destination, progress, topic_options=None, interval=None):
@@ -85,10 +99,10 @@ def sync_features(spark, jdbc_url, jdbc_options=None, connections=CONNECTIONS):
     sync_database(Database(spark, jdbc_url, jdbc_options or {}, connections))
 
 
-def train(spark, features, registry, model_name=MODEL_NAME, budget=Budget()):
+def train(spark, features, registry, model_name=MODEL_NAME, budget=Budget(), strict=False):
     """Train, evaluate and register a model, and print the run's id."""
     rows = _features(spark, features).read()
-    return train_model(rows, Registry(spark, registry, model_name), budget).run_id
+    return train_model(rows, Registry(spark, registry, model_name), budget, strict=strict).run_id
 
 
 def promote(spark, registry, model_name=MODEL_NAME, run_id=None):
@@ -162,6 +176,11 @@ def watch_requests(spark, requests, features, as_of, destination, progress, inte
     _stream(partial(monitoring.start_request_drift, stream, baseline, table, progress), interval)
 
 
+def report(spark, query, data, destination):
+    """Run a ready-made query on a data folder and write its result as Parquet."""
+    query(spark, data).write.parquet(destination)
+
+
 JOBS = (
     publish,
     ingest,
@@ -180,6 +199,7 @@ JOBS = (
     watch_service,
     watch_customers,
     watch_requests,
+    report,
 )
 
 
@@ -191,8 +211,15 @@ def _budget(text: str) -> Budget:
     return Budget(**json.loads(text))
 
 
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"holdfast.queries.{name}")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
+
+
 _OPTIONS = {
-    "raw": {"help": "the raw event table"},
+    "raw": {"help": "the raw event table; ingest and backfill also take a jdbc: address"},
     "features": {"help": "the feature table"},
     "topic": {"help": "kafka://host:port/name, or a folder of messages"},
     "topic_options": {"type": _json_file, "help": "a JSON file of options for the connector"},
@@ -211,6 +238,9 @@ _OPTIONS = {
     "stage": {"help": "the stage whose model serves"},
     "run_id": {"help": "the run to gate; by default that of the newest version"},
     "budget": {"type": _budget, "help": 'limits such as \'{"trials": 5, "trees": [20, 50]}\''},
+    "strict": {"action": "store_true", "help": "keep customers whole in splits and folds"},
+    "query": {"type": _query, "help": "a function of holdfast.queries, as scoring.shap_values"},
+    "data": {"help": "a data folder"},
     "as_of": {"type": datetime.fromisoformat, "help": "an ISO time, UTC unless it has an offset"},
     "baseline_edges": {"action": "store_true", "help": "bin both periods on the baseline's range"},
     "threshold": {"type": float, "help": "the PSI above which a feature has drifted"},
@@ -246,6 +276,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _raw(spark: SparkSession, address: str, jdbc_options: dict[str, str] | None) -> RawTable:
+    if address.startswith("jdbc:"):
+        return raw_table_in(Database(spark, address, jdbc_options or {}))
+    return raw_table(spark, address)
+
+
 def _events(spark: SparkSession, path: str) -> DataFrame:
     """A mistyped source must not pass for an empty one and wipe out what is built from it."""
     table = raw_table(spark, path)

@@ -1 +1 @@
-"""Column expressions. Nothing here reads data or depends on session settings."""
+"""Column expressions, and the array helpers that run inside tasks. Nothing here reads data."""

@@ -171,7 +171,9 @@ def tier_outcomes(log: DataFrame, snapshots: DataFrame) -> DataFrame:
     """
     scored = successes(log, "customer_id", "churn_probability")
     calls = distinct_calls(scored, "customer_id", "logged_at", "model_version", "churn_probability")
-    labels = snapshots.where(is_labelled() & F.isnotnull("event_timestamp")).select(
+    first_call = scored.agg(F.unix_micros(F.min("logged_at"))).first()[0] or 0
+    follows_a_call = F.col("event_timestamp") > F.timestamp_micros(F.lit(first_call))
+    labels = snapshots.where(follows_a_call & is_labelled()).select(
         "customer_id", F.unix_micros("event_timestamp").alias("micros"), "event_id", LABEL
     )
     asked = calls.withColumn("micros", F.unix_micros("logged_at")).drop("logged_at")

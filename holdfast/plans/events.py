@@ -19,6 +19,7 @@ from holdfast.operators.messages import (
 )
 from holdfast.operators.skew import absent_from
 from holdfast.sources.scratch import materialize
+from holdfast.sources.stores import RawTable
 from holdfast.sources.tables import AppendTable
 from holdfast.sources.topics import Topic
 
@@ -42,7 +43,7 @@ def publish_events(events: DataFrame, topic: Topic) -> int:
 
 
 def merge_messages(
-    messages: DataFrame, raw: AppendTable, quarantine: AppendTable | None = None
+    messages: DataFrame, raw: RawTable, quarantine: AppendTable | None = None
 ) -> DataFrame:
     """Store the first copy of every event that `raw` lacks, and return those copies.
 
@@ -52,9 +53,7 @@ def merge_messages(
     return merge_decoded(materialize(decode_messages(messages)), raw, quarantine)
 
 
-def merge_decoded(
-    decoded: DataFrame, raw: AppendTable, quarantine: AppendTable | None
-) -> DataFrame:
+def merge_decoded(decoded: DataFrame, raw: RawTable, quarantine: AppendTable | None) -> DataFrame:
     """`merge_messages` for a stored table of decoded messages."""
     if quarantine and not decoded.where(F.isnotnull("reason")).isEmpty():
         quarantine.append(_not_yet_in(quarantine, rejected_messages(decoded), ARRIVAL))
@@ -67,5 +66,5 @@ def merge_decoded(
     return inserted
 
 
-def _not_yet_in(table: AppendTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _not_yet_in(table: RawTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return absent_from(rows, table.read(), key) if table.exists() else rows

@@ -5,14 +5,25 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from holdfast.schema import FEATURE_TABLE, RAW_EVENTS, REJECTED_MESSAGES
+from holdfast.sources.database import Database, DatabaseTable
 from holdfast.sources.tables import AppendTable, VersionedTable
 
+# The tables' names in a relational database.
+RAW_TABLE = "raw_customer_events"
+FEATURES_TABLE = "customer_features"
+
+RawTable = AppendTable | DatabaseTable
+
 
 def raw_table(spark: SparkSession, path: str) -> AppendTable:
     """Every ingested event, once."""
     return AppendTable(spark, path, RAW_EVENTS, time_column="ingested_at")
 
 
+def raw_table_in(database: Database) -> DatabaseTable:
+    return DatabaseTable(database, RAW_TABLE, RAW_EVENTS)
+
+
 def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
     """Every message that could not be stored, with its original bytes and the reason."""
     return AppendTable(spark, path, REJECTED_MESSAGES)

@@ -12,6 +12,7 @@ from holdfast.operators.features import features_affected_by
 from holdfast.operators.messages import EVENT_COLUMNS, accepted_events, decode_messages
 from holdfast.plans.events import merge_decoded
 from holdfast.sources.scratch import materialize
+from holdfast.sources.stores import RawTable
 from holdfast.sources.tables import AppendTable, VersionedTable
 from holdfast.streaming.runner import for_each_batch, start
 
@@ -20,7 +21,7 @@ DEDUP_MEMORY = "1 hour"
 
 def start_ingest(
     messages: DataFrame,
-    raw: AppendTable,
+    raw: RawTable,
     quarantine: AppendTable,
     progress_dir: str,
     interval: str | None = None,
@@ -41,7 +42,7 @@ def start_ingest(
     return start(for_each_batch(messages, store), progress_dir, interval)
 
 
-def feature_updater(raw: AppendTable, store: VersionedTable) -> Callable[[DataFrame], None]:
+def feature_updater(raw: RawTable, store: VersionedTable) -> Callable[[DataFrame], None]:
     """An `after_write` that upserts the feature rows which a batch adds or affects.
 
     It goes by all accepted events and not only the newly stored ones, so the batch that is

@@ -114,7 +114,10 @@ def start_request_drift(
     progress_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep each day's PSI of valid requests against `baseline_histograms`."""
+    """Keep each day's PSI of valid requests against `baseline_histograms`.
+
+    The state is counts in the baseline's bins, so a new baseline needs a new `progress_dir`.
+    """
     inputs = valid_requests(requests).withColumns(
         {**derived_signals(), "request_date": utc_date("received_at")}
     )

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from holdfast.operators.skew import MAX_BROADCAST_BYTES, MIN_HOT_ROWS
+from holdfast.sources.database import Database
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -34,6 +37,12 @@ def data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture
+def database(spark, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+    return Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true")
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small data take the plans for large data: keys are split and nothing is broadcast."""

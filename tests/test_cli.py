@@ -4,9 +4,10 @@ import shutil
 import pytest
 
 from holdfast.cli import JOBS, main
-from holdfast.sources.stores import feature_store, raw_table
+from holdfast.queries.sql import statement
+from holdfast.sources.stores import FEATURES_TABLE, feature_store, raw_table
 from holdfast.streaming import monitoring
-from tests.support import expected
+from tests.support import assert_same_rows, expected, run_sql
 
 AS_OF = "2024-04-30T02:00"
 BUDGET = '{"trials": 3, "trees": [2, 3], "forest_depth": 3}'
@@ -48,6 +49,21 @@ def test_a_missing_source_is_an_error(run):
         run("drift", "features", as_of=AS_OF)
 
 
+def test_a_query_can_be_written_as_a_report(spark, small_data, tmp_path, run):
+    run("report", "destination", query="evaluation.roc_auc", data=small_data)
+    written = spark.read.parquet(f"{tmp_path}/destination")
+    assert_same_rows(written, run_sql(small_data, statement("roc_auc")))
+    with pytest.raises(SystemExit):
+        run("report", "destination", query="evaluation.unheard_of", data=small_data)
+
+
+def test_from_the_topic_to_features_inside_a_database(spark, small_data, database, run):
+    run("publish", "topic", raw=f"{small_data}/raw_customer_events.parquet")
+    run("ingest", "topic", "quarantine", "progress", raw=database.url)
+    run("sync-features", jdbc_url=database.url)
+    assert_same_rows(database.read(FEATURES_TABLE), run_sql(small_data, statement("feature_table")))
+
+
 def test_from_publishing_to_scoring(spark, small_data, tmp_path, run):
     events = len(expected(small_data, "snapshot_extract"))
     assert run("publish", "topic", raw=f"{small_data}/raw_customer_events.parquet") == str(events)

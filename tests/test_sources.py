@@ -2,19 +2,22 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from holdfast.operators.features import build_features
 from holdfast.operators.frames import collect_bounded, from_records
-from holdfast.plans.feature_store import FEATURES_TABLE, RAW_TABLE, sync_database
+from holdfast.plans.events import merge_messages
+from holdfast.plans.feature_store import sync_database
 from holdfast.schema import INT, STRING, TABLES, TIMESTAMP, record
 from holdfast.sources import tables
 from holdfast.sources.database import Database
 from holdfast.sources.scratch import checkpoint_folder, materialize, scratch_scope
+from holdfast.sources.stores import FEATURES_TABLE, RAW_TABLE, raw_table_in
 from holdfast.sources.tables import VersionedTable
 from holdfast.sources.topics import FolderTopic, from_kafka, open_topic, to_kafka
-from tests.support import assert_same_rows, event, utc
+from tests.support import assert_same_rows, column, event, message_text, messages_frame, utc
 
 SCHEMA = record(name=STRING, time=TIMESTAMP, value=INT)
 
@@ -79,12 +82,17 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_a_scope_clears_only_its
     assert not any(file.exists() for file in inner)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    )
+def test_only_a_single_machine_may_go_without_a_shared_folder():
+    def unconfigured(master):
+        folders = [None]
+        context = SimpleNamespace(
+            master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+        )
+        return SimpleNamespace(conf={}, sparkContext=context)
+
+    assert Path(checkpoint_folder(unconfigured("local[2]"))).is_dir()
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        checkpoint_folder(cluster)
+        checkpoint_folder(unconfigured("yarn"))
 
 
 def test_an_oversized_fetch_fails_instead_of_truncating(spark):
@@ -113,10 +121,20 @@ def test_kafka_addresses_options_and_columns(spark):
     assert to_kafka(from_kafka(received)).first().asDict() == {"key": b"\x01", "value": b"\x02"}
 
 
-def test_a_database_is_read_in_ranges_and_its_feature_table_replaced(spark, tmp_path):
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
-    database = Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true")
+def test_events_are_stored_once_in_a_database_table_made_on_demand(spark, database):
+    raw = raw_table_in(database)
+    assert raw.read().isEmpty()
+    for names in ("aab", "bc", "ca"):
+        merge_messages(messages_frame(spark, map(message_text, names)), raw)
+    assert column(database.read(RAW_TABLE), "id", "event_id") == [1, 2, 3]
+
+
+def test_an_unreachable_database_does_not_pass_for_an_empty_one(spark, database):
+    with pytest.raises(Py4JJavaError):
+        raw_table_in(Database(spark, "jdbc:derby:memory:never_created")).read()
+
 
+def test_a_database_is_read_in_ranges_and_its_feature_table_replaced(spark, database):
     def sync(ids):
         entries = [
             event(
