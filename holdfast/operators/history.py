@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.times import MICROS_PER_SECOND
 from holdfast.operators.frames import union_all
 from holdfast.operators.ordered import look_back
-from holdfast.operators.skew import Lanes
+from holdfast.operators.skew import Lanes, fits_broadcast
+from holdfast.sources.scratch import materialize
 
 FRAME_SECONDS = 30 * 24 * 3600
 
@@ -119,23 +120,10 @@ def _frame_total(name: str, group: list[str]) -> Column:
 def add_history_as_of(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Give each request the history it would have as a snapshot taken at `received_at`.
 
-    Only dated snapshots up to that instant count, and other requests never do. Each snapshot
-    appears on its customer's timeline twice: as it enters the frame, and negated as it leaves.
+    Only dated snapshots up to that instant count, and other requests never do.
     """
-    enters = F.col("_enters")
-    leaves_at = (event_second() + _CYCLE) * MICROS_PER_SECOND
-    facts = (
-        snapshots.where(F.isnotnull("event_timestamp"))
-        .withColumn("_enters", F.explode(F.lit([True, False])))
-        .select(
-            "customer_id",
-            F.when(enters, F.unix_micros("event_timestamp")).otherwise(leaves_at).alias("_micros"),
-            "event_id",
-            # In a struct, a missing charge still counts as the previous one.
-            F.when(enters, F.struct("monthly_charges")).alias("_previous"),
-            *[F.when(enters, own).otherwise(-own).alias(name) for name, own in _tallies().items()],
-        )
-    )
+    requests = materialize(requests)
+    facts = _frame_changes(snapshots, requests)
     questions = requests.select(
         "customer_id",
         F.unix_micros("received_at").alias("_micros"),
@@ -155,6 +143,34 @@ def add_history_as_of(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _frame_changes(snapshots: DataFrame, requests: DataFrame) -> DataFrame:
+    """The snapshots that matter to `requests`: as they enter the frame, and negated as they leave.
+
+    One that has left before the first request only stands for a possible previous charge.
+    """
+    received = F.unix_micros("received_at")
+    first, last = map(F.lit, requests.agg(F.min(received), F.max(received)).first())
+    enters_at = F.unix_micros("event_timestamp")
+    leaves_at = (event_second() + _CYCLE) * MICROS_PER_SECOND
+    customers = requests.select("customer_id")
+    if fits_broadcast(customers):
+        snapshots = snapshots.join(F.broadcast(customers), "customer_id", "left_semi")
+    signs = F.when(leaves_at <= first, F.lit([0])).otherwise(F.lit([1, -1]))
+    leaves = F.col("_sign") < 0
+    return (
+        snapshots.where(enters_at <= last)
+        .withColumn("_sign", F.explode(signs))
+        .select(
+            "customer_id",
+            "event_id",
+            F.when(leaves, leaves_at).otherwise(enters_at).alias("_micros"),
+            # In a struct, a missing charge still counts as the previous one.
+            F.when(~leaves, F.struct("monthly_charges")).alias("_previous"),
+            *[(own * F.col("_sign")).alias(name) for name, own in _tallies().items()],
+        )
+    )
+
+
 def _tallies() -> dict[str, Column]:
     tallies = {}
     for field in ROLLING_MEANS.values():

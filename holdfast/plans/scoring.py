@@ -89,7 +89,7 @@ def replay_requests(requests: DataFrame, registry: Registry) -> DataFrame:
     received = F.unix_micros("received_at")
     dated = with_band(requests, received, [era.start for era in eras[1:]], "era")
     needed = {eras[row.era].model_path for row in dated.select("era").distinct().collect()}
-    scorers = {path: registry.load_path(path) for path in needed}
+    scorers = registry.load_paths(needed)
     served = request_vectors(valid_requests(dated)).withColumns(
         {
             "version_no": F.lit([era.version_no for era in eras]).cast("array<long>")[F.col("era")],

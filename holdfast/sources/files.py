@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -18,9 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a pattern, from the highest name down."""
     system, location = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    for status in reversed(system.globStatus(location) or []):
+        yield status.getPath().toString()
 
 
 def size(spark: SparkSession, uri: str) -> int:

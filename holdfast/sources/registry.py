@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.times import now
 from holdfast.operators.frames import collect_bounded, from_records
-from holdfast.operators.scoring import Scorer
+from holdfast.operators.scoring import MAX_MODEL_NODES, Scorer
 from holdfast.operators.versions import (
     FALLBACK,
     MODEL_NAME,
@@ -33,6 +33,7 @@ logger = logging.getLogger(__name__)
 EXAMPLE_INPUTS = 5
 # The logs grow with training runs, not with data; this is far beyond what they ever reach.
 MAX_LOG_ROWS = 1_000_000
+MAX_NODES_AT_ONCE = 5 * MAX_MODEL_NODES
 
 
 def new_run_id() -> str:
@@ -178,6 +179,13 @@ class Registry:
         except ValueError as error:
             raise MissingModelError(f"No usable model at {model_path!r}: {error}") from error
 
+    def load_paths(self, model_paths: Collection[str]) -> dict[str, Scorer]:
+        """Several models at once, provided that together they are small enough to broadcast."""
+        size = self.nodes().where(F.col("model_path").isin(*model_paths)).count()
+        if size > MAX_NODES_AT_ONCE:
+            raise ValueError(f"Cannot load {len(model_paths)} models of {size:,} nodes at once")
+        return {path: self.load_path(path) for path in model_paths}
+
     def load(self, stage: str = PRODUCTION) -> ServingModel:
         """The model of the highest version in a stage, else the fallback; never a lower version."""
         if version := self.version_in(stage):

@@ -7,7 +7,7 @@ write leaves the table as it was.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any, NamedTuple
@@ -44,7 +44,7 @@ class _Table:
         return by_month.sortWithinPartitions("month", self.time_column).write.partitionBy("month")
 
     def _scan(self, folder: str | None, since: datetime | None) -> DataFrame:
-        if folder is None:
+        if not folder:
             return from_records(self.spark, [], self.schema)
         rows = self.spark.read.schema(self._schema_with(month=INT)).parquet(folder)
         if since is not None:
@@ -70,7 +70,7 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A folder without partitions stays so, or Spark would overlook its files."""
-        flat = bool(self.time_column and files.glob(self.spark, f"{self.path}/*.parquet"))
+        flat = any(files.matching(self.spark, f"{self.path}/*.parquet"))
         self._writer(rows, flat).mode("append").parquet(self.path)
 
 
@@ -93,11 +93,14 @@ class VersionedTable(_Table):
 
     def version(self) -> int:
         """The number of writes completed so far."""
-        return max((version.number for version in self._versions()), default=0)
+        return next((version.number for version in self._newest_first()), 0)
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
-        full, change_sets = self._current()
+        change_sets = self._change_sets()
+        full = next((version.folder for version in self._newest_first("full")), "")
+        # A replacement that completed between the two listings supersedes the change sets.
+        change_sets = [folder for folder in change_sets if folder > full]
         rows = self._scan(full, since)
         if not change_sets:
             return rows
@@ -114,7 +117,7 @@ class VersionedTable(_Table):
         number, kind = self.version() + 1, "changes"
         stamp = F.lit(number).cast("long")
         changes = rows.select(self.schema.names).withColumn("_version", stamp)
-        _, change_sets = self._current()
+        change_sets = self._change_sets()
         if len(change_sets) >= _MAX_CHANGE_SETS:
             merged = self._latest(self._read_changes(change_sets).unionByName(changes))
             changes, kind = merged.withColumn("_version", stamp), "merged"
@@ -122,15 +125,15 @@ class VersionedTable(_Table):
 
     def notes(self) -> dict[str, Any]:
         """The notes that were last committed along with a write."""
-        for version in reversed(self._versions()):
+        for version in self._newest_first():
             if files.exists(self.spark, f"{version.folder}/{_NOTES}"):
                 return json.loads(files.read_text(self.spark, f"{version.folder}/{_NOTES}"))
         return {}
 
     def missing_columns(self) -> list[str]:
         """The columns that the last write did not have, and that therefore read as null."""
-        markers = [f"{version.folder}/{_COMMITTED}" for version in self._versions()]
-        written = files.read_text(self.spark, markers[-1]).split() if markers else []
+        last = next(self._newest_first(), None)
+        written = last and files.read_text(self.spark, f"{last.folder}/{_COMMITTED}").split()
         return [name for name in self.schema.names if written and name not in written]
 
     def _commit(self, writer: DataFrameWriter, number: int, kind: str, notes) -> None:
@@ -140,24 +143,21 @@ class VersionedTable(_Table):
             files.write_text(self.spark, f"{folder}/{_NOTES}", json.dumps(notes))
         files.write_text(self.spark, f"{folder}/{_COMMITTED}", " ".join(self.schema.names))
 
-    def _versions(self) -> list[_Version]:
-        versions = []
-        for marker in files.glob(self.spark, f"{self.path}/*/{_COMMITTED}"):
-            folder = marker.rpartition("/")[0]
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            versions.append(_Version(int(number), kind, folder))
-        return versions
-
-    def _current(self) -> tuple[str | None, list[str]]:
-        full, change_sets = None, []
-        for _, kind, folder in self._versions():
-            if kind == "full":
-                full, change_sets = folder, []
-            elif kind == "merged":
-                change_sets = [folder]
-            else:
-                change_sets.append(folder)
-        return full, change_sets
+    def _newest_first(self, of_kind: str = "*") -> Iterator[_Version]:
+        for folder in files.matching(self.spark, f"{self.path}/[0-9]*-{of_kind}-*"):
+            if files.exists(self.spark, f"{folder}/{_COMMITTED}"):
+                number, kind, _ = folder.rpartition("/")[2].split("-")
+                yield _Version(int(number), kind, folder)
+
+    def _change_sets(self) -> list[str]:
+        """The folders that hold everything upserted since the last full version."""
+        folders = []
+        for _, kind, folder in self._newest_first():
+            if kind != "full":
+                folders.append(folder)
+            if kind != "changes":
+                break
+        return folders
 
     def _read_changes(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self._schema_with(_version=LONG)).parquet(*folders)

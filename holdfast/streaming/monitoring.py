@@ -78,7 +78,8 @@ def add_calls(lines: DataFrame, totals: VersionedTable) -> None:
 
     Counted ids are kept in a table, not in the stream's state, and only those as recent as the
     batch's oldest line are read. Each id names the version of the totals that includes it, and
-    counts only once that version is complete, so a failure between the two writes loses nothing.
+    counts only once that version is complete, so a batch that fails between the two writes
+    is counted in full when it is retried.
     """
     oldest = lines.agg(F.unix_micros(F.min("logged_at"))).first()[0]
     if oldest is None:

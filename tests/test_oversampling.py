@@ -47,6 +47,15 @@ def test_the_search_within_a_task_is_exact(shape):
     assert found.reshape(-1, 6).tolist() == wanted
 
 
+def test_a_value_whose_square_overflows_costs_no_other_row_its_neighbours():
+    points = CLOUDS["stretched"].copy()
+    points[0, 0] = 1e200
+    with np.errstate(all="ignore"):
+        _, found, _ = nearest(points, points, 6, np.full(len(points), np.inf), reach=1)
+        wanted = [brute_force(points, row, 6, without_self=False)[0] for row in range(len(points))]
+    assert found.reshape(-1, 6).tolist() == wanted
+
+
 def test_boxes_share_the_points_evenly_and_most_are_out_of_reach():
     points = point_clouds(20_000)["stretched"]
     boxes = Boxes.fit(points, depth=6)
