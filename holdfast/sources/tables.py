@@ -1,12 +1,12 @@
 """Parquet tables that jobs append to, replace or upsert into, with one writer at a time.
 
-Nothing is ever deleted or overwritten, so a reader is not disturbed by a writer and a failed
-write leaves the table as it was.
+No stored file is ever deleted or overwritten, so a reader is not disturbed by a writer.
 """
 
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -71,7 +71,10 @@ class AppendTable(_Table):
     def append(self, rows: DataFrame) -> None:
         """Add rows. A folder without partitions stays so, or Spark would overlook its files."""
         flat = any(files.matching(self.spark, f"{self.path}/*.parquet"))
-        self._writer(rows, flat).mode("append").parquet(self.path)
+        # Writes with the same attempt number share a staging folder, so this one would also
+        # commit the files that a crashed one left there.
+        staging = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        self._writer(rows, flat).options(**staging).mode("append").parquet(self.path)
 
 
 class _Version(NamedTuple):
@@ -113,7 +116,7 @@ class VersionedTable(_Table):
         self._commit(self._writer(rows), self.version() + 1, "full", notes)
 
     def upsert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Insert or replace rows, one per `key`, at a cost independent of the table's size."""
+        """Insert or replace rows, one per `key`, without rewriting the last full version."""
         number, kind = self.version() + 1, "changes"
         stamp = F.lit(number).cast("long")
         changes = rows.select(self.schema.names).withColumn("_version", stamp)
