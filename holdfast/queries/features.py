@@ -113,11 +113,11 @@ def feature_store_refresh(
 
 
 def feature_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the feature table current from the topic, with a restart halfway, and return it."""
+    """Keep the feature table current over three deliveries from the topic, and return it."""
     work, raw = scratch_path(spark, "ingest"), raw_table_copy(spark, data_dir)
     store = stored_features(read_raw_events(spark, data_dir))
     quarantine, update = quarantine_table(spark, f"{work}/rejects"), feature_updater(raw, store)
-    parts = in_parts(read_table(spark, data_dir, "topic_messages"), arrival_position())
+    parts = in_parts(read_table(spark, data_dir, "topic_messages"), arrival_position(), parts=3)
     for messages in replay(parts):
         finish(start_ingest(messages, raw, quarantine, f"{work}/progress", after_write=update))
     return store.read()
