@@ -28,7 +28,7 @@ from holdfast.plans.events import merge_messages, publish_events
 from holdfast.plans.feature_store import build_feature_store, refresh_feature_store, sync_database
 from holdfast.plans.nightly import retrain
 from holdfast.plans.promotion import promote_if_better
-from holdfast.plans.scoring import score_feature_table, score_requests
+from holdfast.plans.scoring import log_predictions, score_feature_table, score_requests
 from holdfast.plans.training import train as train_model
 from holdfast.schema import PREDICTION_LOG, REQUESTS
 from holdfast.session import start_session
@@ -41,7 +41,7 @@ from holdfast.sources.stores import (
     raw_table,
     raw_table_in,
 )
-from holdfast.sources.tables import VersionedTable
+from holdfast.sources.tables import AppendTable, VersionedTable
 from holdfast.sources.topics import open_topic
 from holdfast.streaming import monitoring
 from holdfast.streaming.ingest import feature_updater, start_bounded_dedup, start_ingest
@@ -122,10 +122,15 @@ def nightly(spark, raw, features, registry, reports, as_of, model_name=MODEL_NAM
     return retrain(_events(spark, raw), store, models, reports, as_of, budget).report.text
 
 
-def score(spark, requests, registry, destination, model_name=MODEL_NAME, stage=PRODUCTION):
+def score(
+    spark, requests, registry, destination, model_name=MODEL_NAME, stage=PRODUCTION, log=None
+):
     """Validate, score and explain a table of requests."""
     model = Registry(spark, registry, model_name).load(stage)
-    score_requests(spark.read.schema(REQUESTS).parquet(requests), model, destination)
+    rows = spark.read.schema(REQUESTS).parquet(requests)
+    score_requests(rows, model, destination)
+    if log:
+        log_predictions(rows, model, AppendTable(spark, log, PREDICTION_LOG))
 
 
 def score_features(spark, features, registry, destination, model_name=MODEL_NAME, stage=PRODUCTION):
@@ -144,13 +149,15 @@ def score_stream(
     model_name=MODEL_NAME,
     stage=PRODUCTION,
     topic_options=None,
+    log=None,
     interval=None,
 ):
     """Score requests as they arrive and publish the predictions."""
     model = Registry(spark, registry, model_name).load(stage)
     stream = spark.readStream.schema(REQUESTS).parquet(requests)
     output = open_topic(spark, topic, topic_options)
-    _stream(partial(start_scoring, stream, model, output, quarantine, progress), interval)
+    launch = partial(start_scoring, stream, model, output, quarantine, progress, log_dir=log)
+    _stream(launch, interval)
 
 
 def watch_service(spark, log, destination, progress, interval=None):

@@ -58,6 +58,22 @@ def answer_requests(parsed: DataFrame, scorer: Scorer, model_version: str) -> Da
     )
 
 
+def log_lines(parsed: DataFrame, scorer: Scorer, model_version: str) -> DataFrame:
+    """A prediction log line per request, from which service health and score drift are measured.
+
+    A line bears its request's time. Rows that are scored in bulk have no latency of their own.
+    """
+    return request_vectors(parsed.drop("body")).select(
+        F.col("request_id").alias("prediction_id"),
+        F.col("received_at").alias("logged_at"),
+        F.when(is_valid(), F.col("customer_id")).alias("customer_id"),
+        status().alias("status"),
+        F.lit(model_version).alias("model_version"),
+        F.when(is_valid(), probability(scorer.margin("features"))).alias("churn_probability"),
+        F.lit(None).cast("double").alias("latency_ms"),
+    )
+
+
 def batch_totals(answers: DataFrame) -> DataFrame:
     """How many requests each batch call held, and how they fared."""
     return (

@@ -14,6 +14,7 @@ from holdfast.functions.risk import probability
 from holdfast.operators.answers import (
     answer_requests,
     batch_totals,
+    log_lines,
     request_vectors,
     score_features,
 )
@@ -21,8 +22,10 @@ from holdfast.operators.frames import collect_bounded
 from holdfast.operators.ordered import with_band
 from holdfast.operators.requests import parse_requests, valid_requests
 from holdfast.operators.scoring import Scorer
+from holdfast.operators.skew import absent_from
 from holdfast.operators.versions import FALLBACK, PRODUCTION
 from holdfast.sources.registry import MAX_LOG_ROWS, Registry, ServingModel
+from holdfast.sources.tables import AppendTable
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +50,16 @@ def score_requests(requests: DataFrame, model: ServingModel, destination: str) -
     return answers
 
 
+def log_predictions(requests: DataFrame, model: ServingModel, log: AppendTable) -> None:
+    """Add a line to the monitoring jobs' prediction log for each request that has none yet.
+
+    Lines are identified by request id, so the log must not hold lines numbered in another way.
+    """
+    logged = log.read().withColumnRenamed("prediction_id", "request_id")
+    unlogged = parse_requests(absent_from(requests, logged, ["request_id"]))
+    log.append(log_lines(unlogged, model.scorer, model.version))
+
+
 def score_feature_table(features: DataFrame, model: ServingModel, destination: str) -> DataFrame:
     """Write a prediction for every feature row to a new folder, and return them."""
     return _stored(score_features(features, model.scorer, model.version), destination)

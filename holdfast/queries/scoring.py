@@ -11,6 +11,7 @@ from holdfast.functions.risk import reported
 from holdfast.functions.times import instant
 from holdfast.operators import answers
 from holdfast.operators.history import HISTORY_INPUTS
+from holdfast.operators.monitoring import service_metrics
 from holdfast.operators.requests import (
     parse_requests,
     valid_requests,
@@ -67,6 +68,13 @@ def batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.batch_totals(parsed.withColumn("status", answers.status()))
 
 
+def request_scoring_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status counts, probability histogram and high-risk count of the waiting requests."""
+    model, parsed = Registry(spark, data_dir).load(), parse_requests(read_requests(spark, data_dir))
+    metrics = service_metrics(answers.log_lines(parsed, model.scorer, model.version))
+    return metrics.where(~F.col("metric").startswith("latency"))
+
+
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the requests as a stream, with a restart halfway, and return what was published."""
     work, registry = scratch_path(spark, "scoring"), Registry(spark, data_dir)

@@ -14,7 +14,7 @@ from holdfast.plans.events import merge_decoded
 from holdfast.sources.scratch import materialize
 from holdfast.sources.stores import RawTable
 from holdfast.sources.tables import AppendTable, VersionedTable
-from holdfast.streaming.runner import for_each_batch, start
+from holdfast.streaming.runner import for_each_batch, start, to_folder
 
 DEDUP_MEMORY = "1 hour"
 
@@ -69,8 +69,7 @@ def start_bounded_dedup(
         .dropDuplicatesWithinWatermark(["event_id"])
         .select(*EVENT_COLUMNS)
     )
-    writer = events.writeStream.format("parquet").option("path", destination)
-    return start(writer, progress_dir, interval)
+    return start(to_folder(events, destination), progress_dir, interval)
 
 
 def arrival_position() -> Column:

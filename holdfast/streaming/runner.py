@@ -27,6 +27,11 @@ def start(writer: DataStreamWriter, progress_dir: str, interval: str | None) ->
     return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 
+def to_folder(stream: DataFrame, path: str) -> DataStreamWriter:
+    """Append to a Parquet folder, exactly once."""
+    return stream.writeStream.format("parquet").option("path", path)
+
+
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Hand over each batch of new or changed rows.
 

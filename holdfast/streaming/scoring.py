@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.operators.answers import answer_requests
+from holdfast.operators.answers import answer_requests, log_lines
 from holdfast.operators.messages import keyed_json
 from holdfast.operators.requests import is_valid, parse_requests
 from holdfast.sources.registry import ServingModel
 from holdfast.sources.topics import Topic
-from holdfast.streaming.runner import start
+from holdfast.streaming.runner import start, to_folder
 
 RESPONSE = """
     request_id bigint, batch_id bigint, customer_id string, churn_probability double,
@@ -28,11 +28,13 @@ def start_scoring(
     quarantine_dir: str,
     progress_dir: str,
     interval: str | None = None,
+    log_dir: str | None = None,
 ) -> list[StreamingQuery]:
     """Publish a JSON response per valid request, keyed by customer, and quarantine the others.
 
-    Each output has a query of its own, so each gets its sink's delivery guarantee. The job has
-    no state and can be restarted with another model.
+    With a `log_dir`, a prediction log is kept as well. Each output has a query of its own, so
+    each gets its sink's delivery guarantee. There is no state, so the job can be restarted with
+    another model.
     """
     parsed = parse_requests(requests)
     responses = (
@@ -40,13 +42,14 @@ def start_scoring(
         .drop("status", "errors", "invalid_body")
         .withColumn("model_path", F.lit(model.path))
     )
-    publishing = predictions.stream_writer(keyed_json(responses, "customer_id"))
     rejects = parsed.where(~is_valid()).select(*requests.columns, "errors")
-    quarantining = rejects.writeStream.format("parquet").option("path", quarantine_dir)
-    return [
-        start(publishing, f"{progress_dir}/predictions", interval),
-        start(quarantining, f"{progress_dir}/quarantine", interval),
-    ]
+    writers = {
+        "predictions": predictions.stream_writer(keyed_json(responses, "customer_id")),
+        "quarantine": to_folder(rejects, quarantine_dir),
+    }
+    if log_dir:
+        writers["log"] = to_folder(log_lines(parsed, model.scorer, model.version), log_dir)
+    return [start(writer, f"{progress_dir}/{name}", interval) for name, writer in writers.items()]
 
 
 def read_responses(predictions: Topic) -> DataFrame:

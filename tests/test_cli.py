@@ -100,6 +100,16 @@ def test_an_exported_raw_table_can_be_added_to(spark, small_data, tmp_path, inpu
     )
 
 
+def test_bulk_and_stream_scoring_keep_the_same_log(spark, small_data, tmp_path, inputs, run):
+    bulk, streamed = f"{tmp_path}/bulk", f"{tmp_path}/streamed"
+    for attempt in ("first", "second"):
+        run("score", "requests", registry=small_data, destination=tmp_path / attempt, log=bulk)
+    folders = ("requests", "topic", "quarantine", "progress")
+    run("score-stream", *folders, registry=small_data, log=streamed)
+    assert spark.read.parquet(bulk).count() == len(expected(small_data, "batch_scoring"))
+    assert_same_rows(spark.read.parquet(bulk), spark.read.parquet(streamed))
+
+
 def test_the_streams_around_serving(spark, small_data, tmp_path, inputs, run):
     run("score-stream", "requests", "topic", "quarantine", "progress", registry=small_data)
     assert spark.read.parquet(f"{tmp_path}/topic").count() == len(

@@ -129,6 +129,17 @@ def test_events_are_stored_once_in_a_database_table_made_on_demand(spark, databa
     assert column(database.read(RAW_TABLE), "id", "event_id") == [1, 2, 3]
 
 
+def test_a_replacement_in_which_a_task_ran_twice_is_written_anew(spark, database, monkeypatch):
+    write, repeats = Database._write, [1, 0]
+
+    def write_with_a_repeat(self, table, frame, mode):
+        write(self, table, frame.unionAll(frame.limit(repeats.pop(0))), mode)
+
+    monkeypatch.setattr(Database, "_write", write_with_a_repeat)
+    database.replace("numbers", spark.range(3))
+    assert column(database.read("numbers"), "id", "id") == [0, 1, 2]
+
+
 def test_an_unreachable_database_does_not_pass_for_an_empty_one(spark, database):
     with pytest.raises(Py4JJavaError):
         raw_table_in(Database(spark, "jdbc:derby:memory:never_created")).read()
