@@ -36,6 +36,11 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
+def held_in_memory(rows: DataFrame, max_rows: int, what: str) -> DataFrame:
+    """Work out a table that must be small once, so that it can be broadcast again and again."""
+    return rows.sparkSession.createDataFrame(collect_bounded(rows, max_rows, what), rows.schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Rows of all frames, with nulls in the columns that a frame lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.functions.signals import derived_signals
 from holdfast.functions.times import from_micros, utc_date
 from holdfast.operators.drift import MONITORED_FEATURES, drift_from_baseline, period_histograms
-from holdfast.operators.frames import collect_bounded
+from holdfast.operators.frames import held_in_memory
 from holdfast.operators.monitoring import (
     HOUR_KEY,
     current_risk,
@@ -104,8 +104,7 @@ def start_customer_risk(
 def baseline_histograms(features: DataFrame, as_of: datetime) -> DataFrame:
     """The monitored features' baseline bins, worked out once so that no batch rereads them."""
     baseline = period_histograms(features, as_of).where("period = 'baseline'").drop("period")
-    rows = collect_bounded(baseline, len(MONITORED_FEATURES), "the baseline")
-    return features.sparkSession.createDataFrame(rows, baseline.schema)
+    return held_in_memory(baseline, len(MONITORED_FEATURES), "the baseline")
 
 
 def start_request_drift(

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from holdfast.operators import neighbours
 from holdfast.operators.answers import answer_requests
 from holdfast.operators.drift import baseline_start
 from holdfast.operators.features import build_features
@@ -16,7 +17,7 @@ from holdfast.operators.skew import absent_from, hot_keys, join_lookup
 from holdfast.queries import AS_OF, features, ingestion, scoring
 from holdfast.sources.folder import read_table, spread
 from holdfast.sources.scratch import materialize
-from tests.support import assert_same_rows, nodes_frame
+from tests.support import assert_same_rows, matrix_frame, nodes_frame
 
 # The JVM does not compile a method larger than this, which then runs many times slower.
 JIT_LIMIT_BYTES = 8000
@@ -88,6 +89,18 @@ def test_only_a_batch_of_checked_size_is_broadcast(spark, request, plan_of):
     assert "Broadcast" not in plan_of(absent_from(batch, stored, ["id"]))
 
 
+def test_copies_of_a_vector_are_thinned_out_before_they_are_shuffled(spark, plan_of, monkeypatch):
+    plans = []
+
+    def explain_and_store(frame):
+        plans.append(plan_of(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(neighbours, "materialize", explain_and_store)
+    neighbours.nearest_neighbours(matrix_frame(spark, [[1]] * 50, [1] * 50))
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plans[0])
+
+
 def test_features_take_one_scan_one_shuffle_one_sort_and_no_python(spark, data, plan_of):
     plan = plan_of(build_features(read_table(spark, data, "raw_customer_events")))
     assert [plan.count(step) for step in ("FileScan", "Generate", "Exchange", "Sort ")] == [1] * 4
