@@ -20,6 +20,7 @@ from holdfast.operators.ordered import numbered
 from holdfast.operators.requests import is_valid, with_model_inputs
 from holdfast.operators.scoring import Scorer
 from holdfast.schema import FEATURES
+from holdfast.sources.scratch import materialize
 
 
 def request_vectors(parsed: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def rank_high_risk(features: DataFrame, scorer: Scorer) -> DataFrame:
     )
     churn_probability = probability(F.col("margin"))
     scored = with_computed_once(latest, "margin", scorer.margin("features"))
-    at_risk = scored.where(churn_probability > HIGH_RISK_THRESHOLD)
+    at_risk = materialize(scored.where(churn_probability > HIGH_RISK_THRESHOLD))
     ranked = numbered(at_risk, [F.desc("margin"), "customer_id"], "risk_rank")
     return scorer.with_top_factors(ranked.drop("margin"), count=1).select(
         "customer_id",

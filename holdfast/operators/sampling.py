@@ -26,6 +26,7 @@ FOLDS = 5
 EXPLANATION_ROWS = 500
 
 _MAX_BUCKETS = 65_536
+_SHORTLIST_FACTOR = 4
 
 
 def split_sizes(rows: int) -> list[int]:
@@ -65,7 +66,10 @@ def draw_sample(
 ) -> DataFrame:
     """Exactly `size` rows without replacement, or all if there are fewer, with a `sample_no`."""
     drawn = rows.select(uniform(key, "sample", seed).alias("_draw"), key, *rows.drop(key).columns)
-    sample = drawn.orderBy("_draw", key).limit(size)
+    # Without this shortlist, every task would send its own best rows to the one that picks.
+    shortlist = drawn.where(F.col("_draw") * rows.count() < _SHORTLIST_FACTOR * size)
+    candidates = shortlist if shortlist.count() >= size else drawn
+    sample = candidates.orderBy("_draw", key).limit(size)
     in_order = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
     return (
         in_order.select(F.posexplode("rows").alias("place", "row"))
