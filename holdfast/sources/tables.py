@@ -10,16 +10,17 @@ import secrets
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import islice
 from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from holdfast.functions.times import instant, utc_month
-from holdfast.operators.frames import from_records, last_per_key
-from holdfast.schema import INT, LONG, record
+from holdfast.functions.times import instant, utc_date, utc_month
+from holdfast.operators.frames import from_records, last_per_key, union_all
+from holdfast.schema import DATE, INT, LONG, record
 from holdfast.sources import files
 
 _COMMITTED = "_COMMITTED"
@@ -29,52 +30,50 @@ _MAX_CHANGE_SETS = 16
 
 @dataclass(frozen=True)
 class _Table:
-    """With a `time_column`, files are partitioned by its UTC month and sorted by it."""
-
     spark: SparkSession
     path: str
     schema: StructType
     time_column: str | None = None
 
-    def _writer(self, rows: DataFrame, flat: bool = False) -> DataFrameWriter:
-        rows = rows.select(self.schema.names)
-        if flat or not self.time_column:
-            return rows.write
-        by_month = rows.withColumn("month", utc_month(self.time_column))
-        return by_month.sortWithinPartitions("month", self.time_column).write.partitionBy("month")
-
-    def _scan(self, folder: str | None, since: datetime | None) -> DataFrame:
-        if not folder:
-            return from_records(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self._schema_with(month=INT)).parquet(folder)
-        if since is not None:
-            rows = rows.where(F.isnull("month") | (F.col("month") >= utc_month(instant(since))))
-        return self._from_time(rows, since).select(self.schema.names)
+    def _scan(self, folders: Sequence[str], **extra: DataType) -> DataFrame:
+        schema = StructType([*self.schema, *record(**extra)])
+        if not folders:
+            return from_records(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _from_time(self, rows: DataFrame, since: datetime | None) -> DataFrame:
-        return rows if since is None else rows.where(F.col(self.time_column) >= instant(since))
-
-    def _schema_with(self, **fields) -> StructType:
-        return StructType([*self.schema, *record(**fields)])
+        if since:
+            rows = rows.where(F.col(self.time_column) >= instant(since))
+        return rows.select(self.schema.names)
 
 
 @dataclass(frozen=True)
 class AppendTable(_Table):
-    """A plain Parquet folder that only grows. It reads as empty until the first append."""
+    """A plain Parquet folder that only grows. It reads as empty until the first append.
+
+    With a `time_column` it is partitioned by that column's UTC month.
+    """
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
     def read(self, since: datetime | None = None) -> DataFrame:
-        return self._scan(self.path if self.exists() else None, since)
+        rows = self._scan([self.path] if self.exists() else [], month=INT)
+        if since:
+            rows = rows.where(F.isnull("month") | (F.col("month") >= utc_month(instant(since))))
+        return self._from_time(rows, since)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A folder without partitions stays so, or Spark would overlook its files."""
-        flat = any(files.matching(self.spark, f"{self.path}/*.parquet"))
+        rows = rows.select(self.schema.names)
+        writer = rows.write
+        if self.time_column and not any(files.matching(self.spark, f"{self.path}/*.parquet")):
+            by_month = rows.withColumn("month", utc_month(self.time_column))
+            writer = by_month.write.partitionBy("month")
         # Writes with the same attempt number share a staging folder, so this one would also
         # commit the files that a crashed one left there.
         staging = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
-        self._writer(rows, flat).options(**staging).mode("append").parquet(self.path)
+        writer.options(**staging).mode("append").parquet(self.path)
 
 
 class _Version(NamedTuple):
@@ -90,6 +89,10 @@ class VersionedTable(_Table):
     A "full" version holds the whole table, a "changes" version the rows of one upsert, and a
     "merged" version all rows upserted since the last full one. Superseded folders are left to
     the storage's retention policy.
+
+    With a `time_column`, a full version's files are sorted by its UTC day, and a read from some
+    time on skips the earlier pages. Folders per day would leave every task's few late rows in
+    hundreds of tiny files.
     """
 
     key: Sequence[str] = ()
@@ -101,19 +104,23 @@ class VersionedTable(_Table):
     def read(self, since: datetime | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
         change_sets = self._change_sets()
-        full = next((version.folder for version in self._newest_first("full")), "")
+        full = [version.folder for version in islice(self._newest_first("full"), 1)]
         # A replacement that completed between the two listings supersedes the change sets.
-        change_sets = [folder for folder in change_sets if folder > full]
-        rows = self._scan(full, since)
-        if not change_sets:
-            return rows
-        changes = self._read_changes(change_sets)
-        untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
-        latest = self._latest(changes) if len(change_sets) > 1 else changes.drop("_version")
-        return self._from_time(latest, since).unionByName(untouched)
+        change_sets = [folder for folder in change_sets if folder > max(full, default="")]
+        rows = self._scan(full, day=DATE)
+        if since:
+            rows = rows.where(F.isnull("day") | (F.col("day") >= utc_date(instant(since))))
+        if change_sets:
+            changes = self._scan(change_sets, _version=LONG)
+            untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
+            rows = union_all([self._latest(changes) if change_sets[1:] else changes, untouched])
+        return self._from_time(rows, since)
 
     def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        self._commit(self._writer(rows), self.version() + 1, "full", notes)
+        rows = rows.select(self.schema.names)
+        if self.time_column:
+            rows = rows.withColumn("day", utc_date(self.time_column)).sortWithinPartitions("day")
+        self._commit(rows.write, self.version() + 1, "full", notes)
 
     def upsert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
         """Insert or replace rows, one per `key`, without rewriting the last full version."""
@@ -122,7 +129,7 @@ class VersionedTable(_Table):
         changes = rows.select(self.schema.names).withColumn("_version", stamp)
         change_sets = self._change_sets()
         if len(change_sets) >= _MAX_CHANGE_SETS:
-            merged = self._latest(self._read_changes(change_sets).unionByName(changes))
+            merged = self._latest(self._scan(change_sets, _version=LONG).unionByName(changes))
             changes, kind = merged.withColumn("_version", stamp), "merged"
         self._commit(changes.write, number, kind, notes)
 
@@ -162,8 +169,5 @@ class VersionedTable(_Table):
                 break
         return folders
 
-    def _read_changes(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._schema_with(_version=LONG)).parquet(*folders)
-
     def _latest(self, changes: DataFrame) -> DataFrame:
         return last_per_key(changes, self.key, ["_version"]).drop("_version")

@@ -17,7 +17,8 @@ from holdfast.operators.skew import absent_from, hot_keys, join_lookup
 from holdfast.queries import AS_OF, features, ingestion, scoring
 from holdfast.sources.folder import read_table, spread
 from holdfast.sources.scratch import materialize
-from tests.support import assert_same_rows, matrix_frame, nodes_frame
+from holdfast.sources.tables import VersionedTable
+from tests.support import assert_same_rows, matrix_frame, nodes_frame, utc
 
 # The JVM does not compile a method larger than this, which then runs many times slower.
 JIT_LIMIT_BYTES = 8000
@@ -121,10 +122,22 @@ def test_a_table_of_many_files_is_not_reshuffled_on_reading(spark, plan_of):
 
 def test_scans_leave_out_unneeded_columns_and_months(spark, small_data, plan_of):
     assert "payload" not in plan_of(ingestion.ingest_lateness(spark, small_data), "formatted")
-    store = features.stored_features(read_table(spark, small_data, "raw_customer_events"))
-    plan = plan_of(store.read(since=baseline_start(AS_OF)), "formatted")
+    raw = ingestion.raw_table_copy(spark, small_data)
+    plan = plan_of(raw.read(since=baseline_start(AS_OF)), "formatted")
     assert re.search(r"PartitionFilters: .*month.* >= 202403", plan)
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_timestamp", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ingested_at", plan)
+
+
+def test_reading_recent_rows_of_a_versioned_table_skips_the_older_pages(spark, tmp_path):
+    rows = spark.range(400_000, numPartitions=2).select(
+        "id", F.timestamp_seconds(F.col("id") % 100 * 86_400).alias("time")
+    )
+    table = VersionedTable(spark, str(tmp_path), rows.schema, "time")
+    table.replace(rows)
+    execution = table.read(since=utc("1970-04-01"))._jdf.queryExecution()
+    assert execution.toRdd().count() == 40_000
+    scan = execution.executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 80_000
 
 
 @pytest.mark.parametrize(
