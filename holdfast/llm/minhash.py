@@ -9,7 +9,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from itertools import count
 
@@ -28,7 +27,6 @@ from holdfast.sources.scratch import materialize
 
 _SHINGLES_PER_BLOCK = 400_000
 _SHINGLES_PER_PRODUCT = 2048
-_MIN_PIVOT_GAIN = 0.25
 
 
 @dataclass(frozen=True)
@@ -128,13 +126,13 @@ def _links(docs: DataFrame, sets: DataFrame, minhash: MinHash) -> list[DataFrame
         .join(broadcast_if_small(sets.select("id")), "id", "left_semi")
         .distinct()
     )
-    members, links, unsettled = members.withColumn("label", F.col("id")), [], math.inf
+    members, links = members.withColumn("label", F.col("id")), []
     for attempt in count():
         members = materialize(members.join(materialize(open_buckets(members)), "bucket"))
-        crowded = members.where(F.col("hosts") > minhash.slice_rows)
-        before, unsettled = unsettled, crowded.where("label != main_label").count()
-        if not 0 < unsettled < (1 - _MIN_PIVOT_GAIN) * before:
+        # A pivot may be a poor one. Twice as large a crowd is worth one more try.
+        if members.where(F.col("hosts") > minhash.slice_rows * 2**attempt).isEmpty():
             break
+        crowded = members.where(F.col("hosts") > minhash.slice_rows)
         tiles = _pivot_tiles(_in_blocks(crowded, sets, minhash.block_rows, attempt))
         links.append(materialize(_confirmed(tiles, texts, minhash)))
         known = connected_components(union_all(links))
