@@ -52,9 +52,10 @@ def map_rows(
     size, and whatever it caches lasts from one task of a worker to the next. Nothing is shuffled.
     """
     added = StructType.fromDDL(outputs)
-    kept = [column(name) for name in keep if name.lower() not in added.names]
-    source = rows.select(*kept, *[value.alias(f"_input_{n}") for n, value in enumerate(inputs)])
-    width = len(kept)
+    kept = [name for name in keep if name.lower() not in map(str.lower, added.names)]
+    # Going by position, columns cannot clash whatever they are called.
+    given, width = [*map(column, kept), *inputs], len(kept)
+    source = rows.select([value.alias(f"_{place}") for place, value in enumerate(given)])
     schema = StructType(source.schema.fields[:width] + added.fields)
     shipped, names = send_to_executors(rows.sparkSession, kernel), schema.names
 
@@ -63,7 +64,7 @@ def map_rows(
             made = shipped.value(*part.columns[width:])
             yield pa.record_batch([*part.columns[:width], *made], names=names)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(run, schema).toDF(*kept, *added.names)
 
 
 def sum_over_partitions(

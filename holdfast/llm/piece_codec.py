@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields
 from functools import cached_property, lru_cache
 from itertools import groupby, pairwise
 from pathlib import Path
@@ -75,11 +75,15 @@ class PieceCodec:
         )
         spans_words = any(" " in piece.lstrip(" ") for piece in ids)
         merge_ranks = all(score == math.floor(score) for score in codec.scores.values())
-        (probed,) = replace(codec).encode(pa.array([_PROBE])).to_pylist()
+        (probed,) = codec.encode(pa.array([_PROBE])).to_pylist()
         if spans_words or not merge_ranks or probed != model.encode(_PROBE):
             raise ValueError(f"{path} is not a plain BPE model with byte fallback")
         return codec
 
+    def __getstate__(self) -> dict:
+        """Caches stay behind; each worker builds its own."""
+        return {field.name: getattr(self, field.name) for field in fields(self)}
+
     def encode_texts(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The `keep` columns of every row and the `ids` of its whole text, without begin or end id.
 
