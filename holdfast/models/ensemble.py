@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,10 @@ from holdfast.schema import FEATURES
 
 LEAF = "leaf"
 
+_WALKS_AT_A_TIME = 16_384
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class TreeEnsemble:
     """The nodes of all trees, numbered through; leaves have the feature -1.
 
@@ -59,21 +62,27 @@ class TreeEnsemble:
         )
 
     def margins_by_round(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
-        """Every row's margin after the first tree, after the first two, and so on."""
-        columns = np.ascontiguousarray(inputs.T)
-
-        def reached(node: int) -> np.ndarray:
-            if self.feature[node] < 0:
-                return self.leaf_value[node]
-            goes_left = columns[self.feature[node]] <= self.threshold[node]
-            return np.where(goes_left, reached(self.left[node]), reached(self.right[node]))
-
-        margins = np.zeros(len(inputs))
-        for root in self.roots:
-            margins = margins + reached(root)
-            yield margins
+        """Every row's margin after the first tree, after the first two, and so on.
+
+        Rows walk down several trees at once, a level per step, so a tree costs only its depth.
+        """
+        values, row_starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
+        margins, trees = np.zeros(len(inputs)), 1 + _WALKS_AT_A_TIME // (1 + len(inputs))
+        for first in range(0, len(self.roots), trees):
+            node = np.array(self.roots[first : first + trees])[:, None]
+            while (feature := self.feature.take(node)).max(initial=-1) >= 0:
+                goes_left = values.take(row_starts + feature) <= self.threshold.take(node)
+                node = self._right_and_left.take(2 * node + goes_left)
+            for reached in self.leaf_value.take(node):
+                margins = margins + reached
+                yield margins
 
     def margins(self, inputs: np.ndarray) -> np.ndarray:
         for margins in self.margins_by_round(inputs):
             pass
         return margins
+
+    @cached_property
+    def _right_and_left(self) -> np.ndarray:
+        """A leaf is its own child on both sides, so a row that has arrived stays."""
+        return np.column_stack([self.right, self.left]).ravel()

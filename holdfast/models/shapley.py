@@ -8,78 +8,147 @@ of it, and `share` the part of the training weight that does. Feature i then rec
     other features j on the path, of (t * passes[j] + (1 - t) * share[j]).
 
 The integrand is a polynomial, which Gauss-Legendre quadrature integrates exactly. It depends on
-a row only through `passes`, so it is worked out once per pattern and then looked up.
+a row only through `passes`, so for a large batch it is worked out once per pattern and looked up.
+The paths are built once per model, and leaves with equally long paths are worked on together.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 import numpy as np
 
 from holdfast.models.ensemble import TreeEnsemble
+from holdfast.schema import FEATURES
 
-# By feature position: the value must lie above the first number and at or below the second; the
-# third is the share of the training weight that took those branches.
-Path = dict[int, tuple[float, float, float]]
+_NODES_AT_A_TIME = 32_768
+_CELLS_AT_A_TIME = 4_096
+_MIN_ROWS_FOR_TABLES = 256
+
+
+class Paths(NamedTuple):
+    """Leaves whose paths test equally many features: a column per leaf, a row per such feature.
+
+    A value passes if it is not at or below `above` and not beyond `up_to`; NaN there means that
+    the path sets no such bound. `share` is the part of the training weight that passes.
+    """
+
+    feature: np.ndarray
+    above: np.ndarray
+    up_to: np.ndarray
+    share: np.ndarray
+    value: np.ndarray
+
+    def in_parts(self, leaves: int) -> Iterator[Paths]:
+        for start in range(0, len(self.value), leaves):
+            yield Paths(*(field[..., start : start + leaves] for field in self))
+
+    def passes(self, columns: np.ndarray) -> np.ndarray:
+        """Which rows pass, by place on the path, leaf and row."""
+        values = columns[self.feature]
+        return ~((values <= self.above[..., None]) | (values > self.up_to[..., None]))
+
+    def credits(self, passes: np.ndarray, grain: float) -> np.ndarray:
+        """Each place's part of its leaf's value, in whole multiples of `grain`."""
+        share = self.share[..., None]
+        gain = passes - share
+        integral = np.zeros_like(gain)
+        for t, weight in _quadrature(len(share)):
+            factors = share + t * gain
+            integral += np.divide(weight * math.prod(factors), factors, out=factors)
+        return np.rint(gain * integral * (self.value[:, None] / grain)) * grain
+
+
+_paths_by_model: WeakKeyDictionary[TreeEnsemble, list[Paths]] = WeakKeyDictionary()
 
 
 def base_value(model: TreeEnsemble) -> float:
     """The margin expected when nothing is known about a row."""
-    return float(sum(value * _shares(path).prod() for value, path in _leaves(model)))
+    return math.fsum(paths.value @ paths.share.prod(axis=0) for paths in _paths_of(model))
 
 
 def shapley_values(model: TreeEnsemble, inputs: np.ndarray) -> np.ndarray:
-    """One contribution per row and feature; with the base value a row's add up to its margin."""
-    columns = np.ascontiguousarray(inputs.T)
-    values = np.zeros_like(columns)
-    quadratures = {}
-    for leaf_value, path in _leaves(model):
-        if not path:
-            continue
-        pattern = np.zeros(len(inputs), np.min_scalar_type(2 ** len(path) - 1))
-        for feature, (above, up_to, _) in reversed(path.items()):
-            pattern += pattern
-            pattern += (columns[feature] > above) & (columns[feature] <= up_to)
-        if 2 ** len(path) <= len(inputs):
-            patterns, lookup = np.arange(2 ** len(path)), pattern.astype(np.intp)
-        else:
-            patterns, lookup = np.unique(pattern.astype(np.intp), return_inverse=True)
-        if len(path) not in quadratures:
-            quadratures[len(path)] = np.polynomial.legendre.leggauss((len(path) + 1) // 2)
-        credits = leaf_value * _credits(patterns, _shares(path), *quadratures[len(path)])
-        for feature, credit in zip(path, credits):
-            values[feature] += credit.take(lookup)
+    """One contribution per row and feature; with the base value a row's add up to its margin.
+
+    Credits are rounded to the last bit of the largest possible sum. They then add up exactly in any
+    order, so a row gets the same values in a batch of any size.
+    """
+    columns = np.ascontiguousarray(np.where(np.isnan(inputs), np.inf, inputs).T)
+    values, rows = np.zeros_like(columns), len(inputs)
+    grain = math.ulp(2 * np.maximum.reduceat(np.abs(model.leaf_value), model.roots).sum())
+    for paths in _paths_of(model):
+        length = len(paths.feature)
+        if length and rows >= max(2**length, _MIN_ROWS_FOR_TABLES):
+            for part in paths.in_parts(max(1, _CELLS_AT_A_TIME >> length)):
+                _add_from_tables(values, part, columns, grain)
+        elif length and rows:
+            for part in paths.in_parts(max(1, _CELLS_AT_A_TIME // rows)):
+                credits = part.credits(part.passes(columns), grain)
+                goes_to = np.arange(len(values))[:, None] == part.feature.ravel()
+                values += goes_to.astype(float) @ credits.reshape(-1, rows)
     return values.T
 
 
-def _credits(patterns, shares, points, weights) -> np.ndarray:
-    """Each path feature's part of a leaf of value 1, for each bit pattern of passed tests."""
-    passes = (patterns >> np.arange(len(shares))[:, None]) & 1
-    gain = passes - shares[:, None]
-    integral = np.zeros_like(gain)
-    for t, weight in zip((points + 1) / 2, weights / 2):
-        factors = shares[:, None] + t * gain
-        integral += weight * math.prod(factors) / factors
-    return gain * integral
-
-
-def _shares(path: Path) -> np.ndarray:
-    return np.array([share for *_, share in path.values()])
-
-
-def _leaves(model: TreeEnsemble) -> Iterator[tuple[float, Path]]:
-    pending: list[tuple[int, Path]] = [(root, {}) for root in reversed(model.roots)]
-    while pending:
-        node, path = pending.pop()
-        feature, threshold = int(model.feature[node]), model.threshold[node]
-        if feature < 0:
-            yield model.leaf_value[node], path
-            continue
-        above, up_to, share = path.get(feature, (-math.inf, math.inf, 1.0))
-        left, right = model.left[node], model.right[node]
-        per_weight = share / (model.cover[left] + model.cover[right])
-        to_right = (max(above, threshold), up_to, per_weight * model.cover[right])
-        to_left = (above, min(up_to, threshold), per_weight * model.cover[left])
-        pending += [(right, {**path, feature: to_right}), (left, {**path, feature: to_left})]
+def _add_from_tables(values: np.ndarray, paths: Paths, columns: np.ndarray, grain: float) -> None:
+    length = len(paths.feature)
+    every_pattern = (np.arange(2**length) >> np.arange(length)[::-1, None, None]) & 1
+    tables = paths.credits(every_pattern, grain)
+    for leaf, tests in enumerate(zip(*(field.T.tolist() for field in paths[:3]))):
+        pattern = np.zeros(columns.shape[1], np.min_scalar_type(2**length - 1))
+        for feature, above, up_to in zip(*tests):
+            pattern += pattern
+            pattern += _within(columns[feature], above, up_to).view(np.uint8)
+        lookup = pattern.astype(np.intp)
+        for feature, table in zip(tests[0], tables[:, leaf]):
+            values[feature] += table.take(lookup, mode="wrap")
+
+
+def _within(values: np.ndarray, above: float, up_to: float) -> np.ndarray:
+    if math.isnan(above):
+        return values <= up_to
+    return values > above if math.isnan(up_to) else (values > above) & (values <= up_to)
+
+
+@cache
+def _quadrature(length: int) -> list[tuple[float, float]]:
+    points, weights = np.polynomial.legendre.leggauss((length + 1) // 2)
+    return list(zip((points + 1) / 2, weights / 2))
+
+
+def _paths_of(model: TreeEnsemble) -> list[Paths]:
+    if model not in _paths_by_model:
+        groups = np.array_split(model.roots, math.ceil(len(model.feature) / _NODES_AT_A_TIME))
+        _paths_by_model[model] = [
+            paths for roots in groups if len(roots) for paths in _trace(model, roots)
+        ]
+    return _paths_by_model[model]
+
+
+def _trace(model: TreeEnsemble, node: np.ndarray) -> Iterator[Paths]:
+    """Walk down from some roots a level at a time, narrowing every feature's bounds and share."""
+    state, leaves, states = np.tile([np.nan, np.nan, 1], (len(node), len(FEATURES), 1)), [], []
+    while len(node):
+        splits = model.feature[node] >= 0
+        leaves.append(node[~splits])
+        states.append(state[~splits])
+        node, to_left, to_right = node[splits], state[splits], state[splits]
+        left, right, threshold = model.left[node], model.right[node], model.threshold[node]
+        tested = np.arange(len(node)), model.feature[node]
+        above, up_to, share = to_left[tested].T
+        share = share / (model.cover[left] + model.cover[right])
+        to_left[tested] = np.c_[above, np.fmin(up_to, threshold), share * model.cover[left]]
+        to_right[tested] = np.c_[np.fmax(above, threshold), up_to, share * model.cover[right]]
+        node, state = np.concatenate([left, right]), np.concatenate([to_left, to_right])
+
+    value, state = model.leaf_value[np.concatenate(leaves)], np.concatenate(states)
+    on_path = ~(np.isnan(state[..., 0]) & np.isnan(state[..., 1]))
+    lengths = on_path.sum(axis=1)
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        feature = np.nonzero(on_path[alike])[1].reshape(len(alike), length)
+        bounds_and_share = np.ascontiguousarray(state[alike[:, None], feature].T)
+        yield Paths(np.ascontiguousarray(feature.T, np.uint8), *bounds_and_share, value[alike])

@@ -32,6 +32,11 @@ def status() -> Column:
     return F.when(is_valid(), "success").otherwise("invalid")
 
 
+def without_valid_bodies(parsed: DataFrame) -> DataFrame:
+    """Only an invalid request's body is needed after parsing, to be returned with its errors."""
+    return parsed.withColumn("body", F.when(~is_valid(), F.col("body")))
+
+
 def answer_requests(parsed: DataFrame, scorer: Scorer, model_version: str) -> DataFrame:
     """One answer per parsed request: a prediction with its five factors, or the errors.
 
@@ -48,7 +53,8 @@ def answer_requests(parsed: DataFrame, scorer: Scorer, model_version: str) -> Da
         "top_risk_factors": F.transform("factors", for_display),
         "model_version": F.lit(model_version),
     }
-    requests = request_vectors(parsed.withColumn("body", F.when(~is_valid(), F.col("body"))))
+    requests = request_vectors(without_valid_bodies(parsed))
+    requests = requests.withColumn("features", F.when(is_valid(), F.col("features")))
     return scorer.with_top_factors(requests).select(
         "request_id",
         "batch_id",

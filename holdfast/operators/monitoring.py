@@ -37,6 +37,11 @@ def successes(log: DataFrame, *required: str) -> DataFrame:
 
 
 def service_metrics(log: DataFrame) -> DataFrame:
+    """The `call_metrics` of a log in which lines may repeat."""
+    return call_metrics(distinct_calls(log, "status", "churn_probability", "latency_ms"))
+
+
+def call_metrics(calls: DataFrame) -> DataFrame:
     """Call counters, and cumulative probability and latency histograms of the successful calls."""
     probability, seconds = F.col("churn_probability"), F.col("latency_ms") / 1000
     measured = [
@@ -45,8 +50,7 @@ def service_metrics(log: DataFrame) -> DataFrame:
         _entry("high_risk", "total", F.count_if(probability > HIGH_RISK_THRESHOLD)),
     ]
     # This row is no call. It makes sure that the histograms are reported even if they are empty.
-    placeholder = from_names(log.sparkSession, "status", ["success"])
-    calls = distinct_calls(log, "status", "churn_probability", "latency_ms")
+    placeholder = from_names(calls.sparkSession, "status", ["success"])
     counter = _entry("requests", F.col("status"), F.count("prediction_id"))
     entries = F.array(counter, *measured).alias("entries")
     return (

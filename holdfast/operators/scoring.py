@@ -61,13 +61,15 @@ class Scorer:
     def with_top_factors(self, rows: DataFrame, count: int = TOP_FACTORS) -> DataFrame:
         """Add `margin` and `factors`: the `features` that move it most, strongest first.
 
-        Ties go to the earlier feature, and an impact of zero counts as lowering the risk.
+        Ties go to the earlier feature, and an impact of zero counts as lowering the risk. A row
+        with null `features` costs nothing and gets nulls.
         """
         shared = self._shared
 
         @F.arrow_udf("margin double, positions array<int>, impacts array<double>")
         def explain(vectors: pa.Array) -> pa.Array:
-            inputs = as_matrix(vectors)
+            is_given = vectors.is_valid().to_numpy(zero_copy_only=False)
+            inputs = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
             values = shapley_values(shared.value, inputs)
             top = np.argsort(-np.abs(values), axis=1, kind="stable")[:, :count]
             fields = {
@@ -75,7 +77,8 @@ class Scorer:
                 "positions": as_vectors(top.astype(np.int32)),
                 "impacts": as_vectors(np.take_along_axis(values, top, axis=1)),
             }
-            return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+            explained = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+            return explained.take(pa.array(np.cumsum(is_given) - 1, mask=~is_given))
 
         def factor(position: Column, impact: Column) -> Column:
             direction = F.when(impact > 0, "increases_churn_risk").otherwise("decreases_churn_risk")

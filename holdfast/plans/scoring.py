@@ -17,6 +17,7 @@ from holdfast.operators.answers import (
     log_lines,
     request_vectors,
     score_features,
+    without_valid_bodies,
 )
 from holdfast.operators.frames import collect_bounded
 from holdfast.operators.ordered import with_band
@@ -25,11 +26,12 @@ from holdfast.operators.scoring import Scorer
 from holdfast.operators.skew import absent_from
 from holdfast.operators.versions import FALLBACK, PRODUCTION
 from holdfast.sources.registry import MAX_LOG_ROWS, Registry, ServingModel
+from holdfast.sources.scratch import materialize, scratch_scope
 from holdfast.sources.tables import AppendTable
 
 logger = logging.getLogger(__name__)
 
-_REQUESTS_PER_TASK = 2_000_000
+_REQUESTS_PER_TASK = 200_000
 
 
 def score_requests(requests: DataFrame, model: ServingModel, destination: str) -> DataFrame:
@@ -37,14 +39,15 @@ def score_requests(requests: DataFrame, model: ServingModel, destination: str) -
 
     Answers lie in the order of their batch and request. An invalid request gets its errors and
     does not affect the rest of its batch, and a batch of any size is spread over many tasks.
+    Requests are parsed before they are put in order, so only their numbers are shuffled.
     """
-    cores = requests.sparkSession.sparkContext.defaultParallelism
-    tasks, order = max(cores, requests.count() // _REQUESTS_PER_TASK), ["batch_id", "request_id"]
-    in_order = requests.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    answers = _stored(
-        answer_requests(parse_requests(in_order), model.scorer, model.version),
-        f"{destination}/answers",
-    )
+    spark, order = requests.sparkSession, ["batch_id", "request_id"]
+    with scratch_scope(spark):
+        parsed = materialize(without_valid_bodies(parse_requests(requests)))
+        tasks = max(spark.sparkContext.defaultParallelism, parsed.count() // _REQUESTS_PER_TASK)
+        in_order = parsed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        answers = answer_requests(in_order, model.scorer, model.version)
+        answers = _stored(answers, f"{destination}/answers")
     batch_totals(answers).write.parquet(f"{destination}/batch_totals")
     logger.info("Answered %d requests with the model at %s", answers.count(), model.path)
     return answers

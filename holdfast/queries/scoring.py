@@ -11,7 +11,7 @@ from holdfast.functions.risk import reported
 from holdfast.functions.times import instant
 from holdfast.operators import answers
 from holdfast.operators.history import HISTORY_INPUTS
-from holdfast.operators.monitoring import service_metrics
+from holdfast.operators.monitoring import call_metrics
 from holdfast.operators.requests import (
     parse_requests,
     valid_requests,
@@ -25,7 +25,7 @@ from holdfast.plans.scoring import replay_requests, score_feature_table, score_r
 from holdfast.plans.training import write_importance
 from holdfast.queries import WEEK_BEFORE
 from holdfast.queries.features import feature_matrix, feature_table
-from holdfast.sources.folder import read_raw_events, read_requests, read_table
+from holdfast.sources.folder import read_raw_events, read_requests
 from holdfast.sources.registry import Registry
 from holdfast.sources.scratch import scratch_path
 from holdfast.sources.topics import FolderTopic
@@ -55,8 +55,7 @@ def serving_model_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with the production model: a prediction, or the count of its errors."""
-    requests = read_table(spark, data_dir, "scoring_requests")
-    model = Registry(spark, data_dir).load()
+    requests, model = read_requests(spark, data_dir), Registry(spark, data_dir).load()
     return score_requests(requests, model, scratch_path(spark, "scoring")).select(
         "request_id", "batch_id", "status", F.size("errors").alias("error_count"), *_response()
     )
@@ -71,7 +70,7 @@ def batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_scoring_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status counts, probability histogram and high-risk count of the waiting requests."""
     model, parsed = Registry(spark, data_dir).load(), parse_requests(read_requests(spark, data_dir))
-    metrics = service_metrics(answers.log_lines(parsed, model.scorer, model.version))
+    metrics = call_metrics(answers.log_lines(parsed, model.scorer, model.version))
     return metrics.where(~F.col("metric").startswith("latency"))
 
 

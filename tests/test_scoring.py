@@ -90,7 +90,8 @@ def test_shapley_values_follow_their_definition(seed):
     draw = random.Random(seed)
     trees = [random_tree(draw, tree_no, depth) for tree_no, depth in enumerate([3, 0, 1, 7])]
     model = ensemble([node for tree in trees for node in tree.values()])
-    rows = np.random.default_rng(seed).integers(0, 5, (200, len(FEATURES))).astype(float)
+    rows = np.random.default_rng(seed).integers(0, 5, (300, len(FEATURES))).astype(float)
+    rows[1:4, :2] = [[-np.inf], [np.inf], [np.nan]]
     values = shapley_values(model, rows)
     wanted = [[shapley_by_definition(trees, row, p) for p in range(PLAYERS)] for row in rows[:8]]
     np.testing.assert_allclose(values[:8, :PLAYERS], wanted, atol=1e-12)
@@ -98,7 +99,9 @@ def test_shapley_values_follow_their_definition(seed):
         base_value(model) + values.sum(axis=1), model.margins(rows), atol=1e-12
     )
     assert not values[:, PLAYERS:].any()
-    assert (shapley_values(model, rows[:1]) == values[:1]).all()
+    for size in (0, 1, 100):
+        assert (shapley_values(model, rows[:size]) == values[:size]).all()
+        assert (model.margins(rows[:size]) == model.margins(rows)[:size]).all()
 
 
 @pytest.mark.parametrize(
