@@ -69,6 +69,11 @@ def feature_vector() -> Column:
     return F.expr(f"array({', '.join(f'coalesce(double({name}), 0D)' for name in FEATURES)})")
 
 
+def clamped(vector: str) -> Column:
+    """A feature array that can be squared and summed: cut off at ±1e100, with 0 for NaN."""
+    return F.expr(f"transform({vector}, x -> greatest(least(nanvl(x, 0D), 1e100), -1e100))")
+
+
 def first_match(conditions: Mapping[str, Column]) -> Column:
     """The name of the first condition that holds, or null if none does."""
     (name, condition), *others = conditions.items()

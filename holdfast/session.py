@@ -6,6 +6,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from importlib import resources
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -45,7 +46,9 @@ def run_side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_on
     """Submit independent Spark jobs together, so that one's pauses leave no executor idle."""
     pool = ThreadPoolExecutor(at_once)
     try:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
         return [job.result() for job in running]
     finally:
         pool.shutdown(cancel_futures=True)
