@@ -16,6 +16,9 @@ _STRICT_JSON = {
 _DECIMAL = r"\A *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
 _ISO_OFFSET = r"(Z|[+-]\d\d:\d\d)"
+_JAVA_DOUBLE = r"\.\d++E|Infinity"
+_UP_TO_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
+_NUMBER_MARK = "\ue000"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -71,6 +74,22 @@ def rebuilt(members: Column, values: Callable[[Column], Mapping[str, Column]]) -
     return let(members, rebuild)
 
 
+def may_be_respelt(value: Column) -> Column:
+    return value.rlike(_JAVA_DOUBLE)
+
+
+def as_sent(text: Column, name: str, value: Column) -> Column:
+    """Correct the `value` that `json_object` gave for a string member that was sent as no string.
+
+    The parser prints numbers as Java doubles, so very large and small ones get an exponent and may
+    lose digits. For those, the text is parsed again with every number turned into a marked string.
+    """
+    marked = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+    member = json_object(marked, {name: "string"})[name]
+    unmarked = F.regexp_replace(member, rf'"?{_NUMBER_MARK}([\d.eE+-]+){_NUMBER_MARK}"?', "$1")
+    return F.when(may_be_respelt(value), unmarked).otherwise(value)
+
+
 def decimal_number(text: Column) -> Column:
     """The double that a text spells in decimal notation, outer spaces aside."""
     return F.when(text.rlike(_DECIMAL), text.cast("double"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.parsing import iso_timestamp, json_object, let
+from holdfast.functions.parsing import as_sent, iso_timestamp, json_object, let
 from holdfast.functions.signals import first_match
 from holdfast.functions.times import iso_text
 from holdfast.operators.frames import first_per_key, with_computed_once
@@ -50,7 +50,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     def inspect(members: Column) -> Column:
         return F.struct(
-            *[members[name].alias(name) for name in ("event_id", "customer_id", "event_type")],
+            *[as_sent(text, name, members[name]).alias(name) for name in EVENT_COLUMNS[:3]],
             iso_timestamp(members["timestamp"]).alias("event_timestamp"),
             members.isNotNull().alias("_is_object"),
             members["timestamp"].isNotNull().alias("_has_time"),

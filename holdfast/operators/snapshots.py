@@ -8,7 +8,15 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.parsing import decimal_number, is_finite, json_object, rebuilt
+from holdfast.functions.parsing import (
+    as_sent,
+    decimal_number,
+    is_finite,
+    json_object,
+    let,
+    may_be_respelt,
+    rebuilt,
+)
 from holdfast.functions.signals import first_match
 from holdfast.operators.frames import from_names, union_all, with_computed_once
 from holdfast.schema import ATTRIBUTES, CATEGORIES, DOUBLE, INT, PAYLOAD, PAYLOAD_FIELDS
@@ -27,19 +35,24 @@ def extract_snapshots(events: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS)
 
 @cache
 def _members(fields: tuple[str, ...]) -> Column:
-    """Parse straight to doubles; only a payload with a mistyped number is read again as text."""
+    """Parse straight to doubles; only a payload with a mistyped member is read again as text."""
     payload = F.col("payload")
+
+    def if_faithful(members: Column) -> Column:
+        texts = F.concat_ws(" ", *[members[name] for name in fields if name in ATTRIBUTES])
+        return F.when(~may_be_respelt(texts), members)
+
+    def repair(name: str, text: Column) -> Column:
+        return as_sent(payload, name, text) if name in ATTRIBUTES else decimal_number(text)
+
     plain = json_object(
         payload, {name: "string" if name in ATTRIBUTES else "double" for name in fields}
     )
     repaired = rebuilt(
         json_object(payload, dict.fromkeys(fields, "string")),
-        lambda texts: {
-            name: texts[name] if name in ATTRIBUTES else decimal_number(texts[name])
-            for name in fields
-        },
+        lambda texts: {name: repair(name, texts[name]) for name in fields},
     )
-    return F.coalesce(plain, repaired)
+    return F.coalesce(let(plain, if_faithful), repaired)
 
 
 def _typed(name: str) -> Column:
@@ -56,8 +69,9 @@ def payload_profile(events: DataFrame) -> DataFrame:
     """
     snapshots = extract_snapshots(events.select("payload", F.col("payload").alias("text")))
     suspected = with_computed_once(snapshots, "faults", F.array(*map(_fault, PAYLOAD_FIELDS)))
-    as_sent = json_object(F.col("text"), dict.fromkeys(PAYLOAD_FIELDS, "string"))
-    faulty = with_computed_once(suspected.where(F.array_max("faults").isNotNull()), "sent", as_sent)
+    as_texts = json_object(F.col("text"), dict.fromkeys(PAYLOAD_FIELDS, "string"))
+    faulty = suspected.where(F.array_max("faults").isNotNull())
+    faulty = with_computed_once(faulty, "sent", as_texts)
     per_field = faulty.select(
         F.when(F.isnotnull("sent"), F.json_object_keys("text")).otherwise(F.array()).alias("names"),
         F.arrays_zip(
