@@ -20,6 +20,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.histograms import DRIFT_THRESHOLD
+from holdfast.functions.times import now
 from holdfast.models.selection import Budget
 from holdfast.operators.drift import baseline_start
 from holdfast.operators.versions import MODEL_NAME, PRODUCTION
@@ -37,14 +38,16 @@ from holdfast.sources.registry import Registry
 from holdfast.sources.stores import (
     RawTable,
     feature_store,
+    open_features,
     quarantine_table,
     raw_table,
     raw_table_in,
 )
-from holdfast.sources.tables import AppendTable, VersionedTable
+from holdfast.sources.tables import AppendTable
 from holdfast.sources.topics import open_topic
 from holdfast.streaming import monitoring
-from holdfast.streaming.ingest import feature_updater, start_bounded_dedup, start_ingest
+from holdfast.streaming.dedup import start_bounded_dedup
+from holdfast.streaming.ingest import feature_updater, start_ingest
 from holdfast.streaming.runner import Job, finish, run_until
 from holdfast.streaming.scoring import start_scoring
 
@@ -99,9 +102,17 @@ def sync_features(spark, jdbc_url, jdbc_options=None, connections=CONNECTIONS):
     sync_database(Database(spark, jdbc_url, jdbc_options or {}, connections))
 
 
-def train(spark, features, registry, model_name=MODEL_NAME, budget=Budget(), strict=False):
+def train(
+    spark,
+    features,
+    registry,
+    model_name=MODEL_NAME,
+    budget=Budget(),
+    strict=False,
+    jdbc_options=None,
+):
     """Train, evaluate and register a model, and print the run's id."""
-    rows = _features(spark, features).read()
+    rows = open_features(spark, features, jdbc_options).read()
     return train_model(rows, Registry(spark, registry, model_name), budget, strict=strict).run_id
 
 
@@ -111,9 +122,12 @@ def promote(spark, registry, model_name=MODEL_NAME, run_id=None):
     return f"Promoted version {promoted.version_no}" if promoted else "Nothing was promoted"
 
 
-def drift(spark, features, as_of, baseline_edges=False, threshold=DRIFT_THRESHOLD):
+def drift(
+    spark, features, as_of, baseline_edges=False, threshold=DRIFT_THRESHOLD, jdbc_options=None
+):
     """Compare the last 7 days of features with the 30 before, and print each PSI."""
-    return json.dumps(check_drift(_features(spark, features), as_of, baseline_edges, threshold).psi)
+    source = open_features(spark, features, jdbc_options)
+    return json.dumps(check_drift(source, as_of, baseline_edges, threshold).psi)
 
 
 def nightly(spark, raw, features, registry, reports, as_of, model_name=MODEL_NAME, budget=Budget()):
@@ -133,10 +147,18 @@ def score(
         log_predictions(rows, model, AppendTable(spark, log, PREDICTION_LOG))
 
 
-def score_features(spark, features, registry, destination, model_name=MODEL_NAME, stage=PRODUCTION):
+def score_features(
+    spark,
+    features,
+    registry,
+    destination,
+    model_name=MODEL_NAME,
+    stage=PRODUCTION,
+    jdbc_options=None,
+):
     """Score every row of the feature table."""
     model = Registry(spark, registry, model_name).load(stage)
-    score_feature_table(_features(spark, features).read(), model, destination)
+    score_feature_table(open_features(spark, features, jdbc_options).read(), model, destination)
 
 
 def score_stream(
@@ -177,15 +199,18 @@ def watch_customers(spark, log, destination, progress, interval=None):
 def watch_requests(spark, requests, features, as_of, destination, progress, interval=None):
     """Keep the daily drift of incoming requests from the baseline features."""
     stream = spark.readStream.schema(REQUESTS).parquet(requests)
-    rows = _features(spark, features).read(since=baseline_start(as_of))
+    rows = open_features(spark, features).read(since=baseline_start(as_of))
     baseline = monitoring.baseline_histograms(rows, as_of)
     table = monitoring.request_drift_table(spark, destination)
     _stream(partial(monitoring.start_request_drift, stream, baseline, table, progress), interval)
 
 
-def report(spark, query, data, destination):
+def report(spark, query, data, destination, as_of=None, budget=None):
     """Run a ready-made query on a data folder and write its result as Parquet."""
-    query(spark, data).write.parquet(destination)
+    given = {name: value for name, value in (("as_of", as_of), ("budget", budget)) if value}
+    if unknown := given.keys() - inspect.signature(query).parameters:
+        raise ValueError(f"{query.__name__} takes no {' and no '.join(sorted(unknown))}")
+    query(spark, data, **given).write.parquet(destination)
 
 
 JOBS = (
@@ -214,6 +239,10 @@ def _json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text())
 
 
+def _moment(text: str) -> datetime:
+    return now() if text == "now" else datetime.fromisoformat(text)
+
+
 def _budget(text: str) -> Budget:
     return Budget(**json.loads(text))
 
@@ -227,7 +256,7 @@ def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 _OPTIONS = {
     "raw": {"help": "the raw event table; ingest and backfill also take a jdbc: address"},
-    "features": {"help": "the feature table"},
+    "features": {"help": "the feature table; one that is only read may be plain Parquet or jdbc:"},
     "topic": {"help": "kafka://host:port/name, or a folder of messages"},
     "topic_options": {"type": _json_file, "help": "a JSON file of options for the connector"},
     "requests": {"help": "a Parquet folder of scoring requests"},
@@ -248,7 +277,7 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "keep customers whole in splits and folds"},
     "query": {"type": _query, "help": "a function of holdfast.queries, as scoring.shap_values"},
     "data": {"help": "a data folder"},
-    "as_of": {"type": datetime.fromisoformat, "help": "an ISO time, UTC unless it has an offset"},
+    "as_of": {"type": _moment, "help": "'now', or an ISO time, UTC unless it has an offset"},
     "baseline_edges": {"action": "store_true", "help": "bin both periods on the baseline's range"},
     "threshold": {"type": float, "help": "the PSI above which a feature has drifted"},
 }
@@ -297,13 +326,6 @@ def _events(spark: SparkSession, path: str) -> DataFrame:
     return table.read()
 
 
-def _features(spark: SparkSession, path: str) -> VersionedTable:
-    store = feature_store(spark, path)
-    if not store.version():
-        raise FileNotFoundError(f"There is no feature table at {path}")
-    return store
-
-
 def _stream(launch: Callable[[str | None], Job], interval: str | None) -> None:
     if interval is None:
         finish(launch(None))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.signals import (
@@ -13,9 +14,10 @@ from holdfast.functions.signals import (
     feature_vector,
     first_match,
 )
+from holdfast.functions.times import floor_div, instant
 from holdfast.operators.frames import last_per_key
 from holdfast.operators.history import FRAME_SECONDS, HISTORY_FEATURES, add_history, event_second
-from holdfast.operators.skew import join_lookup
+from holdfast.operators.skew import broadcast_if_small, fits_broadcast
 from holdfast.operators.snapshots import extract_snapshots
 from holdfast.schema import ATTRIBUTES, FEATURE_TABLE, LABEL
 from holdfast.sources.scratch import materialize
@@ -26,6 +28,7 @@ TENURE_RANGE = (0, 120)
 SUPPORT_CALLS_RANGE = (0, 50)
 
 _EVENT_COLUMNS = ("event_id", "customer_id", "event_timestamp", "payload")
+_DAY_SECONDS = 24 * 3600
 
 
 def cleaning_reason() -> Column:
@@ -57,33 +60,49 @@ def build_features(events: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return features.select(*FEATURE_TABLE.names, *extra)
 
 
+def features_since(events: DataFrame, since: datetime) -> DataFrame:
+    """The feature rows from a time on. Before their frames, one row per customer is parsed."""
+    time, events = F.col("event_timestamp"), events.select(*_EVENT_COLUMNS)
+    in_frames = time >= instant(since - timedelta(seconds=FRAME_SECONDS + 1))
+    earlier = events.where(~in_frames | time.isNull())
+    previous = materialize(last_per_key(earlier, ["customer_id"], ["event_timestamp", "event_id"]))
+    return build_features(events.where(in_frames).union(previous)).where(time >= instant(since))
+
+
 def features_affected_by(arrivals: DataFrame, events: DataFrame) -> DataFrame:
-    """The feature rows that `arrivals`, which are among `events`, add or may have changed.
+    """The feature rows of the days on which `arrivals`, which are among `events`, can change any.
 
     An arrival reaches 30 days forward, and to the next snapshot however far off that is. Those
-    rows in turn depend on as much before them. Only that stretch of a customer's events is parsed.
+    rows in turn depend on as much before them. Undated events count as a day of their own. `events`
+    are read twice: for their customers and times, and for the payloads of just those days.
     """
-    second, first, last = F.col("_second"), F.col("_first"), F.col("_last")
-    timed = events.select(*_EVENT_COLUMNS, event_second().alias("_second"))
-    spans = materialize(
-        arrivals.groupBy("customer_id").agg(
-            F.min(event_second()).alias("_first"), F.max(event_second()).alias("_last")
-        )
-    )
-    stretches = materialize(
-        join_lookup(timed.select("customer_id", "_second"), spans, "customer_id")
-        .groupBy("customer_id", "_first", "_last")
-        .agg(
-            F.least(F.max(F.when(second < first, second)), first - FRAME_SECONDS).alias("_from"),
-            F.greatest(F.min(F.when(second > last, second)), last + FRAME_SECONDS).alias("_to"),
-        )
+    day = floor_div(event_second(), _DAY_SECONDS)
+    touched = materialize(arrivals.select("customer_id", day.alias("_day")).distinct())
+    times = events.select("customer_id", day.alias("_day"))
+    if fits_broadcast(touched):
+        times = times.join(F.broadcast(touched.drop("_day")), "customer_id", "left_semi")
+    occupied = (
+        times.withColumn("_touched", F.lit(False))
+        .union(touched.withColumn("_touched", F.lit(True)))
+        .groupBy("customer_id", "_day")
+        .agg(F.max("_touched").alias("_touched"))
     )
-    in_stretch = (
-        join_lookup(timed, stretches, "customer_id")
-        .where(second.between(F.col("_from"), F.col("_to")))
-        .select(*_EVENT_COLUMNS, (second >= first).alias("_affected"))
+    needed = materialize(
+        occupied.withColumn("_affected", _reached_from("_touched", F.asc("_day")))
+        .withColumn("_needed", _reached_from("_affected", F.desc("_day")))
+        .where("_needed")
+        .select("customer_id", "_day", "_affected")
     )
-    return _all_features(in_stretch).where("_affected").select(FEATURE_TABLE.names)
+    dated = events.select(*_EVENT_COLUMNS, day.alias("_day"))
+    stretches = materialize(dated.join(broadcast_if_small(needed), ["customer_id", "_day"]))
+    return _all_features(stretches).where("_affected").select(FEATURE_TABLE.names)
+
+
+def _reached_from(flag: str, order: Column) -> Column:
+    """Whether a flagged day lies within a frame before this one, or is the one next before it."""
+    days = Window.partitionBy("customer_id").orderBy(order)
+    in_frame = days.rangeBetween(-FRAME_SECONDS // _DAY_SECONDS, 0)
+    return F.max(flag).over(in_frame) | F.lag(flag, default=False).over(days)
 
 
 def _encoded_snapshots(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -127,6 +127,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return total <= _setting(rows.sparkSession, *MAX_BROADCAST_BYTES)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcasting if it measures small.
+
+    Otherwise its joins shuffle, and adaptive execution splits the other side's hot keys.
+    """
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Inner-join skewed `rows` to a stored `lookup` that has one row per key.
 

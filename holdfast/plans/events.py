@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from holdfast.operators.messages import (
     rejected_messages,
 )
 from holdfast.operators.skew import absent_from
+from holdfast.sources.key_index import KeyIndex
 from holdfast.sources.scratch import materialize
 from holdfast.sources.stores import RawTable
 from holdfast.sources.tables import AppendTable
@@ -56,9 +56,8 @@ def merge_messages(
 def merge_decoded(decoded: DataFrame, raw: RawTable, quarantine: AppendTable | None) -> DataFrame:
     """`merge_messages` for a stored table of decoded messages."""
     if quarantine and not decoded.where(F.isnotnull("reason")).isEmpty():
-        quarantine.append(_not_yet_in(quarantine, rejected_messages(decoded), ARRIVAL))
-    arrivals = first_arrivals(accepted_events(decoded))
-    inserted = materialize(_not_yet_in(raw, arrivals, ["event_id"]))
+        quarantine.append(absent_from(rejected_messages(decoded), quarantine.read(), ARRIVAL))
+    inserted = materialize(_not_yet_in(raw, first_arrivals(accepted_events(decoded))))
     count = inserted.count()
     if count:
         raw.append(inserted.withColumn("ingested_at", instant(now())))
@@ -66,5 +65,7 @@ def merge_decoded(decoded: DataFrame, raw: RawTable, quarantine: AppendTable | N
     return inserted
 
 
-def _not_yet_in(table: RawTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return absent_from(rows, table.read(), key) if table.exists() else rows
+def _not_yet_in(raw: RawTable, events: DataFrame) -> DataFrame:
+    if isinstance(raw, AppendTable):
+        return KeyIndex(raw, "event_id").new_among(events)
+    return absent_from(events, raw.read(), ["event_id"])

@@ -14,7 +14,8 @@ from holdfast.sources.scratch import scratch_path
 from holdfast.sources.stores import quarantine_table, raw_table
 from holdfast.sources.tables import AppendTable
 from holdfast.sources.topics import FolderTopic
-from holdfast.streaming.ingest import arrival_position, start_bounded_dedup, start_ingest
+from holdfast.streaming.dedup import start_bounded_dedup
+from holdfast.streaming.ingest import arrival_position, start_ingest
 from holdfast.streaming.runner import finish, in_parts, replay
 
 _DRILL = "Recovery drill: stopping before progress is recorded"

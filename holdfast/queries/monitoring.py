@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import drift, monitoring
-from holdfast.operators.features import features_without_history
+from holdfast.operators.features import features_since, features_without_history
 from holdfast.operators.frames import from_records
 from holdfast.operators.snapshots import extract_snapshots
 from holdfast.plans.drift import DriftResult, check_drift
 from holdfast.plans.nightly import Report
 from holdfast.plans.promotion import gate
 from holdfast.queries import AS_OF
-from holdfast.queries.features import feature_table, stored_features
+from holdfast.queries.features import stored_features
 from holdfast.schema import DOUBLE, FEATURES, LABEL, STRING, record
 from holdfast.sources.folder import read_raw_events, read_table
 from holdfast.sources.registry import Registry
@@ -57,7 +57,7 @@ def drift_check(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 def drift_baseline_edges(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The drift of all model inputs on the baseline's bins, where a plain shift shows too."""
-    features = feature_table(spark, data_dir)
+    features = features_since(read_raw_events(spark, data_dir), drift.baseline_start(as_of))
     result = drift.feature_drift(features, as_of, FEATURES, baseline_edges=True)
     return result.select("feature", "psi", "drifted")
 

@@ -32,6 +32,11 @@ def size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a text file; fails if there is one already."""
     system, location = locate(spark, path)

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from dataclasses import dataclass
+from datetime import datetime
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.functions.times import instant
 from holdfast.schema import FEATURE_TABLE, RAW_EVENTS, REJECTED_MESSAGES
+from holdfast.sources import files
 from holdfast.sources.database import Database, DatabaseTable
 from holdfast.sources.tables import AppendTable, VersionedTable
 
@@ -21,7 +27,7 @@ def raw_table(spark: SparkSession, path: str) -> AppendTable:
 
 
 def raw_table_in(database: Database) -> DatabaseTable:
-    return DatabaseTable(database, RAW_TABLE, RAW_EVENTS)
+    return DatabaseTable(database, RAW_TABLE, RAW_EVENTS, key="event_id")
 
 
 def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
@@ -32,3 +38,41 @@ def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
 def feature_store(spark: SparkSession, path: str) -> VersionedTable:
     """The model-ready features of every clean event."""
     return VersionedTable(spark, path, FEATURE_TABLE, "event_timestamp", key=["event_id"])
+
+
+@dataclass(frozen=True)
+class ExportedFeatures:
+    """A feature table that is kept elsewhere, read as if it were a `feature_store`."""
+
+    rows: DataFrame
+
+    def missing_columns(self) -> list[str]:
+        present = set(map(str.lower, self.rows.columns))
+        return [name for name in FEATURE_TABLE.names if name not in present]
+
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """Missing columns read as null. Without `event_id` rows are numbered, as splits need it."""
+        filled = dict.fromkeys(self.missing_columns(), F.lit(None))
+        if "event_id" in filled:
+            filled["event_id"] = F.monotonically_increasing_id()
+        typed = [F.col(each.name).cast(each.dataType).alias(each.name) for each in FEATURE_TABLE]
+        rows = self.rows.withColumns(filled).select(typed)
+        return rows.where(F.col("event_timestamp") >= instant(since)) if since else rows
+
+
+FeatureSource = VersionedTable | ExportedFeatures
+
+
+def open_features(
+    spark: SparkSession, address: str, jdbc_options: dict[str, str] | None = None
+) -> FeatureSource:
+    """The feature table in a `feature_store`, in plain Parquet, or at a `jdbc:` address."""
+    if address.startswith("jdbc:"):
+        database = Database(spark, address, jdbc_options or {})
+        return ExportedFeatures(database.read_in_ranges(FEATURES_TABLE, "tenure_months"))
+    store = feature_store(spark, address)
+    if store.version():
+        return store
+    if not files.exists(spark, address):
+        raise FileNotFoundError(f"There is no feature table at {address}")
+    return ExportedFeatures(spark.read.parquet(address))

@@ -26,6 +26,19 @@ from holdfast.sources import files
 _COMMITTED = "_COMMITTED"
 _NOTES = "_notes.json"
 _MAX_CHANGE_SETS = 16
+# Changes are folded into a new full version once they exceed both this share of it and this size.
+_MAX_CHANGED_SHARE = 0.25
+_MIN_FOLDED_BYTES = 64 * 1024 * 1024
+
+
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Append under a new attempt number.
+
+    Writes with the same number share a staging folder, so this one would also commit the files that
+    a crashed one left there.
+    """
+    staging = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    return writer.options(**staging).mode("append")
 
 
 @dataclass(frozen=True)
@@ -70,10 +83,7 @@ class AppendTable(_Table):
         if self.time_column and not any(files.matching(self.spark, f"{self.path}/*.parquet")):
             by_month = rows.withColumn("month", utc_month(self.time_column))
             writer = by_month.write.partitionBy("month")
-        # Writes with the same attempt number share a staging folder, so this one would also
-        # commit the files that a crashed one left there.
-        staging = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
-        writer.options(**staging).mode("append").parquet(self.path)
+        appending(writer).parquet(self.path)
 
 
 class _Version(NamedTuple):
@@ -104,7 +114,7 @@ class VersionedTable(_Table):
     def read(self, since: datetime | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
         change_sets = self._change_sets()
-        full = [version.folder for version in islice(self._newest_first("full"), 1)]
+        full = self._last_full()
         # A replacement that completed between the two listings supersedes the change sets.
         change_sets = [folder for folder in change_sets if folder > max(full, default="")]
         rows = self._scan(full, day=DATE)
@@ -123,11 +133,20 @@ class VersionedTable(_Table):
         self._commit(rows.write, self.version() + 1, "full", notes)
 
     def upsert(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        """Insert or replace rows, one per `key`, without rewriting the last full version."""
+        """Insert or replace rows, one per `key`.
+
+        The last full version is rewritten only when the changes to it have grown large, so the
+        cost of that, spread over the upserts, is in proportion to their size.
+        """
         number, kind = self.version() + 1, "changes"
         stamp = F.lit(number).cast("long")
         changes = rows.select(self.schema.names).withColumn("_version", stamp)
         change_sets = self._change_sets()
+        limit = max(_MIN_FOLDED_BYTES, _MAX_CHANGED_SHARE * self._bytes_in(self._last_full()))
+        if self._bytes_in(change_sets) > limit:
+            untouched = self.read().join(changes.select(*self.key), list(self.key), "left_anti")
+            self.replace(union_all([changes, untouched]), notes)
+            return
         if len(change_sets) >= _MAX_CHANGE_SETS:
             merged = self._latest(self._scan(change_sets, _version=LONG).unionByName(changes))
             changes, kind = merged.withColumn("_version", stamp), "merged"
@@ -159,6 +178,12 @@ class VersionedTable(_Table):
                 number, kind, _ = folder.rpartition("/")[2].split("-")
                 yield _Version(int(number), kind, folder)
 
+    def _last_full(self) -> list[str]:
+        return [version.folder for version in islice(self._newest_first("full"), 1)]
+
+    def _bytes_in(self, folders: Sequence[str]) -> int:
+        return sum(files.folder_size(self.spark, folder) for folder in folders)
+
     def _change_sets(self) -> list[str]:
         """The folders that hold everything upserted since the last full version."""
         folders = []

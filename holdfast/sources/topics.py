@@ -17,6 +17,9 @@ from holdfast.sources.tables import AppendTable
 
 # Producer settings: wait for all replicas, retry three times, compress.
 _DELIVERY = {"kafka.acks": "all", "kafka.retries": "3", "kafka.compression.type": "snappy"}
+# The default size of a stream's batches. What exceeds it waits for the next one.
+_MESSAGES_PER_BATCH = "5000000"
+_BYTES_PER_BATCH = str(4 * 1024**3)
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": _MESSAGES_PER_BATCH,
             **self.options,
         }
 
@@ -77,7 +81,10 @@ class FolderTopic:
         return self._table().read()
 
     def read_stream(self) -> DataFrame:
-        return self.spark.readStream.schema(MESSAGES).options(**self.options).parquet(self.path)
+        reader = self.spark.readStream.schema(MESSAGES)
+        if "maxfilespertrigger" not in map(str.lower, self.options):
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+        return reader.options(**self.options).parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages to the one partition, at offsets above all earlier ones."""

@@ -8,15 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.operators.features import features_affected_by
-from holdfast.operators.messages import EVENT_COLUMNS, accepted_events, decode_messages
+from holdfast.operators.messages import accepted_events, decode_messages
 from holdfast.plans.events import merge_decoded
+from holdfast.plans.feature_store import upsert_features
 from holdfast.sources.scratch import materialize
 from holdfast.sources.stores import RawTable
 from holdfast.sources.tables import AppendTable, VersionedTable
-from holdfast.streaming.runner import for_each_batch, start, to_folder
-
-DEDUP_MEMORY = "1 hour"
+from holdfast.streaming.runner import for_each_batch, start
 
 
 def start_ingest(
@@ -48,28 +46,7 @@ def feature_updater(raw: RawTable, store: VersionedTable) -> Callable[[DataFrame
     It goes by all accepted events and not only the newly stored ones, so the batch that is
     replayed after a stop between the two writes brings the tables back into agreement.
     """
-    return lambda accepted: store.upsert(features_affected_by(accepted, raw.read()))
-
-
-def start_bounded_dedup(
-    messages: DataFrame,
-    destination: str,
-    progress_dir: str,
-    interval: str | None = None,
-    memory: str = DEDUP_MEMORY,
-) -> StreamingQuery:
-    """Pass accepted events on, dropping the copies sent within `memory` of the first.
-
-    Only the time of sending counts, not the event's own. It must be in order to within `memory`:
-    for a topic whose partitions lag further, use `start_ingest`.
-    """
-    events = (
-        accepted_events(decode_messages(messages), "msg_time")
-        .withWatermark("msg_time", memory)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .select(*EVENT_COLUMNS)
-    )
-    return start(to_folder(events, destination), progress_dir, interval)
+    return lambda accepted: upsert_features(accepted, raw.read(), store)
 
 
 def arrival_position() -> Column:

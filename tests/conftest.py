@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from holdfast.operators.skew import MAX_BROADCAST_BYTES, MIN_HOT_ROWS
 from holdfast.sources.database import Database
+from holdfast.sources.key_index import BUCKETS
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +50,7 @@ def as_if_large(spark):
     settings = {
         MIN_HOT_ROWS[0]: "1",
         MAX_BROADCAST_BYTES[0]: "-1",
+        BUCKETS[0]: "8",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -57,11 +57,35 @@ def test_a_query_can_be_written_as_a_report(spark, small_data, tmp_path, run):
         run("report", "destination", query="evaluation.unheard_of", data=small_data)
 
 
+def test_a_report_takes_the_options_that_its_query_has(spark, small_data, tmp_path, run):
+    query = "monitoring.retraining_report"
+    run("report", "destination", query=query, data=small_data, as_of="2024-03-01T05:00")
+    report = spark.read.parquet(f"{tmp_path}/destination").first()
+    assert report.report_time == "2024-03-01 05:00 UTC"
+    with pytest.raises(ValueError, match="takes no budget"):
+        run("report", "destination", query=query, data=small_data, budget=BUDGET)
+
+
 def test_from_the_topic_to_features_inside_a_database(spark, small_data, database, run):
     run("publish", "topic", raw=f"{small_data}/raw_customer_events.parquet")
     run("ingest", "topic", "quarantine", "progress", raw=database.url)
     run("sync-features", jdbc_url=database.url)
     assert_same_rows(database.read(FEATURES_TABLE), run_sql(small_data, statement("feature_table")))
+    psi = {row["feature"]: row["psi"] for row in expected(small_data, "drift_check")}
+    assert json.loads(run("drift", features=database.url, as_of=AS_OF)) == psi
+    assert run("train", "registry", features=database.url, budget=BUDGET)
+
+
+def test_a_plain_parquet_feature_table_can_be_read(spark, small_data, tmp_path, run):
+    whole = run_sql(small_data, statement("feature_table"))
+    exported = whole.drop_columns(["event_id", "nps_score"])
+    spark.createDataFrame(exported).write.parquet(f"{tmp_path}/features")
+    psi = {row["feature"]: row["psi"] for row in expected(small_data, "drift_check")}
+    del psi["nps_score"]
+    assert json.loads(run("drift", "features", as_of=AS_OF)) == psi
+    run("score-features", "features", "destination", registry=small_data)
+    scored = spark.read.parquet(f"{tmp_path}/destination")
+    assert scored.select("event_id").distinct().count() == exported.num_rows
 
 
 def test_from_publishing_to_scoring(spark, small_data, tmp_path, run):

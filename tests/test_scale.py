@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from holdfast.operators import neighbours
 from holdfast.operators.answers import answer_requests
 from holdfast.operators.drift import baseline_start
-from holdfast.operators.features import build_features
+from holdfast.operators.features import build_features, features_since
 from holdfast.operators.ordered import look_back, numbered
 from holdfast.operators.requests import parse_requests
 from holdfast.operators.scoring import Scorer
 from holdfast.operators.skew import absent_from, hot_keys, join_lookup
 from holdfast.queries import AS_OF, features, ingestion, scoring
 from holdfast.sources.folder import read_table, spread
+from holdfast.sources.key_index import KeyIndex
 from holdfast.sources.scratch import materialize
-from holdfast.sources.tables import VersionedTable
+from holdfast.sources.tables import AppendTable, VersionedTable
 from tests.support import assert_same_rows, matrix_frame, nodes_frame, utc
 
 # The JVM does not compile a method larger than this, which then runs many times slower.
@@ -90,6 +91,34 @@ def test_only_a_batch_of_checked_size_is_broadcast(spark, request, plan_of):
     assert "Broadcast" not in plan_of(absent_from(batch, stored, ["id"]))
 
 
+def test_stored_keys_are_not_shuffled_for_a_large_batch(spark, tmp_path, as_if_large, plan_of):
+    def keys(start, end):
+        return spark.range(start, end).selectExpr("string(id) AS name")
+
+    table = AppendTable(spark, f"{tmp_path}/it's a table", keys(0, 0).schema)
+    index = KeyIndex(table, "name")
+    for stored in (2000, 4000):
+        table.append(keys(stored - 2000, stored))
+        new = index.new_among(keys(1000, 5000))
+        assert not re.search(r"Exchange.*\n(.*(Filter|Project).*\n)*.*FileScan", plan_of(new))
+        assert plan_of(new).count("FileScan") == plan_of(new).count("Bucketed: true") == 1
+        assert_same_rows(new, keys(stored, 5000))
+    few = index.new_among(keys(3999, 4001))
+    assert re.search("SelectedBucketsCount: [12] out of", plan_of(few))
+    assert few.collect() == [("4000",)] and table.read().count() == 4000
+
+
+def test_recent_features_are_read_with_a_pushed_filter(spark, small_data, plan_of):
+    events = read_table(spark, small_data, "raw_customer_events")
+    plan = plan_of(features_since(events, baseline_start(AS_OF)), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_timestamp", plan)
+
+
+def test_scored_requests_are_summed_without_being_shuffled(spark, small_data, plan_of):
+    plan = plan_of(scoring.request_scoring_metrics(spark, small_data))
+    assert "hashpartitioning(prediction_id" not in plan
+
+
 def test_copies_of_a_vector_are_thinned_out_before_they_are_shuffled(spark, plan_of, monkeypatch):
     plans = []
 

@@ -11,6 +11,7 @@ from holdfast.operators.frames import collect_bounded, from_records
 from holdfast.plans.events import merge_messages
 from holdfast.plans.feature_store import sync_database
 from holdfast.schema import INT, STRING, TABLES, TIMESTAMP, record
+from holdfast.session import run_side_by_side
 from holdfast.sources import tables
 from holdfast.sources.database import Database
 from holdfast.sources.scratch import checkpoint_folder, materialize, scratch_scope
@@ -54,6 +55,16 @@ def test_upserts_accumulate_and_a_replacement_starts_afresh(spark, table, monkey
     assert contents(as_first_read) == [("a", 1), ("b", 1)]
 
 
+def test_large_changes_are_folded_into_a_full_version(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "_MIN_FOLDED_BYTES", 0)
+    table.replace(rows(spark, a=1, b=1), {"reached": 5})
+    table.upsert(rows(spark, b=2, c=2))
+    table.upsert(rows(spark, c=3))
+    assert contents(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
+    assert all("3-full-" in str(file) for file in files_of(table.read()))
+    assert table.notes() == {"reached": 5}
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(rows(spark, a=1))
     with pytest.raises(PySparkException):
@@ -75,6 +86,7 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_a_scope_clears_only_its
     outer = files_of(materialize(spark.range(3)))
     with scratch_scope(spark):
         inner = files_of(materialize(spark.range(3)))
+        inner += run_side_by_side(spark, [lambda: files_of(materialize(spark.range(3)))], 1)[0]
     assert all(
         file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in outer + inner
     )
@@ -110,6 +122,7 @@ def test_kafka_addresses_options_and_columns(spark):
         "maxOffsetsPerTrigger": "500",
     }
     assert topic.producer_options().items() >= {"topic": "events", "kafka.acks": "all"}.items()
+    assert "maxOffsetsPerTrigger" in open_topic(spark, "kafka://one:9092/a").consumer_options()
     assert isinstance(open_topic(spark, "s3a://bucket/events"), FolderTopic)
     with pytest.raises(ValueError):
         open_topic(spark, "kafka://one:9092")
@@ -127,6 +140,18 @@ def test_events_are_stored_once_in_a_database_table_made_on_demand(spark, databa
     for names in ("aab", "bc", "ca"):
         merge_messages(messages_frame(spark, map(message_text, names)), raw)
     assert column(database.read(RAW_TABLE), "id", "event_id") == [1, 2, 3]
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        raw.append(materialize(raw.read().limit(1)))
+
+
+def test_a_failed_replacement_leaves_the_old_database_table(spark, database):
+    database.replace("numbers", spark.range(2))
+    failing = spark.range(9).selectExpr("if(id = 7, raise_error('made-up failure'), id) AS id")
+    with pytest.raises(PySparkException):
+        database.replace("numbers", failing)
+    assert column(database.read("numbers"), "id", "id") == [0, 1]
+    database.replace("numbers", spark.range(1))
+    assert column(database.read("numbers"), "id", "id") == [0]
 
 
 def test_a_replacement_in_which_a_task_ran_twice_is_written_anew(spark, database, monkeypatch):
