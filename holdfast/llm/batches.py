@@ -24,7 +24,8 @@ def column(name: str) -> Column:
 
 
 def text_or_empty(name: str = "text") -> Column:
-    return F.coalesce(column(name).cast("string"), F.lit(""))
+    """A text column with the empty text for null, and U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -64,7 +64,7 @@ class CosineSearch:
         return found.append_column("other", tile["id"].take(roots)).filter(links > 0)
 
     def _survivors(self, stages: list, rest: np.ndarray, left: np.ndarray, right: np.ndarray):
-        """The pairs that no bound rules out: by matrix products while many are left, then singly."""
+        """The pairs that no bound rules out: by matrix products while many remain, then singly."""
         needed, sums = self.threshold - _ROUNDING, 0.0
         for done, (part, norm) in enumerate(zip(stages, rest), 1):
             sums = sums + part[left] @ part[right].T

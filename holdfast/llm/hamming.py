@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import as_lists
-from holdfast.llm.lookups import broadcast_if_small, long_array
+from holdfast.llm.lookups import long_array
 from holdfast.llm.tiles import Tile, map_tiles
+from holdfast.operators.skew import broadcast_if_small
 from holdfast.sources.scratch import materialize
 
 _KEYS_PER_TASK = 1_000_000

@@ -141,7 +141,8 @@ def fit_languages(
         number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
         size = F.get(long_array(rows[names.index(name)] for name in languages), number.cast("int"))
         drawn = F.pmod(F.xxhash64("doc_id"), size) < examples_per_language
-        return labelled.where(drawn & F.col("text").rlike(_LETTER.pattern)).select(text_or_empty(), number)
+        has_letter = F.col("text").rlike(_LETTER.pattern)
+        return labelled.where(drawn & has_letter).select(text_or_empty(), number)
 
     counts = sum_over_partitions(examples(names), _add_ngrams, (len(names), 2**_BUCKET_BITS))
     learnt = [name for name, row in zip(names, counts) if row.any()]

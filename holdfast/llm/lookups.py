@@ -1,15 +1,13 @@
-"""Looking values up in small sorted lists and in tables of unknown size."""
+"""Looking values up in small sorted lists."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.operators.skew import fits_broadcast
-
 
 def long_array(values: Iterable[int]) -> Column:
     """A constant list, sent to Spark as one literal rather than as an expression per element."""
@@ -26,8 +24,3 @@ def cuts_passed(cuts: Sequence[int], value: Column) -> Column:
 
     steps = long_array(2**power for power in reversed(range(len(cuts).bit_length())))
     return F.aggregate(steps, F.lit(0), advance)
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcasting if it measures small; otherwise its joins shuffle."""
-    return F.broadcast(stored) if fits_broadcast(stored) else stored

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from holdfast.llm.batches import column, map_rows, text_or_empty
 from holdfast.llm.components import connected_components, unite, with_component
 from holdfast.llm.hamming import HammingIndex, open_buckets
-from holdfast.llm.lookups import broadcast_if_small
 from holdfast.llm.terms import Ragged, mix, odd_multipliers, shingles
 from holdfast.operators.frames import union_all
+from holdfast.operators.skew import broadcast_if_small
 from holdfast.sources.scratch import materialize
 
 _SHINGLES_PER_BLOCK = 400_000
-_SHINGLES_PER_PRODUCT = 2048
+_CELLS_PER_PRODUCT = 2**22
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class MinHash:
     """Texts are linked if their sets of `width`-word shingles overlap by `min_percent` or more.
 
     With the default index a pair at exactly 85% lies beyond the radius 3 times in 100,000, and one
-    at exactly 80% once in 100; a few points higher the chance vanishes. Shorter chunks lower it.
+    at 87% once in a million. A lower percentage calls for more and shorter chunks.
     `slice_rows` and `block_rows` size the tasks that compare signatures and full sets.
     """
 
@@ -45,7 +45,7 @@ class MinHash:
     block_rows: int = 512
 
     def sign(self, texts: pa.Array) -> list:
-        """Each text's set size, the two halves of a 128-bit digest of its set, and its signature."""
+        """Each text's set size, both halves of a 128-bit digest of its set, and its signature."""
         sets, _ = shingles(texts, self.width).tally()
         short = sets.values.astype(np.uint32)
         multipliers = odd_multipliers(self.index.symbols, seed=1).astype(np.uint32)
@@ -194,8 +194,9 @@ def _intersection_sizes(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np
     place, total = (np.cumsum(is_shared) - 1)[shingle], int(is_shared.sum())
     owner, place = sets.owners[is_shared[shingle]], place[is_shared[shingle]]
     common = np.zeros((len(left), len(right)), np.int64)
-    for start in range(0, total, _SHINGLES_PER_PRODUCT):
-        width = min(_SHINGLES_PER_PRODUCT, total - start)
+    step = 1 + _CELLS_PER_PRODUCT // len(sets.sizes)
+    for start in range(0, total, step):
+        width = min(step, total - start)
         inside = (place >= start) & (place < start + width)
         holds = np.zeros((len(sets.sizes), width), np.float32)
         holds[owner[inside], place[inside] - start] = 1

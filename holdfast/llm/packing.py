@@ -85,7 +85,7 @@ def cut_into_pieces(
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add `sequence_id` and `offset` to rows of (doc_id, start, length), replacing any such columns.
+    """Add `sequence_id` and `offset` to rows of (doc_id, start, length), or replace those columns.
 
     Both count from 0 without gaps. Equal lengths are placed in order of id and start. A length that
     is null or not from 1 to `capacity` is an error, and no rows give no rows.
@@ -102,7 +102,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     ranked = numbered(stored, [length, "piece.doc_id", "piece.start", "row_id"], "rank")
     slots_no = cuts_passed([each.first_rank for each in slots], F.col("rank")) - 1
     first_rank, per_pack, first_sequence, offset = (
-        F.get(long_array(getattr(each, name) for each in slots), "slots_no") for name in Slots._fields
+        F.get(long_array(getattr(each, name) for each in slots), "slots_no")
+        for name in Slots._fields
     )
     place = F.col("rank") - first_rank
     return ranked.withColumn("slots_no", slots_no).select(
@@ -113,12 +114,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """(sequence_id, ids, lengths) from packed pieces with ids; `lengths` give the attention mask."""
+    """(sequence_id, ids, lengths) from packed pieces with ids; `lengths` part the documents."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     ids = F.flatten("pieces.ids")
     padded = F.concat(ids, F.array_repeat(F.lit(pad_id), capacity - F.size(ids)))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
-    return sequences.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
+    lengths = F.col("pieces.length").alias("lengths")
+    return sequences.select("sequence_id", padded.alias("ids"), lengths)
 
 
 def _slots(patterns: list[Pattern]) -> Iterator[Slots]:

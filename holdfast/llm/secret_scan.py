@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.llm.batches import column, text_or_empty
-from holdfast.llm.lookups import broadcast_if_small
 from holdfast.operators.frames import from_records
-from holdfast.operators.skew import fits_broadcast
+from holdfast.operators.skew import broadcast_if_small, fits_broadcast
 from holdfast.sources import files
 from holdfast.sources.scratch import materialize
 
@@ -49,7 +48,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         value_group=2,
         min_value_length=6,
     ),
@@ -108,7 +108,8 @@ class Ledger:
         unseen = materialize(self.unseen(versions))
         if unseen.isEmpty():
             return
-        texts = versions.select(blob_of(text_or_empty()).alias("blob"), text_or_empty().alias("text"))
+        text = text_or_empty()
+        texts = versions.select(blob_of(text).alias("blob"), text.alias("text"))
         if fits_broadcast(unseen.select("blob")):
             texts = texts.join(F.broadcast(unseen.select("blob")), "blob", "left_semi")
         work = texts.dropDuplicates(["blob"]).join(unseen, "blob")
@@ -160,7 +161,9 @@ class Ledger:
         attempts = [
             F.when(
                 F.array_contains("missing", rule.version),
-                F.struct(F.lit(rule.version).alias("rule_version"), _matches(rule).alias("matches")),
+                F.struct(
+                    F.lit(rule.version).alias("rule_version"), _matches(rule).alias("matches")
+                ),
             )
             for rule in self.rules
         ]
@@ -187,12 +190,13 @@ def _matches(rule: Rule) -> Column:
         lengths = [F.length(gap).alias("gap"), F.length(match).alias("length")]
         return F.when(match.isNotNull(), F.struct(*lengths, counts.alias("counts")))
 
-    gaps, matches = F.split("text", rule.pattern), F.regexp_extract_all("text", F.lit(rule.pattern), 0)
+    gaps = F.split("text", rule.pattern)
+    matches = F.regexp_extract_all("text", F.lit(rule.pattern), 0)
     return F.when(F.col("text").rlike(rule.pattern), F.zip_with(gaps, matches, described))
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    """With starts and ends sorted apart, what is uncovered lies between an end and the next start."""
+    """With starts and ends sorted apart, uncovered text lies between an end and the next start."""
     starts = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
     ends = F.concat(spans["start"], F.array(F.length(text)))
 

@@ -24,7 +24,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def odd_multipliers(count: int, seed: int) -> np.ndarray:
-    """Odd numbers, each a hash function by multiplication, the same on every machine and version."""
+    """Odd numbers, each a hash function by multiplication, that are the same on every machine."""
     return mix((np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed << 32)) * _GOLDEN) | 1
 
 
