@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.batches import text_or_empty
 from holdfast.llm.corpus import is_held_out, read_corpus, read_documents
 from holdfast.llm.embedding_dedup import near_duplicate_vectors
 from holdfast.llm.language import fit_languages
@@ -86,8 +87,10 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot. Shards are balanced by bytes, so they cannot grow in place."""
-    return assign_shards(read_corpus(spark, data_dir, "documents"), SHARDS).select(
+    """Each document's shard and slot. Being balanced by bytes, shards cannot grow in place."""
+    checksum = F.crc32(text_or_empty().cast("binary"))
+    docs = read_corpus(spark, data_dir, "documents").withColumn("text_crc32", checksum)
+    return assign_shards(docs, SHARDS, keep=["doc_id", "text_crc32"]).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -105,7 +108,9 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return pack(pieces, SEQUENCE_TOKENS)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The `packing_plan` of all documents."""
     return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
 

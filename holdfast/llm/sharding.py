@@ -2,13 +2,14 @@
 
 Records are ordered by a hash of their text. Sampled splitters cut that order into many ranges per
 shard, and ranges that come out overfull are sampled again and subdivided. Each range is then sorted
-by one task, which knows from the ranges' totals exactly where in it a shard ends. Only ids and
-sizes are shuffled, never texts.
+by one task, which knows from the ranges' totals exactly where in it a shard ends. Planning reads
+keys and sizes only, and the records themselves are shuffled once.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from itertools import count
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import text_or_empty
+from holdfast.llm.batches import column, text_or_empty
 from holdfast.llm.lookups import cuts_passed, long_array
 from holdfast.llm.terms import offsets_of
 from holdfast.operators.skew import task_slots
@@ -31,28 +32,30 @@ _OVERFULL = 2
 _TIE_BITS = 20
 
 
-def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
-    """Per row of (doc_id, text): doc_id, size, text_crc32, shard and its gapless slot there.
+def assign_shards(docs: DataFrame, shards: int, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per row of (doc_id, text): the `keep` columns, size, shard and its gapless slot there.
 
     The size is the text's UTF-8 bytes plus `RECORD_OVERHEAD`; a null text counts as empty. Equal
     texts share a shard, unless together they outweigh both the largest record and an eighth of a
     shard, or number over a million. A shard differs from the mean by at most the larger of those
     two weights, so with few records some shards stay empty. Repeated rows and rows without an id
-    each get a slot. Other columns are ignored, and no rows give no rows.
+    each get a slot. Kept columns with the results' names are replaced, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("At least one shard is needed")
     text = text_or_empty()
+    kept = [column(name) for name in keep if name.lower() not in ("size", "shard", "slot")]
     records = materialize(
         docs.select(
             "doc_id",
             (F.octet_length(text).cast("long") + RECORD_OVERHEAD).alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
+            F.struct(kept).alias("row"),
             F.shiftleft(F.xxhash64(text), _TIE_BITS).alias("key"),
             F.monotonically_increasing_id().alias("row_id"),
         )
     )
-    rows, total, largest = (n or 1 for n in records.agg(F.count("*"), F.sum("size"), F.max("size")).first())
+    extent = records.agg(F.count("*"), F.sum("size"), F.max("size")).first()
+    rows, total, largest = (figure or 1 for figure in extent)
     records = _parting_large_groups(records, max(largest, total / shards / _RANGES_PER_SHARD))
     wanted = max(_RANGES_PER_SHARD * shards, task_slots(docs.sparkSession), rows // _ROWS_PER_RANGE)
     splitters, sizes, counts = choose_splitters(records, total / wanted)
@@ -62,19 +65,24 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     own_group = Window.partitionBy("range", "key")
     group_end = F.get(long_array(offsets_of(sizes)), "range") + F.sum("size").over(before)
     middle = group_end - F.sum("size").over(own_group) / 2
-    in_range = F.row_number().over(in_order.orderBy("key", "doc_id", "text_crc32"))
+    in_range = F.row_number().over(in_order.orderBy("key", "doc_id", "row_id"))
     placed = materialize(
         records.withColumn("range", cuts_passed(splitters, F.col("key"))).select(
-            "doc_id",
+            "row",
             "size",
-            "text_crc32",
             F.least(F.floor(middle / total * shards), F.lit(shards - 1)).cast("int").alias("shard"),
             (F.get(long_array(offsets_of(counts)), "range") + in_range).alias("slot"),
         )
     )
     firsts = dict(placed.groupBy("shard").agg(F.min("slot")).collect())
     first_slot = F.get(long_array(firsts.get(shard, 0) for shard in range(shards)), "shard")
-    return placed.withColumn("slot", F.col("slot") - first_slot)
+    return placed.select("row.*", "size", "shard", (F.col("slot") - first_slot).alias("slot"))
+
+
+def write_shards(docs: DataFrame, shards: int, path: str) -> None:
+    """Write all columns to a new Parquet folder per shard, each file in the order of its slots."""
+    placed = assign_shards(docs, shards, docs.columns)
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def choose_splitters(
@@ -87,7 +95,8 @@ def choose_splitters(
     """
     splitters, in_overfull = [], F.lit(True)
     for attempt in count():
-        sample = _weighted_sample(records.where(in_overfull), samples_per_range / range_bytes, attempt)
+        rate = samples_per_range / range_bytes
+        sample = _weighted_sample(records.where(in_overfull), rate, attempt)
         keys, hits = sample["key"].to_numpy(), sample["hits"].to_numpy()
         at_quantile = np.diff(np.cumsum(hits) // samples_per_range, prepend=0) > 0
         after_heavy = keys[hits >= samples_per_range] + 1
@@ -125,7 +134,8 @@ def _parting_large_groups(records: DataFrame, max_bytes: float) -> DataFrame:
     There are at most `_RANGES_PER_SHARD` such keys per shard and one per `_ROWS_PER_RANGE` rows.
     """
     for source in ("doc_id", "row_id"):
-        groups = records.groupBy("key").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+        figures = F.sum("size").alias("bytes"), F.count("*").alias("rows")
+        groups = records.groupBy("key").agg(*figures)
         oversized = (F.col("bytes") > math.ceil(max_bytes)) | (F.col("rows") > _ROWS_PER_RANGE)
         keys = [row["key"] for row in groups.where(oversized).collect()]
         if not keys:
