@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import DOCUMENT_COLUMNS, is_held_out, read_corpus, read_documents
+from holdfast.llm.hamming import HammingIndex
 from holdfast.llm.language import UNDETERMINED, fit_languages
 from holdfast.llm.minhash import MinHash, drop_near_duplicates
 from holdfast.llm.quality import fit_quality, text_statistics
@@ -21,7 +22,7 @@ from holdfast.llm.queries import MIN_QUALITY, packing_plan
 from holdfast.llm.secret_scan import Ledger
 from holdfast.session import start_session
 from holdfast.sources.folder import spread
-from holdfast.sources.scratch import materialize, scratch_path
+from holdfast.sources.scratch import scratch_path, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +55,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows without words or without an id all stay; of rows that share an id, one does.
     """
-    return drop_near_duplicates(_documents(docs), MinHash(min_percent=80))
+    # With this index, a pair at exactly 80% is missed once in 10,000 times.
+    index = HammingIndex(chunks=24, chunk_symbols=6)
+    return drop_near_duplicates(_documents(docs), MinHash(min_percent=80, index=index))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,10 +82,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored on shared storage."""
+    """Apply the stages to the folder's documents.
+
+    Each result is stored on shared storage, and the stage's working tables are then discarded.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
