@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from holdfast.functions.spatial import Boxes, nearest
+from holdfast.functions.spatial import MAX_VISITS, Boxes, nearest
 from holdfast.operators.neighbours import APPROXIMATE, nearest_neighbours
 from holdfast.operators.oversampling import balanced, synthetic_rows
 from holdfast.queries import preparation
@@ -97,6 +97,19 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, shape):
     assert (distances <= np.repeat(limits, 5) * (1 + 1e-12)).mean() >= 0.9
 
 
+def test_approximate_visits_stay_flat_as_the_rows_grow_tenfold():
+    for size, depth in ((8_000, 5), (80_000, 8)):
+        clouds = point_clouds(size)
+        evenly_spread, stretched = clouds["round"], clouds["stretched"]
+        boxes, radius = Boxes.fit(evenly_spread, depth), np.full(200, 5.0)
+        assert len(boxes.within(evenly_spread[:200], radius)[0]) > 0.9 * 200 * 2**depth
+        assert len(boxes.within(evenly_spread[:200], radius, APPROXIMATE)[0]) <= 200 * MAX_VISITS
+
+        *_, distances = nearest(stretched[:200], stretched, 6, np.full(200, np.inf), APPROXIMATE)
+        limits = [brute_force(stretched, row, 5, without_self=True)[1][-1] for row in range(200)]
+        assert (distances <= np.repeat(limits, 6) * (1 + 1e-12)).mean() >= 0.95
+
+
 def test_approximate_neighbours_of_the_feature_matrix(spark, data):
     exact = {
         (row["event_id"], row["neighbour_id"]) for row in expected(data, "minority_neighbours")
