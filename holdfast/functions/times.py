@@ -41,6 +41,11 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(to_micros(moment)))
 
 
+def from_utc_wall_clock(zoneless: Column | str) -> Column:
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, zoneless))
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division that rounds down and never passes through a double."""
     return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))

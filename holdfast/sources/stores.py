@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import instant
+from holdfast.functions.times import from_utc_wall_clock, instant
 from holdfast.schema import FEATURE_TABLE, RAW_EVENTS, REJECTED_MESSAGES
 from holdfast.sources import files
 from holdfast.sources.database import Database, DatabaseTable
@@ -51,10 +51,15 @@ class ExportedFeatures:
         return [name for name in FEATURE_TABLE.names if name not in present]
 
     def read(self, since: datetime | None = None) -> DataFrame:
-        """Missing columns read as null. Without `event_id` rows are numbered, as splits need it."""
+        """Missing columns read as null, and times without a zone as UTC.
+
+        Without `event_id` the rows are numbered, since splits need a key.
+        """
         filled = dict.fromkeys(self.missing_columns(), F.lit(None))
         if "event_id" in filled:
             filled["event_id"] = F.monotonically_increasing_id()
+        if ("event_timestamp", "timestamp_ntz") in self.rows.dtypes:
+            filled["event_timestamp"] = from_utc_wall_clock("event_timestamp")
         typed = [F.col(each.name).cast(each.dataType).alias(each.name) for each in FEATURE_TABLE]
         rows = self.rows.withColumns(filled).select(typed)
         return rows.where(F.col("event_timestamp") >= instant(since)) if since else rows

@@ -1,6 +1,7 @@
 import json
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from holdfast.cli import JOBS, main
@@ -79,7 +80,7 @@ def test_from_the_topic_to_features_inside_a_database(spark, small_data, databas
 def test_a_plain_parquet_feature_table_can_be_read(spark, small_data, tmp_path, run):
     whole = run_sql(small_data, statement("feature_table"))
     exported = whole.drop_columns(["event_id", "nps_score"])
-    spark.createDataFrame(exported).write.parquet(f"{tmp_path}/features")
+    pq.write_table(exported, tmp_path / "features")
     psi = {row["feature"]: row["psi"] for row in expected(small_data, "drift_check")}
     del psi["nps_score"]
     assert json.loads(run("drift", "features", as_of=AS_OF)) == psi
