@@ -82,18 +82,25 @@ def measure(texts: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class FourierFeatures:
-    """Features whose dot products approach a Gaussian kernel over standardised statistics."""
+    """Features whose dot products approach a Gaussian kernel of the given `widths`, plus a trend.
+
+    A Gaussian kernel alone says nothing far from its training rows, so junk that is worse than any
+    example would get the average score. The trend, the scaled statistics themselves, carries on.
+    """
 
     centre: np.ndarray
+    widths: np.ndarray
     frequencies: np.ndarray
 
     @property
     def count(self) -> int:
-        return 2 * self.frequencies.shape[1]
+        return 2 * self.frequencies.shape[1] + len(self.centre)
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
-        angles = (statistics - self.centre) @ self.frequencies
-        return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
+        trend = (statistics - self.centre) / self.widths
+        angles = trend @ self.frequencies
+        waves = np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
+        return np.hstack([waves, trend])
 
     def add_equations(self, total: np.ndarray, statistics: pa.Array, targets: pa.Array) -> None:
         features = self(as_matrix(statistics))
@@ -102,7 +109,7 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class Ridge:
-    """A score that falls back to the `prior` far from all training rows."""
+    """A score around the `prior`; `inverse` is that of the penalised normal equations."""
 
     features: FourierFeatures
     prior: float
@@ -173,7 +180,7 @@ def fit_quality(
     means, mean_squares = sums / np.maximum(rows, 1), squares / np.maximum(rows, 1)
     spread = np.sqrt(np.maximum(mean_squares - means**2, _MIN_SPREAD**2))[:-1]
     draws = np.random.default_rng(seed).standard_normal((len(STATISTICS), frequencies))
-    features = FourierFeatures(means[:-1], draws / (bandwidth * spread[:, None]))
+    features = FourierFeatures(means[:-1], bandwidth * spread, draws)
     prior = float(means[-1])
 
     centred = examples.withColumn("label", F.col("label") - prior)

@@ -31,11 +31,11 @@ def test_statistics_of_a_worked_text_do_not_depend_on_its_neighbours():
     assert (quality.measure(pa.array(["same line.\nGo", "", text, "line."]))[2] == alone).all()
 
 
-def test_features_approximate_the_gaussian_kernel():
+def test_features_approximate_the_gaussian_kernel_plus_a_trend():
     draw = np.random.default_rng(0)
     points = draw.normal(size=(30, 4))
-    features = FourierFeatures(np.zeros(4), draw.normal(size=(4, 4000)) / 2)(points)
-    kernel = np.exp(-((points[:, None] - points) ** 2).sum(2) / 8)
+    features = FourierFeatures(np.zeros(4), np.full(4, 2), draw.normal(size=(4, 4000)))(points)
+    kernel = np.exp(-((points[:, None] - points) ** 2).sum(2) / 8) + points @ points.T / 4
     assert np.abs(features @ features.T - kernel).max() < 0.06
 
 
