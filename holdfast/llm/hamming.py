@@ -2,13 +2,15 @@
 
 Two signatures that differ in at most `radius` symbols have, by the pigeonhole principle, a chunk
 with at most `chunk_errors` differences. Each chunk is filed once per way of blanking that many
-symbols, so such a pair is certain to share a bucket (Norouzi, Punjani and Fleet, 2012).
+symbols, so such a pair is certain to share a bucket (Norouzi, Punjani and Fleet, 2012). Close
+signatures share dozens, and only the first of them reports the pair.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import combinations
 
 import numpy as np
@@ -23,6 +25,8 @@ from holdfast.operators.skew import broadcast_if_small
 from holdfast.sources.scratch import materialize
 
 _KEYS_PER_TASK = 1_000_000
+# A bucket is the number of its chunk and way of blanking, followed by this many bits of hash.
+_HASH_BITS = 52
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,8 @@ class HammingIndex:
     def __post_init__(self) -> None:
         if not (self.chunks > 0 and 0 <= self.chunk_errors < self.chunk_symbols <= 7):
             raise ValueError("A chunk holds up to 7 symbols, of which at least one must match")
+        if self.chunks * len(self._blanks) >> (63 - _HASH_BITS):
+            raise ValueError("There are too many ways of blanking the chunks")
 
     @property
     def symbols(self) -> int:
@@ -55,17 +61,18 @@ class HammingIndex:
     def shared_buckets(self, signatures: DataFrame) -> DataFrame:
         """(bucket, id) for the buckets with two or more of the stored (id, signature) rows.
 
-        Close signatures share dozens of buckets, so of buckets with the same members one is kept.
+        Of buckets with the same members only the first is kept.
         """
         cores = signatures.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, math.ceil(signatures.count() * self.symbols / _KEYS_PER_TASK))
-        blanks = combinations(range(self.chunk_symbols), self.chunk_errors)
-        masks = long_array(~sum(0xFF << 8 * place for place in places) for places in blanks)
-        bucket = F.xxhash64("chunk_no", "mask", F.col("chunk").bitwiseAND(F.col("mask")))
+        masks = long_array(~sum(0xFF << 8 * place for place in places) for places in self._blanks)
+        key_no = (F.col("chunk_no") * len(self._blanks) + F.col("mask_no")).cast("long")
+        content = F.xxhash64(F.col("chunk").bitwiseAND(F.col("mask")))
+        bucket = F.shiftleft(key_no, _HASH_BITS) + F.shiftrightunsigned(content, 64 - _HASH_BITS)
         filed = (
             signatures.repartition(tasks, "id")
             .select("id", F.posexplode("signature").alias("chunk_no", "chunk"))
-            .withColumn("mask", F.explode(masks))
+            .select("*", F.posexplode(masks).alias("mask_no", "mask"))
             .select(bucket.alias("bucket"), "id")
         )
         shared = (
@@ -95,14 +102,32 @@ class HammingIndex:
         symbols = tile["signature"].flatten().to_numpy().view(np.uint8).reshape(len(ids), -1).T
         names, block_no = np.unique(blocks, return_inverse=True)
         meets = np.zeros((len(ids), len(names)), bool)
+        chunk_no, mask_no = divmod(tile["bucket"][0].as_py() >> _HASH_BITS, len(self._blanks))
         for left, right in tile.blocks(32, 1024):
             differs = symbols.take(left, 1)[:, :, None] != symbols.take(right, 1)[:, None, :]
-            distance = differs.view(np.uint8).sum(0, np.min_scalar_type(self.symbols))
-            i, j = np.nonzero((distance <= self.radius) & (labels[left, None] != labels[right]))
+            differs = differs.view(np.uint8).reshape(self.chunks, 8, len(left), len(right))
+            errors = differs.sum(1, np.uint8)
+            close = errors.sum(0, np.uint16) <= self.radius
+            close &= labels[left, None] != labels[right]
+            i, j = np.nonzero(close & (errors[:chunk_no] > self.chunk_errors).all(0))
+            (places,) = np.packbits(differs[chunk_no][:, i, j], axis=0, bitorder="little")
+            is_first = self._first_mask[places] == mask_no
+            i, j = i[is_first], j[is_first]
             meets[left[i], block_no[right[j]]] = meets[right[j], block_no[left[i]]] = True
         row, other = np.nonzero(meets)
         return pa.table({"id": ids[row], "block": blocks[row], "other_block": names[other]})
 
+    @cached_property
+    def _blanks(self) -> list[set[int]]:
+        return list(map(set, combinations(range(self.chunk_symbols), self.chunk_errors)))
+
+    @cached_property
+    def _first_mask(self) -> np.ndarray:
+        """For a byte that flags a chunk's differing places, the first blanking that hides them."""
+        flagged = [{place for place in range(8) if byte >> place & 1} for byte in range(256)]
+        hides = np.array([[places <= blanks for blanks in self._blanks] for places in flagged])
+        return np.where(hides.any(1), hides.argmax(1), -1)
+
 
 def open_buckets(members: DataFrame) -> DataFrame:
     """Of (bucket, label) rows, the buckets with several labels.

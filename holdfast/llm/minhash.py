@@ -14,7 +14,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import column, map_rows, text_or_empty
@@ -151,16 +151,19 @@ def _links(docs: DataFrame, sets: DataFrame, minhash: MinHash) -> list[DataFrame
 
 
 def _in_blocks(members: DataFrame, sets: DataFrame, block_rows: int, seed: int) -> DataFrame:
-    """Give each member the `pivot` that it meets most often, and a `block` of that pivot's texts.
+    """Give each member a `pivot`, the lowest draw in its buckets, and a `block` under that pivot.
 
-    Texts that need comparing thus lie in few blocks, and travel once per block, not once per pair.
+    A family thus lies in few blocks, and its texts travel once per block, not once per pair.
     """
-    drawn = F.min_by("id", F.xxhash64("id", F.lit(seed)))
-    pivots = materialize(members.groupBy("bucket").agg(drawn.alias("pivot")))
+
+    def drawn(name: str) -> Column:
+        return F.min_by(name, F.xxhash64(name, F.lit(seed))).alias("pivot")
+
+    pivots = materialize(members.groupBy("bucket").agg(drawn("id")))
     followers = materialize(
         members.join(pivots, "bucket")
         .groupBy("id", (F.col("label") != F.col("id")).alias("settled"))
-        .agg(F.mode("pivot", True).alias("pivot"))
+        .agg(drawn("pivot"))
         .join(sets, "id")
     )
     family = ["pivot", "settled"]
