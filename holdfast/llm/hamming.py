@@ -15,16 +15,18 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import as_lists
 from holdfast.llm.lookups import long_array
 from holdfast.llm.tiles import Tile, map_tiles
-from holdfast.operators.skew import broadcast_if_small
+from holdfast.operators.frames import union_all
+from holdfast.operators.skew import fits_broadcast
 from holdfast.sources.scratch import materialize
 
 _KEYS_PER_TASK = 1_000_000
+_HITS_OF_A_CROWD = 8
 # A bucket is the number of its chunk and way of blanking, followed by this many bits of hash.
 _HASH_BITS = 52
 
@@ -58,45 +60,61 @@ class HammingIndex:
         packed[..., : self.chunk_symbols] = symbols.reshape(-1, self.chunks, self.chunk_symbols)
         return as_lists(packed.view("<i8")[..., 0])
 
-    def shared_buckets(self, signatures: DataFrame) -> DataFrame:
-        """(bucket, id) for the buckets with two or more of the stored (id, signature) rows.
+    def shared_buckets(self, signatures: DataFrame, slice_rows: int) -> DataFrame:
+        """(bucket, id, is_crowded) for buckets with two or more of the stored (id, signature) rows.
 
-        Of buckets with the same members only the first is kept.
+        Buckets that may outgrow `slice_rows` are spotted in a sample and never gathered. The others
+        take one shuffle, and of those with the same members only the first is kept.
         """
-        cores = signatures.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(signatures.count() * self.symbols / _KEYS_PER_TASK))
-        masks = long_array(~sum(0xFF << 8 * place for place in places) for places in self._blanks)
-        key_no = (F.col("chunk_no") * len(self._blanks) + F.col("mask_no")).cast("long")
-        content = F.xxhash64(F.col("chunk").bitwiseAND(F.col("mask")))
-        bucket = F.shiftleft(key_no, _HASH_BITS) + F.shiftrightunsigned(content, 64 - _HASH_BITS)
-        filed = (
-            signatures.repartition(tasks, "id")
-            .select("id", F.posexplode("signature").alias("chunk_no", "chunk"))
-            .select("*", F.posexplode(masks).alias("mask_no", "mask"))
-            .select(bucket.alias("bucket"), "id")
-        )
-        shared = (
-            filed.groupBy("bucket")
-            .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
+        is_drawn = F.pmod(F.xxhash64("id"), F.lit(slice_rows)) < 2 * _HITS_OF_A_CROWD
+        hits = self._filed(signatures.where(is_drawn)).groupBy("bucket").count()
+        crowds = materialize(hits.where(F.col("count") >= _HITS_OF_A_CROWD).select("bucket"))
+        filed = self._filed(signatures)
+        if fits_broadcast(crowds):
+            crowds = F.broadcast(crowds)
+            others = filed.join(crowds, "bucket", "left_anti")
+        else:
+            # Stored, because a skewed join is not split while a window needs its partitioning.
+            others = materialize(filed.join(crowds, "bucket", "left_anti"))
+        in_bucket, alike = Window.partitionBy("bucket"), Window.partitionBy("size", "members")
+        ordinary = (
+            others.withColumn("size", F.count("*").over(in_bucket))
             .where(F.col("size") > 1)
-            .groupBy("size", "members")
-            .agg(F.min("bucket").alias("bucket"))
+            .withColumn("members", F.bit_xor(F.xxhash64("id")).over(in_bucket))
+            .withColumn("first", F.min("bucket").over(alike))
+            .where("bucket = first")
+            .select("bucket", "id", F.lit(False).alias("is_crowded"))
         )
-        return filed.join(broadcast_if_small(materialize(shared.select("bucket"))), "bucket")
+        crowded = filed.join(crowds, "bucket", "left_semi").withColumn("is_crowded", F.lit(True))
+        return ordinary.union(crowded)
 
     def join(self, members: DataFrame, slice_rows: int) -> DataFrame:
         """Distinct (id, block, other_block): the row is within the radius of one in `other_block`.
 
-        `members` are the rows of `shared_buckets` with their `signature`, `label` and `block` and
-        the columns of `open_buckets`. Rows of one label are not paired. If label and block are the
-        id, the result lists every close pair in both directions; larger blocks keep it short.
+        `members` are rows of `open_members` with their `signature` and `block`. Rows of one label
+        are not paired. If label and block are the id, the result lists every close pair in both
+        directions; larger blocks keep it short.
         """
-        rows = members.withColumn("is_guest", F.col("label") == F.col("main_label")).select(
+        rows = members.select(
             "bucket", "id", "signature", "label", "block", "is_guest", "hosts", "guests"
         )
         schema = "id long, block long, other_block long"
         return map_tiles(rows, ["bucket"], self._compare, schema, slice_rows).distinct()
 
+    def _filed(self, signatures: DataFrame) -> DataFrame:
+        cores = signatures.sparkSession.sparkContext.defaultParallelism
+        keys = signatures.count() * self.chunks * len(self._blanks)
+        masks = long_array(~sum(0xFF << 8 * place for place in places) for places in self._blanks)
+        key_no = (F.col("chunk_no") * len(self._blanks) + F.col("mask_no")).cast("long")
+        content = F.xxhash64(F.col("chunk").bitwiseAND(F.col("mask")))
+        bucket = F.shiftleft(key_no, _HASH_BITS) + F.shiftrightunsigned(content, 64 - _HASH_BITS)
+        return (
+            signatures.repartition(max(cores, math.ceil(keys / _KEYS_PER_TASK)), "id")
+            .select("id", F.posexplode("signature").alias("chunk_no", "chunk"))
+            .select("*", F.posexplode(masks).alias("mask_no", "mask"))
+            .select(bucket.alias("bucket"), "id")
+        )
+
     def _compare(self, tile: Tile) -> pa.Table:
         ids, labels, blocks = (tile[name].to_numpy() for name in ("id", "label", "block"))
         symbols = tile["signature"].flatten().to_numpy().view(np.uint8).reshape(len(ids), -1).T
@@ -129,19 +147,32 @@ class HammingIndex:
         return np.where(hides.any(1), hides.argmax(1), -1)
 
 
-def open_buckets(members: DataFrame) -> DataFrame:
-    """Of (bucket, label) rows, the buckets with several labels.
+def open_members(members: DataFrame, seed: int = 0) -> DataFrame:
+    """Of `shared_buckets` rows with a `label`, those in buckets that hold several labels.
 
-    Gives `main_label`, the count of `guests` that carry it, and the count of `hosts` that do not.
+    In a crowded bucket the rows of the commonest label are guests, who need not meet each other.
+    Each row gets its bucket's counts of `hosts` and `guests`, and a random member as `pivot`.
     """
-    return (
-        members.groupBy("bucket", "label")
-        .count()
+    draw = F.struct(F.xxhash64("id", F.lit(seed)).alias("draw"), "id")
+    in_bucket, crowded = Window.partitionBy("bucket"), members.where("is_crowded")
+    figures = {
+        "pivot": F.min(draw).over(in_bucket),
+        "hosts": F.count("*").over(in_bucket),
+        "guests": F.lit(0),
+        "is_open": F.min("label").over(in_bucket) < F.max("label").over(in_bucket),
+    }
+    ordinary = members.where(~F.col("is_crowded")).withColumns(figures).where("is_open")
+    crowds = materialize(
+        crowded.groupBy("bucket", "label")
+        .agg(F.count("*").alias("rows"), F.min(draw).alias("pivot"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("count", "label"))["label"].alias("main_label"),
-            F.max("count").alias("guests"),
-            (F.sum("count") - F.max("count")).alias("hosts"),
+            F.min("pivot").alias("pivot"),
+            (F.sum("rows") - F.max("rows")).alias("hosts"),
+            F.max("rows").alias("guests"),
+            F.max(F.struct("rows", "label"))["label"].alias("main_label"),
         )
         .where(F.col("hosts") > 0)
     )
+    opened = union_all([ordinary.drop("is_open"), crowded.join(crowds, "bucket")])
+    return opened.withColumn("is_guest", F.expr("label <=> main_label")).drop("main_label")

@@ -14,12 +14,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import column, map_rows, text_or_empty
 from holdfast.llm.components import connected_components, unite, with_component
-from holdfast.llm.hamming import HammingIndex, open_buckets
+from holdfast.llm.hamming import HammingIndex, open_members
 from holdfast.llm.terms import Ragged, mix, odd_multipliers, shingles
 from holdfast.operators.frames import union_all
 from holdfast.operators.skew import broadcast_if_small
@@ -119,7 +119,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _links(docs: DataFrame, sets: DataFrame, minhash: MinHash) -> list[DataFrame]:
     """Tables of (id, other) that connect all that the links between different sets connect."""
-    members = materialize(minhash.index.shared_buckets(sets))
+    members = materialize(minhash.index.shared_buckets(sets, minhash.slice_rows))
     sets = materialize(sets.join(members, "id", "left_semi"))
     texts = materialize(
         docs.withColumnRenamed("doc_id", "id")
@@ -128,17 +128,17 @@ def _links(docs: DataFrame, sets: DataFrame, minhash: MinHash) -> list[DataFrame
     )
     members, links = members.withColumn("label", F.col("id")), []
     for attempt in count():
-        members = materialize(members.join(materialize(open_buckets(members)), "bucket"))
+        members = materialize(open_members(members, seed=attempt))
         # A pivot may be a poor one. Twice as large a crowd is worth one more try.
         if members.where(F.col("hosts") > minhash.slice_rows * 2**attempt).isEmpty():
             break
         crowded = members.where(F.col("hosts") > minhash.slice_rows)
-        tiles = _pivot_tiles(_in_blocks(crowded, sets, minhash.block_rows, attempt))
+        tiles = _pivot_tiles(_in_blocks(crowded, sets, minhash.block_rows))
         links.append(materialize(_confirmed(tiles, texts, minhash)))
         known = connected_components(union_all(links))
-        members = with_component(members.select("bucket", "id"), "id", known, "label")
+        members = with_component(members.select("bucket", "id", "is_crowded"), "id", known, "label")
 
-    blocks = _in_blocks(members, sets, minhash.block_rows, attempt)
+    blocks = _in_blocks(members, sets, minhash.block_rows)
     described = members.join(blocks.select("id", "signature", "block"), "id")
     block, other = F.col("block"), F.col("other_block")
     tiles = minhash.index.join(described, minhash.slice_rows).select(
@@ -150,20 +150,14 @@ def _links(docs: DataFrame, sets: DataFrame, minhash: MinHash) -> list[DataFrame
     return [*links, _confirmed(tiles, texts, minhash)]
 
 
-def _in_blocks(members: DataFrame, sets: DataFrame, block_rows: int, seed: int) -> DataFrame:
+def _in_blocks(members: DataFrame, sets: DataFrame, block_rows: int) -> DataFrame:
     """Give each member a `pivot`, the lowest draw in its buckets, and a `block` under that pivot.
 
     A family thus lies in few blocks, and its texts travel once per block, not once per pair.
     """
-
-    def drawn(name: str) -> Column:
-        return F.min_by(name, F.xxhash64(name, F.lit(seed))).alias("pivot")
-
-    pivots = materialize(members.groupBy("bucket").agg(drawn("id")))
     followers = materialize(
-        members.join(pivots, "bucket")
-        .groupBy("id", (F.col("label") != F.col("id")).alias("settled"))
-        .agg(drawn("pivot"))
+        members.groupBy("id", (F.col("label") != F.col("id")).alias("settled"))
+        .agg(F.min("pivot")["id"].alias("pivot"))
         .join(sets, "id")
     )
     family = ["pivot", "settled"]

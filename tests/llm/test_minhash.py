@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.llm.hamming import HammingIndex, open_buckets
+from holdfast.llm.hamming import HammingIndex, open_members
 from holdfast.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from holdfast.llm.queries import near_duplicate_documents
 from tests.llm.support import (
@@ -54,9 +54,9 @@ def test_the_join_finds_exactly_the_pairs_within_the_radius(spark, index):
             row[place] ^= draw.integers(1, 256, dtype=np.uint8)
     packed = pa.table({"id": range(48), "signature": index.pack(symbols)})
     signatures = spark.createDataFrame(packed)
-    members = index.shared_buckets(signatures).join(signatures, "id")
+    members = index.shared_buckets(signatures, slice_rows=3).join(signatures, "id")
     members = members.withColumns({"label": F.col("id"), "block": F.col("id")})
-    found = index.join(members.join(open_buckets(members), "bucket"), slice_rows=3)
+    found = index.join(open_members(members), slice_rows=3)
     close = np.argwhere((symbols[:, None] != symbols).sum(2) <= index.radius).tolist()
     assert tuples(found) == tuples((a, a, b) for a, b in close if a != b)
 
