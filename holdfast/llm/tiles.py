@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.skew import task_slots
 from holdfast.session import send_to_executors
 
 
@@ -69,4 +70,7 @@ def map_tiles(
         left_end = int(on_left.sum())
         return shipped.value(Tile(table, left_end, 0 if low == high else left_end))
 
-    return dealt.groupBy(*group, "_low", "_high").applyInArrow(run, schema)
+    # Tiles are few bytes and much work, so their tasks must not be merged by size.
+    tile = [*group, "_low", "_high"]
+    spread = dealt.repartition(task_slots(rows.sparkSession), *tile)
+    return spread.groupBy(tile).applyInArrow(run, schema)
