@@ -22,6 +22,7 @@ from holdfast.operators.skew import broadcast_if_small, fits_broadcast
 from holdfast.sources import files
 from holdfast.sources.scratch import materialize
 
+MASK = "[SECRET]"
 LEDGER = "blob binary, rule_version string, found array<struct<start: long, end: long>>"
 _SPANS = "array<struct<start: long, rule_no: int, end: long, kind: string>>"
 
@@ -137,7 +138,7 @@ class Ledger:
             .select("_row.*", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
         )
 
-    def redact(self, docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
+    def redact(self, docs: DataFrame, mask: str = MASK) -> DataFrame:
         """Scanned `docs` with every stretch of `text` that spans cover replaced by `mask`.
 
         All rows and other columns stay as they are, and so does a null text.

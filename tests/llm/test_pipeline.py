@@ -23,7 +23,7 @@ def test_each_stage_removes_what_was_planted_and_nothing_else(spark, data):
     assert ids["quality"] == ids["language"] == [0, 1, 2, 3, 5, 6]
     assert ids["near_dedup"] == ids["secrets"] == ids["packing"] == [0, 1, 2, 3]
     assert [row.text for row in seen["secrets"]] == [*clean[:3], f"{clean[3]} [SECRET]"]
-    assert all(row.n_chars == len(row.text) and row.lang for row in seen["secrets"])
+    assert all((row.n_chars, row.lang) == (len(row.text), None) for row in seen["secrets"])
 
 
 @pytest.mark.parametrize("name", STAGES)
