@@ -19,7 +19,7 @@ from holdfast.llm.language import UNDETERMINED, fit_languages
 from holdfast.llm.minhash import MinHash, drop_near_duplicates
 from holdfast.llm.quality import fit_quality, text_statistics
 from holdfast.llm.queries import MIN_QUALITY, packing_plan
-from holdfast.llm.secret_scan import Ledger
+from holdfast.llm.secret_scan import MASK, Ledger
 from holdfast.session import start_session
 from holdfast.sources.folder import spread
 from holdfast.sources.scratch import scratch_path, scratch_scope
@@ -37,17 +37,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit two of the folder's languages equally.
-
-    A document that names no language gets the predicted one.
-    """
+    """Drop texts that are null, have no letter, or fit two of the folder's languages equally."""
     model = fit_languages(read_documents(spark, sf_dir).where(~is_held_out()))
-    return (
-        model.predict(_documents(docs), DOCUMENT_COLUMNS)
-        .where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous"))
-        .withColumn("lang", F.coalesce("lang", "lang_pred"))
-        .select(*DOCUMENT_COLUMNS)
-    )
+    predicted = model.predict(_documents(docs), DOCUMENT_COLUMNS)
+    is_clear = (F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")
+    return predicted.where(is_clear).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +55,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask and count `n_chars` anew. All rows stay, and so do nulls."""
+    """Mask every secret and count that text's `n_chars` anew. Other rows stay as they are."""
     docs, ledger = _documents(docs), Ledger(spark, scratch_path(spark, "ledger"))
     ledger.scan(docs)
-    return ledger.redact(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
+    return ledger.redact(docs).withColumn("n_chars", n_chars)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
