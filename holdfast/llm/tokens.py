@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 from pathlib import Path
+from weakref import WeakMethod
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from holdfast.llm.terms import Ragged, offsets_of
 
 _CACHE_BYTES = 96 * 1024 * 1024
 _ENTRY_BYTES = 160
-_PROBE = " It's  42,\tnaïve\n\nwords. "
+_PROBE = " It's  42,\tNaïve\n\nwords. OK?! Straße; a: b, "
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_STOPS = ".,;:!?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -25,13 +31,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class WordCache(dict):
-    """Words and their ids as 32-bit numbers. Once full it keeps what it has: common words come early."""
+    """Words and their 32-bit ids. Once full it keeps what it has, as common words come early.
+
+    `encode` is a method of the cache's owner. It is held weakly, so that a worker frees both as
+    soon as it moves on to another job.
+    """
 
     def __init__(self, encode: Callable[[Hashable], Sequence[int]]) -> None:
-        self._encode, self._room = encode, _CACHE_BYTES
+        self._encode, self._room = WeakMethod(encode), _CACHE_BYTES
 
     def __missing__(self, word) -> bytes:
-        packed = array("i", self._encode(word)).tobytes()
+        packed = array("i", self._encode()(word)).tobytes()
         cost = _ENTRY_BYTES + len(word) + len(packed)
         if cost <= self._room:
             self[word], self._room = packed, self._room - cost
@@ -54,11 +64,22 @@ class TextTokenizer:
     def load(cls, path: str | Path) -> TextTokenizer:
         return cls(Path(path).read_text(encoding="utf-8"))
 
+    def __getstate__(self) -> dict:
+        """Caches stay behind; each worker builds its own."""
+        return {"definition": self.definition}
+
     def encode(self, texts: Sequence[bytes]) -> Ragged:
         """The ids of UTF-8 texts, without added special tokens."""
-        by_word = self._drops_white_space
+        by_word = self._works_by_word
         return self._cache.ids_of(text.split() if by_word else [text] for text in texts)
 
+    def _word_ids(self, word: bytes) -> list[int]:
+        """Plain words skip normalising and splitting, which take most of the library's time."""
+        if plain := self._plain_word.fullmatch(word.decode()):
+            tokens = self._model.tokenize(plain[1].translate(self._spelling))
+            return [token.id for token in tokens] + self._ids_of_stops[plain[2]]
+        return self._ids(word)
+
     def _ids(self, text: bytes) -> list[int]:
         return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
@@ -69,11 +90,39 @@ class TextTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._ids)
+        return WordCache(self._word_ids if self._works_by_word else self._ids)
+
+    @cached_property
+    def _ids_of_stops(self) -> dict[str, list[int]]:
+        runs = ("".join(run) for size in range(4) for run in product(_STOPS, repeat=size))
+        return {run: self._ids(run.encode()) for run in runs}
+
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How the tokenizer writes those letters at which it does not split a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spelling = {}
+        for letter in _LATIN_LETTERS:
+            word = normalizer.normalize_str(f"a{letter}a") if normalizer else f"a{letter}a"
+            parts = [part for part, _ in splitter.pre_tokenize_str(word)] if splitter else [word]
+            if len(parts) == 1:
+                spelling[ord(letter)] = parts[0][1:-1]
+        return spelling
+
+    @cached_property
+    def _plain_word(self) -> re.Pattern:
+        return re.compile(f"([a{''.join(map(chr, self._spelling))}]+)([{_STOPS}]{{0,3}})")
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        probe = _PROBE.encode()
-        return self._ids(probe) == [number for word in probe.split() for number in self._ids(word)]
+    def _works_by_word(self) -> bool:
+        """Whether words can be encoded on their own. Otherwise the library gets whole texts."""
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added]).encode()
+        by_word = [number for word in probe.split() for number in self._word_ids(word)]
+        return by_word == self._ids(probe)
