@@ -111,7 +111,8 @@ class Ledger:
             return
         text = text_or_empty()
         texts = versions.select(blob_of(text).alias("blob"), text.alias("text"))
-        if fits_broadcast(unseen.select("blob")):
+        # When little is new, known texts are dropped before the shuffle.
+        if not self.entries().isEmpty() and fits_broadcast(unseen.select("blob")):
             texts = texts.join(F.broadcast(unseen.select("blob")), "blob", "left_semi")
         work = texts.dropDuplicates(["blob"]).join(unseen, "blob")
         self._scanned(work).write.mode("append").parquet(self.path)
