@@ -31,12 +31,12 @@ _EVENT_COLUMNS = ("event_id", "customer_id", "event_timestamp", "payload")
 _DAY_SECONDS = 24 * 3600
 
 
-def cleaning_reason() -> Column:
+def cleaning_reason(needs_label: bool = True) -> Column:
     """Why a snapshot stays out of the feature table; null for one that is kept."""
     calls = F.col("num_support_calls_3m")
     return first_match(
         {
-            "no_label": F.isnull(LABEL),
+            "no_label": F.isnull(LABEL) & F.lit(needs_label),
             "no_tenure": F.isnull("tenure_months"),
             "no_charges": F.isnull("monthly_charges"),
             "charges_range": ~F.col("monthly_charges").between(*CHARGES_RANGE),
@@ -51,12 +51,16 @@ def features_without_history(events: DataFrame) -> DataFrame:
     return _clean_and_derive(_encoded_snapshots(events, keep=ATTRIBUTES))
 
 
-def build_features(events: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """The feature table: one row per clean event, plus any `extra` payload fields or signals.
+def build_features(
+    events: DataFrame, extra: Sequence[str] = (), needs_label: bool = True
+) -> DataFrame:
+    """The feature table: a row per clean event, plus `extra` columns, payload fields or signals.
 
     History is taken before cleaning, so a dropped snapshot still counts in its neighbours' means.
+    Rows that are only to be scored can do without a label.
     """
-    features = _all_features(events.select(*_EVENT_COLUMNS), keep=extra)
+    carried = [name for name in extra if name in events.columns]
+    features = _all_features(events.select(*_EVENT_COLUMNS, *carried), needs_label, keep=extra)
     return features.select(*FEATURE_TABLE.names, *extra)
 
 
@@ -69,7 +73,9 @@ def features_since(events: DataFrame, since: datetime) -> DataFrame:
     return build_features(events.where(in_frames).union(previous)).where(time >= instant(since))
 
 
-def features_affected_by(arrivals: DataFrame, events: DataFrame) -> DataFrame:
+def features_affected_by(
+    arrivals: DataFrame, events: DataFrame, needs_label: bool = True
+) -> DataFrame:
     """The feature rows of the days on which `arrivals`, which are among `events`, can change any.
 
     An arrival reaches 30 days forward, and to the next snapshot however far off that is. Those
@@ -95,7 +101,7 @@ def features_affected_by(arrivals: DataFrame, events: DataFrame) -> DataFrame:
     )
     dated = events.select(*_EVENT_COLUMNS, day.alias("_day"))
     stretches = materialize(dated.join(broadcast_if_small(needed), ["customer_id", "_day"]))
-    return _all_features(stretches).where("_affected").select(FEATURE_TABLE.names)
+    return _all_features(stretches, needs_label).where("_affected").select(FEATURE_TABLE.names)
 
 
 def _reached_from(flag: str, order: Column) -> Column:
@@ -110,13 +116,13 @@ def _encoded_snapshots(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     return extract_snapshots(events).withColumns(category_codes()).drop(*unused)
 
 
-def _clean_and_derive(snapshots: DataFrame) -> DataFrame:
-    return snapshots.where(cleaning_reason().isNull()).withColumns(derived_signals())
+def _clean_and_derive(snapshots: DataFrame, needs_label: bool = True) -> DataFrame:
+    return snapshots.where(cleaning_reason(needs_label).isNull()).withColumns(derived_signals())
 
 
-def _all_features(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def _all_features(events: DataFrame, needs_label: bool, keep: Sequence[str] = ()) -> DataFrame:
     with_history = add_history(_encoded_snapshots(events, keep), events)
-    return _clean_and_derive(with_history.fillna(0.0, list(HISTORY_FEATURES)))
+    return _clean_and_derive(with_history.fillna(0.0, list(HISTORY_FEATURES)), needs_label)
 
 
 def is_labelled() -> Column:
