@@ -55,9 +55,7 @@ def merge_messages(
 
 def merge_decoded(decoded: DataFrame, raw: RawTable, quarantine: AppendTable | None) -> DataFrame:
     """`merge_messages` for a stored table of decoded messages."""
-    if quarantine and not decoded.where(F.isnotnull("reason")).isEmpty():
-        quarantine.append(absent_from(rejected_messages(decoded), quarantine.read(), ARRIVAL))
-    inserted = materialize(_not_yet_in(raw, first_arrivals(accepted_events(decoded))))
+    inserted = sort_out(decoded, raw, quarantine)
     count = inserted.count()
     if count:
         raw.append(inserted.withColumn("ingested_at", instant(now())))
@@ -65,7 +63,15 @@ def merge_decoded(decoded: DataFrame, raw: RawTable, quarantine: AppendTable | N
     return inserted
 
 
-def _not_yet_in(raw: RawTable, events: DataFrame) -> DataFrame:
+def sort_out(decoded: DataFrame, raw: RawTable, quarantine: AppendTable | None) -> DataFrame:
+    """Quarantine the rejected messages, and return the first copy of each event `raw` lacks."""
+    if quarantine and not decoded.where(F.isnotnull("reason")).isEmpty():
+        quarantine.append(absent_from(rejected_messages(decoded), quarantine.read(), ARRIVAL))
+    return materialize(not_yet_in(raw, first_arrivals(accepted_events(decoded))))
+
+
+def not_yet_in(raw: RawTable, events: DataFrame) -> DataFrame:
+    """Of `events`, one per id, those that are not stored."""
     if isinstance(raw, AppendTable):
         return KeyIndex(raw, "event_id").new_among(events)
     return absent_from(events, raw.read(), ["event_id"])

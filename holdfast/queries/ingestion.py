@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,14 @@ from pyspark.sql import functions as F
 from holdfast.operators.ingest_audit import conflicting_copies, lateness_by_day, reconcile
 from holdfast.operators.messages import ARRIVAL, EVENT_COLUMNS, decode_messages, rejected_messages
 from holdfast.plans.events import merge_messages, publish_events
+from holdfast.schema import NUMBERED_EVENTS
+from holdfast.sources.database import Database
 from holdfast.sources.folder import read_messages, read_raw_events, read_table, stream_table
 from holdfast.sources.scratch import scratch_path
-from holdfast.sources.stores import quarantine_table, raw_table
+from holdfast.sources.stores import quarantine_table, raw_table, raw_table_in
 from holdfast.sources.tables import AppendTable
 from holdfast.sources.topics import FolderTopic
+from holdfast.streaming.batched_ingest import BATCH_LIMIT, start_batched_ingest
 from holdfast.streaming.dedup import start_bounded_dedup
 from holdfast.streaming.ingest import arrival_position, start_ingest
 from holdfast.streaming.runner import finish, in_parts, replay
@@ -82,6 +87,35 @@ def event_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.read().select(*EVENT_COLUMNS)
 
 
+def event_ingest_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    batch_limit: int = BATCH_LIMIT,
+) -> DataFrame:
+    """A retry drill: work the topic off in bounded batches into a new raw table, and return that.
+
+    The table is in `database`, or else in files. The first write stores its rows and then fails,
+    as it does when a connection breaks before the answer comes.
+    """
+    work, writes = scratch_path(spark, "ingest"), count()
+    if database:
+        raw = raw_table_in(database, NUMBERED_EVENTS)
+    else:
+        raw = raw_table(spark, f"{work}/raw", NUMBERED_EVENTS)
+
+    def append(rows: DataFrame) -> None:
+        raw.append(rows)
+        if next(writes) == 0:
+            raise ConnectionError(_DRILL)
+
+    messages = stream_table(spark, data_dir, "topic_messages")
+    rejects, progress = quarantine_table(spark, f"{work}/rejects"), f"{work}/progress"
+    finish(start_batched_ingest(messages, raw, rejects, progress, None, batch_limit, append))
+    limit = F.lit(batch_limit).cast("long").alias("batch_limit")
+    return raw.read().select("id", *EVENT_COLUMNS, "batch_no", limit)
+
+
 def event_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic's archive into the raw table in one batch, and return what was inserted."""
     return merge_messages(read_messages(spark, data_dir), raw_table_copy(spark, data_dir))

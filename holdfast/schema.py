@@ -147,6 +147,8 @@ RAW_EVENTS = record(
     ingested_at=TIMESTAMP,
     payload=STRING,
 )
+# Raw events with their serial numbers, and the number of the batch that stored each.
+NUMBERED_EVENTS = T.StructType([*record(id=LONG), *RAW_EVENTS, *record(batch_no=LONG)])
 MESSAGES = record(
     msg_offset=LONG, msg_partition=INT, msg_time=TIMESTAMP, msg_key=BINARY, msg_value=BINARY
 )
@@ -161,6 +163,8 @@ PREDICTION_LOG = record(
     churn_probability=DOUBLE,
     latency_ms=DOUBLE,
 )
+# The prediction log as the scoring jobs write it.
+CALL_LOG = T.StructType([*PREDICTION_LOG, *record(batch_id=LONG, error_text=STRING)])
 HOLDOUT_SCORES = record(run_id=STRING, eval_set=STRING, churned=INT, score=DOUBLE)
 RUN_ENTRIES = record(
     entry_id=LONG,

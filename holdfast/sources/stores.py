@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from holdfast.functions.times import from_utc_wall_clock, instant
 from holdfast.schema import FEATURE_TABLE, RAW_EVENTS, REJECTED_MESSAGES
@@ -21,13 +22,14 @@ FEATURES_TABLE = "customer_features"
 RawTable = AppendTable | DatabaseTable
 
 
-def raw_table(spark: SparkSession, path: str) -> AppendTable:
+def raw_table(spark: SparkSession, path: str, schema: StructType = RAW_EVENTS) -> AppendTable:
     """Every ingested event, once."""
-    return AppendTable(spark, path, RAW_EVENTS, time_column="ingested_at")
+    return AppendTable(spark, path, schema, time_column="ingested_at")
 
 
-def raw_table_in(database: Database) -> DatabaseTable:
-    return DatabaseTable(database, RAW_TABLE, RAW_EVENTS, key="event_id")
+def raw_table_in(database: Database, schema: StructType = RAW_EVENTS) -> DatabaseTable:
+    required = ("customer_id", "payload")
+    return DatabaseTable(database, RAW_TABLE, schema, key="event_id", required=required)
 
 
 def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
