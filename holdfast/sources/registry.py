@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 from collections.abc import Collection, Sequence
@@ -58,6 +59,14 @@ class ServingModel(NamedTuple):
     path: str
     version: str
 
+    @property
+    def fingerprint(self) -> str:
+        """A digest of the path and the trees, since every new fallback takes over the same path."""
+        trees, digest = self.scorer.model, hashlib.sha256(self.path.encode())
+        for values in (trees.feature, trees.threshold, trees.left, trees.right, trees.leaf_value):
+            digest.update(values.tobytes())
+        return digest.hexdigest()[:32]
+
 
 class Registry:
     """One model name's view of a registry folder, which is laid out like a data folder."""

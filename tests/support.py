@@ -10,8 +10,10 @@ import numpy as np
 import pyarrow as pa
 
 from holdfast.operators.frames import from_records
+from holdfast.operators.scoring import Scorer
 from holdfast.queries.sql import statement
 from holdfast.schema import FEATURES, MESSAGES, MODEL_NODES, RAW_EVENTS, REQUESTS, TABLES
+from holdfast.sources.registry import ServingModel
 
 # All customers, events, requests and models in these tests are made up.
 SNAPSHOT = {
@@ -98,6 +100,10 @@ def nodes_frame(spark, nodes=TWO_TREES, model_path="local"):
     return from_records(spark, records, MODEL_NODES)
 
 
+def serving_model(spark, nodes=TWO_TREES):
+    return ServingModel(Scorer.from_nodes(nodes_frame(spark, nodes)), "local", "local")
+
+
 def matrix_frame(spark, vectors, labels):
     """Rows `e0000`, `e0001` and so on, their vectors filled up with zeros."""
     padded = np.pad(np.asarray(vectors, float), [(0, 0), (0, len(FEATURES) - len(vectors[0]))])
