@@ -18,20 +18,23 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from holdfast.functions.histograms import DRIFT_THRESHOLD
 from holdfast.functions.times import now
 from holdfast.models.selection import Budget
 from holdfast.operators.drift import baseline_start
 from holdfast.operators.versions import MODEL_NAME, PRODUCTION
+from holdfast.plans.backtest import backtest_retraining
+from holdfast.plans.calibration import calibrate_model, calibrated_risk, load_calibration
 from holdfast.plans.drift import check_drift
 from holdfast.plans.events import merge_messages, publish_events
 from holdfast.plans.feature_store import build_feature_store, refresh_feature_store, sync_database
-from holdfast.plans.nightly import retrain
+from holdfast.plans.nightly import retrain, retrain_from_features
 from holdfast.plans.promotion import promote_if_better
-from holdfast.plans.scoring import log_predictions, score_feature_table, score_requests
+from holdfast.plans.scoring import log_answers, score_feature_table, score_requests
 from holdfast.plans.training import train as train_model
-from holdfast.schema import PREDICTION_LOG, REQUESTS
+from holdfast.schema import CALL_LOG, NUMBERED_EVENTS, PREDICTION_LOG, RAW_EVENTS, REQUESTS
 from holdfast.session import start_session
 from holdfast.sources.database import CONNECTIONS, Database
 from holdfast.sources.registry import Registry
@@ -46,8 +49,10 @@ from holdfast.sources.stores import (
 from holdfast.sources.tables import AppendTable
 from holdfast.sources.topics import open_topic
 from holdfast.streaming import monitoring
+from holdfast.streaming.batched_ingest import BATCH_LIMIT, start_batched_ingest
 from holdfast.streaming.dedup import start_bounded_dedup
 from holdfast.streaming.ingest import feature_updater, start_ingest
+from holdfast.streaming.risk import RiskKeeper, event_risk_table
 from holdfast.streaming.runner import Job, finish, run_until
 from holdfast.streaming.scoring import start_scoring
 
@@ -75,6 +80,24 @@ def ingest(
     _stream(partial(start_ingest, messages, table, rejects, progress, after_write=update), interval)
 
 
+def ingest_batches(
+    spark,
+    topic,
+    raw,
+    quarantine,
+    progress,
+    batch_limit=BATCH_LIMIT,
+    topic_options=None,
+    jdbc_options=None,
+    interval=None,
+):
+    """Stream the event topic into the raw table in small numbered batches, retrying failed ones."""
+    messages = open_topic(spark, topic, topic_options).read_stream()
+    tables = _raw(spark, raw, jdbc_options, NUMBERED_EVENTS), quarantine_table(spark, quarantine)
+    launch = partial(start_batched_ingest, messages, *tables, progress, batch_limit=batch_limit)
+    _stream(launch, interval)
+
+
 def backfill(spark, topic, raw, quarantine, topic_options=None, jdbc_options=None):
     """Merge a whole topic or archive into the raw table in one batch."""
     table, rejects = _raw(spark, raw, jdbc_options), quarantine_table(spark, quarantine)
@@ -116,6 +139,34 @@ def train(
     return train_model(rows, Registry(spark, registry, model_name), budget, strict=strict).run_id
 
 
+def check_and_train(
+    spark, features, registry, as_of=None, model_name=MODEL_NAME, budget=Budget(), jdbc_options=None
+):
+    """Check a feature table for drift, by default as of now, train on it and print the figures."""
+    source = open_features(spark, features, jdbc_options)
+    outcome = retrain_from_features(source, Registry(spark, registry, model_name), as_of, budget)
+    return json.dumps({"run_id": outcome.run.run_id, **outcome.summary().first().asDict()})
+
+
+def backtest(spark, raw, cutoffs, destination):
+    """Retrain on what was known at each cutoff, and measure each model on what came next."""
+    backtest_retraining(_events(spark, raw), cutoffs, destination)
+
+
+def calibrate(
+    spark,
+    features,
+    registry,
+    calibrations,
+    model_name=MODEL_NAME,
+    stage=PRODUCTION,
+    jdbc_options=None,
+):
+    """Fit and store the correction from a model's probabilities to observed churn rates."""
+    model = Registry(spark, registry, model_name).load(stage)
+    calibrate_model(open_features(spark, features, jdbc_options).read(), model, calibrations)
+
+
 def promote(spark, registry, model_name=MODEL_NAME, run_id=None):
     """Gate a version against production and promote it if it wins."""
     promoted = promote_if_better(Registry(spark, registry, model_name), run_id)
@@ -137,14 +188,24 @@ def nightly(spark, raw, features, registry, reports, as_of, model_name=MODEL_NAM
 
 
 def score(
-    spark, requests, registry, destination, model_name=MODEL_NAME, stage=PRODUCTION, log=None
+    spark,
+    requests,
+    registry,
+    destination,
+    model_name=MODEL_NAME,
+    stage=PRODUCTION,
+    log=None,
+    calibrations=None,
 ):
     """Validate, score and explain a table of requests."""
     model = Registry(spark, registry, model_name).load(stage)
-    rows = spark.read.schema(REQUESTS).parquet(requests)
-    score_requests(rows, model, destination)
+    steps = calibrations and load_calibration(spark, model, calibrations)
+    answers = score_requests(spark.read.schema(REQUESTS).parquet(requests), model, destination)
+    if calibrations:
+        scored = answers.where("status = 'success'")
+        calibrated_risk(scored, steps).write.parquet(f"{destination}/calibrated")
     if log:
-        log_predictions(rows, model, AppendTable(spark, log, PREDICTION_LOG))
+        log_answers(answers, model, AppendTable(spark, log, CALL_LOG))
 
 
 def score_features(
@@ -182,6 +243,32 @@ def score_stream(
     _stream(launch, interval)
 
 
+def score_events(
+    spark,
+    topic,
+    raw,
+    quarantine,
+    registry,
+    destination,
+    predictions,
+    progress,
+    model_name=MODEL_NAME,
+    stage=PRODUCTION,
+    topic_options=None,
+    interval=None,
+):
+    """Ingest the event topic, keep each customer's risk current and publish the changes."""
+    keeper = RiskKeeper(
+        raw_table(spark, raw),
+        Registry(spark, registry, model_name).load(stage),
+        event_risk_table(spark, destination),
+        open_topic(spark, predictions, topic_options),
+    )
+    messages = open_topic(spark, topic, topic_options).read_stream()
+    rejects = quarantine_table(spark, quarantine)
+    _stream(partial(keeper.start, messages, rejects, progress), interval)
+
+
 def watch_service(spark, log, destination, progress, interval=None):
     """Keep hourly traffic, error, risk and latency totals from the prediction log."""
     lines = spark.readStream.schema(PREDICTION_LOG).parquet(log)
@@ -216,18 +303,23 @@ def report(spark, query, data, destination, as_of=None, budget=None):
 JOBS = (
     publish,
     ingest,
+    ingest_batches,
     backfill,
     dedup,
     build_features,
     refresh_features,
     sync_features,
     train,
+    check_and_train,
+    backtest,
+    calibrate,
     promote,
     drift,
     nightly,
     score,
     score_features,
     score_stream,
+    score_events,
     watch_service,
     watch_customers,
     watch_requests,
@@ -243,6 +335,10 @@ def _moment(text: str) -> datetime:
     return now() if text == "now" else datetime.fromisoformat(text)
 
 
+def _moments(text: str) -> list[datetime]:
+    return [_moment(part.strip()) for part in text.split(",")]
+
+
 def _budget(text: str) -> Budget:
     return Budget(**json.loads(text))
 
@@ -259,6 +355,10 @@ _OPTIONS = {
     "features": {"help": "the feature table; one that is only read may be plain Parquet or jdbc:"},
     "topic": {"help": "kafka://host:port/name, or a folder of messages"},
     "topic_options": {"type": _json_file, "help": "a JSON file of options for the connector"},
+    "predictions": {"help": "the topic for changed predictions, in the form of --topic"},
+    "batch_limit": {"type": int, "help": "the most events that one write may hold"},
+    "cutoffs": {"type": _moments, "help": "the times of past retrainings, separated by commas"},
+    "calibrations": {"help": "the folder of calibrations, one per model"},
     "requests": {"help": "a Parquet folder of scoring requests"},
     "log": {"help": "a Parquet folder of prediction log lines"},
     "destination": {"help": "the folder to write to"},
@@ -312,10 +412,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _raw(spark: SparkSession, address: str, jdbc_options: dict[str, str] | None) -> RawTable:
+def _raw(
+    spark: SparkSession,
+    address: str,
+    jdbc_options: dict[str, str] | None,
+    schema: StructType = RAW_EVENTS,
+) -> RawTable:
     if address.startswith("jdbc:"):
-        return raw_table_in(Database(spark, address, jdbc_options or {}))
-    return raw_table(spark, address)
+        return raw_table_in(Database(spark, address, jdbc_options or {}), schema)
+    return raw_table(spark, address, schema)
 
 
 def _events(spark: SparkSession, path: str) -> DataFrame:

@@ -40,7 +40,8 @@ def without_valid_bodies(parsed: DataFrame) -> DataFrame:
 def answer_requests(parsed: DataFrame, scorer: Scorer, model_version: str) -> DataFrame:
     """One answer per parsed request: a prediction with its five factors, or the errors.
 
-    There is no shuffle and no state, so tables and streams are answered alike.
+    A request whose scoring fails has the status `error`, its customer and an `error_text`. There
+    is no shuffle and no state, so tables and streams are answered alike.
     """
 
     def for_display(factor: Column) -> Column:
@@ -53,34 +54,52 @@ def answer_requests(parsed: DataFrame, scorer: Scorer, model_version: str) -> Da
         "top_risk_factors": F.transform("factors", for_display),
         "model_version": F.lit(model_version),
     }
-    requests = request_vectors(without_valid_bodies(parsed))
-    requests = requests.withColumn("features", F.when(is_valid(), F.col("features")))
-    return scorer.with_top_factors(requests).select(
+    requests = _valid_vectors(without_valid_bodies(parsed))
+    return scorer.with_top_factors(requests, isolate=True).select(
         "request_id",
         "batch_id",
-        status().alias("status"),
+        "received_at",
+        _outcome().alias("status"),
         "errors",
         F.col("body").alias("invalid_body"),
+        "margin",
         *[F.when(is_valid(), value).alias(name) for name, value in response.items()],
+        "error_text",
     )
 
 
 def log_lines(parsed: DataFrame, scorer: Scorer, model_version: str) -> DataFrame:
-    """A prediction log line per request, from which service health and score drift are measured.
+    """The `call_log` of parsed requests, which are scored for it but not explained."""
+    scored = scorer.with_margin(_valid_vectors(parsed.drop("body")))
+    return call_log(scored.withColumn("status", _outcome()), model_version)
+
+
+def call_log(answers: DataFrame, model_version: str) -> DataFrame:
+    """A prediction log line per answer, from which service health and score drift are measured.
 
     A line bears its request's time. Rows that are scored in bulk have no latency of their own.
     """
-    return request_vectors(parsed.drop("body")).select(
+    return answers.select(
         F.col("request_id").alias("prediction_id"),
         F.col("received_at").alias("logged_at"),
         F.when(is_valid(), F.col("customer_id")).alias("customer_id"),
-        status().alias("status"),
+        "status",
         F.lit(model_version).alias("model_version"),
-        F.when(is_valid(), probability(scorer.margin("features"))).alias("churn_probability"),
+        probability(F.col("margin")).alias("churn_probability"),
         F.lit(None).cast("double").alias("latency_ms"),
+        "batch_id",
+        "error_text",
     )
 
 
+def _valid_vectors(parsed: DataFrame) -> DataFrame:
+    return request_vectors(parsed).withColumn("features", F.when(is_valid(), F.col("features")))
+
+
+def _outcome() -> Column:
+    return F.when(F.isnotnull("error_text"), "error").otherwise(status())
+
+
 def batch_totals(answers: DataFrame) -> DataFrame:
     """How many requests each batch call held, and how they fared."""
     return (
@@ -90,6 +109,7 @@ def batch_totals(answers: DataFrame) -> DataFrame:
             F.count("*").alias("total"),
             F.count_if(F.col("status") == "success").alias("success_count"),
             F.count_if(F.col("status") == "invalid").alias("invalid_count"),
+            F.count_if(F.col("status") == "error").alias("error_count"),
         )
     )
 

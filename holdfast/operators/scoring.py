@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from holdfast.functions.isolation import apply_kernel
 from holdfast.functions.vectors import as_matrix, as_vectors
 from holdfast.models.ensemble import TreeEnsemble
 from holdfast.models.shapley import base_value, shapley_values
@@ -20,6 +23,16 @@ from holdfast.session import send_to_executors
 MAX_MODEL_NODES = 2_050_000
 TOP_FACTORS = 5
 
+_SCORED = pa.struct({"margin": pa.float64(), "error_text": pa.string()})
+_EXPLAINED = pa.struct(
+    {
+        "margin": pa.float64(),
+        "positions": pa.list_(pa.int32()),
+        "impacts": pa.list_(pa.float64()),
+        "error_text": pa.string(),
+    }
+)
+
 
 class Scorer:
     """A model that has been sent to the executors once. No method shuffles the rows."""
@@ -27,6 +40,7 @@ class Scorer:
     def __init__(self, spark: SparkSession, model: TreeEnsemble):
         self.model = model
         self._shared = send_to_executors(spark, model)
+        self._guard = lambda inputs: None
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame) -> Scorer:
@@ -34,6 +48,15 @@ class Scorer:
         table = collect_bounded(nodes.drop("model_path"), MAX_MODEL_NODES, "the model")
         return cls(nodes.sparkSession, TreeEnsemble.from_nodes(table))
 
+    def guarded_by(self, guard: Callable[[np.ndarray], None]) -> Scorer:
+        """This model, with a `guard` that may fail `with_margin` and `with_top_factors` by raising.
+
+        It sees each matrix of inputs before the model does.
+        """
+        guarded = copy(self)
+        guarded._guard = guard
+        return guarded
+
     @property
     def base_value(self) -> float:
         return base_value(self.model)
@@ -58,27 +81,48 @@ class Scorer:
 
         return contributions(features)
 
-    def with_top_factors(self, rows: DataFrame, count: int = TOP_FACTORS) -> DataFrame:
+    def with_margin(self, rows: DataFrame) -> DataFrame:
+        """Add `margin`, or `error_text` where scoring a row fails. Null `features` give nulls."""
+        shared, guard = self._shared, self._guard
+
+        @F.arrow_udf(from_arrow_type(_SCORED))
+        def score(vectors: pa.Array) -> pa.Array:
+            model = shared.value
+
+            def kernel(inputs: np.ndarray) -> list[pa.Array]:
+                guard(inputs)
+                return [pa.array(model.margins(inputs))]
+
+            return apply_kernel(kernel, vectors, _SCORED, isolate=True)
+
+        return rows.withColumn("_scored", score("features")).select(*rows.columns, "_scored.*")
+
+    def with_top_factors(
+        self, rows: DataFrame, count: int = TOP_FACTORS, isolate: bool = False
+    ) -> DataFrame:
         """Add `margin` and `factors`: the `features` that move it most, strongest first.
 
         Ties go to the earlier feature, and an impact of zero counts as lowering the risk. A row
-        with null `features` costs nothing and gets nulls.
+        with null `features` costs nothing and gets nulls. With `isolate`, a row whose scoring
+        fails gets an `error_text` instead of failing the job.
         """
-        shared = self._shared
+        shared, guard = self._shared, self._guard
 
-        @F.arrow_udf("margin double, positions array<int>, impacts array<double>")
+        @F.arrow_udf(from_arrow_type(_EXPLAINED))
         def explain(vectors: pa.Array) -> pa.Array:
-            is_given = vectors.is_valid().to_numpy(zero_copy_only=False)
-            inputs = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(FEATURES))
-            values = shapley_values(shared.value, inputs)
-            top = np.argsort(-np.abs(values), axis=1, kind="stable")[:, :count]
-            fields = {
-                "margin": pa.array(shared.value.margins(inputs)),
-                "positions": as_vectors(top.astype(np.int32)),
-                "impacts": as_vectors(np.take_along_axis(values, top, axis=1)),
-            }
-            explained = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-            return explained.take(pa.array(np.cumsum(is_given) - 1, mask=~is_given))
+            model = shared.value
+
+            def kernel(inputs: np.ndarray) -> list[pa.Array]:
+                guard(inputs)
+                values = shapley_values(model, inputs)
+                top = np.argsort(-np.abs(values), axis=1, kind="stable")[:, :count]
+                return [
+                    pa.array(model.margins(inputs)),
+                    as_vectors(top.astype(np.int32)),
+                    as_vectors(np.take_along_axis(values, top, axis=1)),
+                ]
+
+            return apply_kernel(kernel, vectors, _EXPLAINED, isolate)
 
         def factor(position: Column, impact: Column) -> Column:
             direction = F.when(impact > 0, "increases_churn_risk").otherwise("decreases_churn_risk")
@@ -93,6 +137,7 @@ class Scorer:
             *rows.columns,
             "_top.margin",
             F.zip_with("_top.positions", "_top.impacts", factor).alias("factors"),
+            "_top.error_text",
         )
 
     def importance(self, matrix: DataFrame) -> DataFrame:

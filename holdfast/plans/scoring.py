@@ -14,12 +14,13 @@ from holdfast.functions.risk import probability
 from holdfast.operators.answers import (
     answer_requests,
     batch_totals,
-    log_lines,
+    call_log,
     request_vectors,
     score_features,
     without_valid_bodies,
 )
 from holdfast.operators.frames import collect_bounded
+from holdfast.operators.monitoring import STATUSES
 from holdfast.operators.ordered import with_band
 from holdfast.operators.requests import parse_requests, valid_requests
 from holdfast.operators.scoring import Scorer
@@ -37,8 +38,8 @@ _REQUESTS_PER_TASK = 200_000
 def score_requests(requests: DataFrame, model: ServingModel, destination: str) -> DataFrame:
     """Write `answers` and `batch_totals` under a new folder, and return the answers.
 
-    Answers lie in the order of their batch and request. An invalid request gets its errors and
-    does not affect the rest of its batch, and a batch of any size is spread over many tasks.
+    Answers lie in the order of their batch and request. An invalid or failed request gets its
+    errors and does not affect the rest of its batch. A batch of any size is spread over many tasks.
     Requests are parsed before they are put in order, so only their numbers are shuffled.
     """
     spark, order = requests.sparkSession, ["batch_id", "request_id"]
@@ -49,18 +50,21 @@ def score_requests(requests: DataFrame, model: ServingModel, destination: str) -
         answers = answer_requests(in_order, model.scorer, model.version)
         answers = _stored(answers, f"{destination}/answers")
     batch_totals(answers).write.parquet(f"{destination}/batch_totals")
-    logger.info("Answered %d requests with the model at %s", answers.count(), model.path)
+    logger.info("Answered with the model at %s: %s", model.path, status_counts(answers))
     return answers
 
 
-def log_predictions(requests: DataFrame, model: ServingModel, log: AppendTable) -> None:
-    """Add a line to the monitoring jobs' prediction log for each request that has none yet.
+def status_counts(answers: DataFrame) -> dict[str, int]:
+    """The numbers of successes, errors and invalid requests."""
+    return dict.fromkeys(STATUSES, 0) | dict(answers.groupBy("status").count().collect())
+
+
+def log_answers(answers: DataFrame, model: ServingModel, log: AppendTable) -> None:
+    """Add a line to the monitoring jobs' prediction log for each stored answer that has none yet.
 
     Lines are identified by request id, so the log must not hold lines numbered in another way.
     """
-    logged = log.read().withColumnRenamed("prediction_id", "request_id")
-    unlogged = parse_requests(absent_from(requests, logged, ["request_id"]))
-    log.append(log_lines(unlogged, model.scorer, model.version))
+    log.append(absent_from(call_log(answers, model.version), log.read(), ["prediction_id"]))
 
 
 def score_feature_table(features: DataFrame, model: ServingModel, destination: str) -> DataFrame:

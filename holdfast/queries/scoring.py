@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +21,22 @@ from holdfast.operators.requests import (
 )
 from holdfast.operators.scoring import feature_name
 from holdfast.operators.snapshots import extract_snapshots
+from holdfast.plans.calibration import calibrate_model, calibrated_risk, load_calibration
 from holdfast.plans.promotion import promote_if_better
-from holdfast.plans.scoring import replay_requests, score_feature_table, score_requests
+from holdfast.plans.scoring import log_answers, replay_requests, score_feature_table, score_requests
 from holdfast.plans.training import write_importance
 from holdfast.queries import WEEK_BEFORE
 from holdfast.queries.features import feature_matrix, feature_table
-from holdfast.sources.folder import read_raw_events, read_requests
+from holdfast.queries.ingestion import raw_table_copy
+from holdfast.schema import CALL_LOG, FEATURES
+from holdfast.sources.folder import read_raw_events, read_requests, read_table, table_path
 from holdfast.sources.registry import Registry
 from holdfast.sources.scratch import scratch_path
+from holdfast.sources.stores import quarantine_table
+from holdfast.sources.tables import AppendTable
 from holdfast.sources.topics import FolderTopic
+from holdfast.streaming.ingest import arrival_position
+from holdfast.streaming.risk import RiskKeeper, event_risk_table
 from holdfast.streaming.runner import finish, in_parts, replay
 from holdfast.streaming.scoring import read_responses, start_scoring
 
@@ -64,7 +72,34 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests each batch call held, and how many of them could be answered."""
     parsed = parse_requests(read_requests(spark, data_dir))
-    return answers.batch_totals(parsed.withColumn("status", answers.status()))
+    return answers.batch_totals(parsed.withColumn("status", answers.status())).drop("error_count")
+
+
+def scoring_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A failure drill: answer the requests while scoring fails for those with no total charges.
+
+    Returns the call log, in which those requests are errors and no other is affected.
+    """
+
+    def fail_without_charges(inputs: np.ndarray) -> None:
+        if not inputs[:, FEATURES.index("total_charges")].all():
+            raise ZeroDivisionError("Failure drill: total_charges is 0")
+
+    work, model = scratch_path(spark, "scoring"), Registry(spark, data_dir).load()
+    model = model._replace(scorer=model.scorer.guarded_by(fail_without_charges))
+    log = AppendTable(spark, table_path(work, "prediction_log"), CALL_LOG)
+    log_answers(score_requests(read_requests(spark, data_dir), model, work), model, log)
+    outcome = ("status", "customer_id", "model_version", "churn_probability", "error_text")
+    return log.read().select(F.col("prediction_id").alias("request_id"), "batch_id", *outcome)
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid request's probability and tier, as modelled and as corrected to observed churn."""
+    folder, model = scratch_path(spark, "calibrations"), Registry(spark, data_dir).load()
+    calibrate_model(feature_table(spark, data_dir), model, folder)
+    requests = answers.request_vectors(request_defaults(spark, data_dir))
+    scored = requests.withColumn("margin", model.scorer.margin("features"))
+    return calibrated_risk(scored, load_calibration(spark, model, folder))
 
 
 def request_scoring_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +132,17 @@ def stream_scoring_model_switch(
     return published.select("request_id", "customer_id", "model_path", "churn_probability")
 
 
+def event_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every customer's risk current over three deliveries from the topic, and return it."""
+    work, model = scratch_path(spark, "risk"), Registry(spark, data_dir).load()
+    table, rejects = event_risk_table(spark, f"{work}/risk"), quarantine_table(spark, f"{work}/bad")
+    keeper = RiskKeeper(raw_table_copy(spark, data_dir), model, table, _predictions(spark, work))
+    parts = in_parts(read_table(spark, data_dir, "topic_messages"), arrival_position(), parts=3)
+    for messages in replay(parts):
+        finish(keeper.start(messages, rejects, f"{work}/progress"))
+    return table.read()
+
+
 def _predictions(spark: SparkSession, work: str) -> FolderTopic:
     return FolderTopic(spark, f"{work}/predictions")
 

@@ -17,7 +17,7 @@ RESPONSE = """
     request_id bigint, batch_id bigint, customer_id string, churn_probability double,
     predicted_churn boolean, risk_tier string,
     top_risk_factors array<struct<feature string, impact double, direction string, value double>>,
-    model_version string, model_path string
+    model_version string, error_text string, model_path string
 """
 
 
@@ -39,7 +39,7 @@ def start_scoring(
     parsed = parse_requests(requests)
     responses = (
         answer_requests(parsed.where(is_valid()), model.scorer, model.version)
-        .drop("status", "errors", "invalid_body")
+        .drop("received_at", "status", "errors", "invalid_body", "margin")
         .withColumn("model_path", F.lit(model.path))
     )
     rejects = parsed.where(~is_valid()).select(*requests.columns, "errors")

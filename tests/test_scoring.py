@@ -142,7 +142,7 @@ def test_answers_have_predictions_with_factors_or_errors(spark, model, tmp_path)
     ]
     assert invalid["errors"] == [{"field_name": "nps_score", "problem": "range"}]
     assert invalid["customer_id"] is invalid["top_risk_factors"] is invalid["risk_tier"] is None
-    assert spark.read.parquet(f"{tmp_path}/batch_totals").collect() == [(4, 3, 2, 1)]
+    assert spark.read.parquet(f"{tmp_path}/batch_totals").collect() == [(4, 3, 2, 1, 0)]
 
 
 def test_a_batch_of_any_size_is_answered_in_order(spark, model, tmp_path):
