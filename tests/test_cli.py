@@ -160,3 +160,41 @@ def test_the_streams_around_serving(spark, small_data, tmp_path, inputs, run):
         ),
     }
     assert sizes == {name: len(expected(small_data, name)) for name in sizes}
+
+
+def test_a_stored_calibration_is_applied_when_scoring(spark, small_data, tmp_path, inputs, run):
+    folders = ("requests", "destination", "calibrations")
+    with pytest.raises(FileNotFoundError):
+        run("score", *folders, registry=small_data)
+    pq.write_table(run_sql(small_data, statement("feature_table")), tmp_path / "features")
+    run("calibrate", "features", "calibrations", registry=small_data)
+    run("score", *folders, registry=small_data)
+    calibrated = spark.read.parquet(f"{tmp_path}/destination/calibrated").dropna()
+    assert calibrated.count() == len(expected(small_data, "serving_features"))
+
+
+def test_events_ingested_in_batches_can_be_backtested(spark, small_data, tmp_path, run):
+    run("publish", "topic", raw=f"{small_data}/raw_customer_events.parquet")
+    run("ingest-batches", "topic", "raw", "quarantine", "progress", batch_limit=300)
+    assert spark.read.parquet(f"{tmp_path}/raw").where("batch_no = 1").count() == 300
+    run("backtest", "raw", "destination", cutoffs=f"{AS_OF}, {AS_OF}")
+    (report,) = spark.read.parquet(f"{tmp_path}/destination/report").collect()
+    assert report.known_rows == 0
+    assert report.period_rows == len(expected(small_data, "feature_matrix"))
+
+
+def test_events_are_scored_from_empty_storage(spark, small_data, tmp_path, run):
+    run("publish", "topic", raw=f"{small_data}/raw_customer_events.parquet")
+    folders = ("topic", "raw", "quarantine", "destination", "predictions", "progress")
+    run("score-events", *folders, registry=small_data)
+    published = spark.read.parquet(f"{tmp_path}/predictions").selectExpr("string(msg_key)")
+    customers = {row["customer_id"] for row in expected(small_data, "scorable_snapshots")}
+    assert sorted(key for (key,) in published.collect()) == sorted(customers)
+
+
+def test_drift_is_checked_as_of_now_before_training(small_data, tmp_path, run):
+    table = run_sql(small_data, statement("feature_table"))
+    pq.write_table(table, tmp_path / "features")
+    figures = json.loads(run("check-and-train", "features", "registry", budget=BUDGET))
+    assert (figures["feature_rows"], figures["baseline_rows"]) == (table.num_rows, 0)
+    assert figures["psi_nps_score"] is None and figures["test_auc_roc"] > 0.5
