@@ -8,7 +8,6 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-import logging
 import pkgutil
 import signal
 import threading
@@ -20,6 +19,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.commands import CommandLine
 from holdfast.functions.histograms import DRIFT_THRESHOLD
 from holdfast.functions.times import now
 from holdfast.models.selection import Budget
@@ -35,7 +35,6 @@ from holdfast.plans.promotion import promote_if_better
 from holdfast.plans.scoring import log_answers, score_feature_table, score_requests
 from holdfast.plans.training import train as train_model
 from holdfast.schema import CALL_LOG, NUMBERED_EVENTS, PREDICTION_LOG, RAW_EVENTS, REQUESTS
-from holdfast.session import start_session
 from holdfast.sources.database import CONNECTIONS, Database
 from holdfast.sources.registry import Registry
 from holdfast.sources.stores import (
@@ -384,32 +383,7 @@ _OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job = options.pop("job")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    result = job(SparkSession.getActiveSession() or start_session(job.__name__), **options)
-    if result is not None:
-        print(result)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="holdfast", description="Customer-retention jobs.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
-        name = job.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        _spark, *parameters = inspect.signature(job).parameters.values()
-        for parameter in parameters:
-            required = parameter.default is parameter.empty
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                required=required,
-                default=None if required else parameter.default,
-                **_OPTIONS[parameter.name],
-            )
-    return parser
+    CommandLine("holdfast", "Customer-retention jobs.", JOBS, _OPTIONS).run(arguments)
 
 
 def _raw(
