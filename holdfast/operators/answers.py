@@ -74,7 +74,7 @@ def log_lines(parsed: DataFrame, scorer: Scorer, model_version: str) -> DataFram
     return call_log(scored.withColumn("status", _outcome()), model_version)
 
 
-def call_log(answers: DataFrame, model_version: str) -> DataFrame:
+def call_log(answers: DataFrame, model_version: Column | str) -> DataFrame:
     """A prediction log line per answer, from which service health and score drift are measured.
 
     A line bears its request's time. Rows that are scored in bulk have no latency of their own.

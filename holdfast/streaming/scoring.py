@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from holdfast.operators.answers import answer_requests, log_lines
+from holdfast.operators.answers import answer_requests, call_log
 from holdfast.operators.messages import keyed_json
 from holdfast.operators.requests import is_valid, parse_requests
+from holdfast.schema import REQUESTS
 from holdfast.sources.registry import ServingModel
 from holdfast.sources.topics import Topic
-from holdfast.streaming.runner import start, to_folder
+from holdfast.streaming.runner import finish, start, to_folder
 
 RESPONSE = """
     request_id bigint, batch_id bigint, customer_id string, churn_probability double,
@@ -32,24 +34,30 @@ def start_scoring(
 ) -> list[StreamingQuery]:
     """Publish a JSON response per valid request, keyed by customer, and quarantine the others.
 
-    With a `log_dir`, a prediction log is kept as well. Each output has a query of its own, so
-    each gets its sink's delivery guarantee. There is no state, so the job can be restarted with
-    another model.
+    With a `log_dir`, a prediction log is kept as well. Each request is parsed and scored once, into
+    a journal of answers in `progress_dir`. Every output follows that journal with a query of its
+    own, so the outputs agree and each has its sink's delivery guarantee; an answer may thus wait
+    for two intervals. A restart with another model leaves the answers in the journal as they are.
     """
-    parsed = parse_requests(requests)
-    responses = (
-        answer_requests(parsed.where(is_valid()), model.scorer, model.version)
-        .drop("received_at", "status", "errors", "invalid_body", "margin")
-        .withColumn("model_path", F.lit(model.path))
+    journal = f"{progress_dir}/journal"
+    answers = answer_requests(parse_requests(requests), model.scorer, model.version).withColumns(
+        {"model_version": F.lit(model.version), "model_path": F.lit(model.path)}
     )
-    rejects = parsed.where(~is_valid()).select(*requests.columns, "errors")
+    scoring = start(to_folder(answers, journal), f"{progress_dir}/scoring", interval)
+    if not interval:
+        finish(scoring)
+
+    answers = requests.sparkSession.readStream.schema(answers.schema).parquet(journal)
+    responses = answers.where(is_valid()).select(StructType.fromDDL(RESPONSE).names)
+    rejects = answers.where(~is_valid()).withColumnRenamed("invalid_body", "body")
     writers = {
         "predictions": predictions.stream_writer(keyed_json(responses, "customer_id")),
-        "quarantine": to_folder(rejects, quarantine_dir),
+        "quarantine": to_folder(rejects.select(*REQUESTS.names, "errors"), quarantine_dir),
     }
     if log_dir:
-        writers["log"] = to_folder(log_lines(parsed, model.scorer, model.version), log_dir)
-    return [start(writer, f"{progress_dir}/{name}", interval) for name, writer in writers.items()]
+        writers["log"] = to_folder(call_log(answers, F.col("model_version")), log_dir)
+    outputs = [start(each, f"{progress_dir}/{name}", interval) for name, each in writers.items()]
+    return [scoring, *outputs]
 
 
 def read_responses(predictions: Topic) -> DataFrame:

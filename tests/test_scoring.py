@@ -19,7 +19,7 @@ from holdfast.plans.training import write_importance
 from holdfast.schema import FEATURES, MODEL_NODES, REQUESTS
 from holdfast.sources.registry import ServingModel
 from holdfast.sources.topics import FolderTopic
-from holdfast.streaming.runner import finish
+from holdfast.streaming.runner import finish, replay
 from holdfast.streaming.scoring import read_responses, start_scoring
 from tests.support import (
     REQUEST,
@@ -175,6 +175,35 @@ def test_the_stream_publishes_once_across_a_crash_and_a_model_switch(spark, mode
     assert (invalid.body, invalid.errors) == ("{cut", [("body", "malformed")])
 
 
+def test_an_output_that_fell_behind_gets_the_answers_as_they_were_given(spark, model, tmp_path):
+    topic, log = FolderTopic(spark, f"{tmp_path}/predictions"), f"{tmp_path}/log"
+    places = topic, f"{tmp_path}/invalid", f"{tmp_path}/progress"
+    (stream,) = replay([requests_frame(spark, [REQUEST, "{cut"])])
+    finish(start_scoring(stream, model, *places))
+    finish(start_scoring(stream, model._replace(version="Staging"), *places, log_dir=log))
+    lines = spark.read.parquet(log).orderBy("prediction_id").select("status", "model_version")
+    assert lines.collect() == [("success", "Production"), ("invalid", "Production")]
+    assert topic.read().count() == 1
+
+
+def test_a_running_stream_reads_its_requests_once_for_all_outputs(spark, model, tmp_path):
+    topic, log = FolderTopic(spark, f"{tmp_path}/predictions"), f"{tmp_path}/log"
+    arrivals = replay([requests_frame(spark, [REQUEST]), requests_frame(spark, [DISTRESSED], 1)])
+    places = topic, f"{tmp_path}/invalid", f"{tmp_path}/progress"
+    job = start_scoring(next(arrivals), model, *places, "200 milliseconds", log)
+    try:
+        next(arrivals)
+        for query in job:
+            query.processAllAvailable()
+        sources = [query.lastProgress.sources[0].description for query in job]
+    finally:
+        for query in job:
+            query.stop()
+    assert ["journal" in source for source in sources] == [False, True, True, True]
+    assert column(read_responses(topic), "request_id", "request_id") == [0, 1]
+    assert spark.read.parquet(log).count() == 2
+
+
 def test_importance_is_written_as_one_ranked_csv(spark, model, tmp_path):
     matrix = matrix_frame(spark, [[0, 70], [0, 10]], [0, 1])
     ranking = write_importance(model.scorer.importance(matrix), f"{tmp_path}/importance").collect()
