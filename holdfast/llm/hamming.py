@@ -54,6 +54,14 @@ class HammingIndex:
         """The largest distance at which no pair can be missed."""
         return self.chunks * (self.chunk_errors + 1) - 1
 
+    def miss_chance(self, similarity: float) -> float:
+        """How likely the signatures of sets of this similarity are to lie beyond the radius."""
+        size, differs = self.symbols, (1 - similarity) * 255 / 256
+        return sum(
+            math.comb(size, wrong) * differs**wrong * (1 - differs) ** (size - wrong)
+            for wrong in range(self.radius + 1, size + 1)
+        )
+
     def pack(self, symbols: np.ndarray) -> pa.Array:
         """Rows of bytes as signatures."""
         packed = np.zeros((len(symbols), self.chunks, 8), np.uint8)

@@ -27,6 +27,9 @@ from holdfast.sources.scratch import materialize
 
 _SHINGLES_PER_BLOCK = 400_000
 _CELLS_PER_PRODUCT = 2**22
+_MAX_MISS_CHANCE = 1 / 5_000
+# From narrow to wide. With chunks under five symbols, unrelated texts would fill the buckets.
+_INDEXES = (HammingIndex(20, 7), HammingIndex(24, 6), HammingIndex(28, 5), HammingIndex(60, 5))
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,7 @@ class MinHash:
     """Texts are linked if their sets of `width`-word shingles overlap by `min_percent` or more.
 
     With the default index a pair at exactly 85% lies beyond the radius 3 times in 100,000, and one
-    at 87% once in a million. A lower percentage calls for more and shorter chunks.
+    at 87% once in a million. For another percentage, let `at` choose the index.
     `slice_rows` and `block_rows` size the tasks that compare signatures and full sets.
     """
 
@@ -44,6 +47,14 @@ class MinHash:
     slice_rows: int = 1024
     block_rows: int = 512
 
+    @classmethod
+    def at(cls, min_percent: int) -> MinHash:
+        """With the narrowest index that misses at most 1 in 5,000 pairs right at the threshold."""
+        for index in _INDEXES:
+            if 0 < min_percent <= 100 and index.miss_chance(min_percent / 100) <= _MAX_MISS_CHANCE:
+                return cls(min_percent, index=index)
+        raise ValueError(f"No index finds an overlap of {min_percent}% reliably; choose 70 to 100")
+
     def sign(self, texts: pa.Array) -> list:
         """Each text's set size, both halves of a 128-bit digest of its set, and its signature."""
         sets, _ = shingles(texts, self.width).tally()

@@ -104,3 +104,26 @@ def test_dropping_keeps_one_row_of_each_class_with_all_its_columns(spark):
 
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_the_index_widens_as_the_threshold_falls():
+    chosen = {percent: MinHash.at(percent).index for percent in range(70, 101)}
+    assert (chosen[85], chosen[80]) == (HammingIndex(20, 7), HammingIndex(24, 6))
+    radii = [index.radius for index in chosen.values()]
+    assert radii == sorted(radii, reverse=True)
+    for percent in (-5, 0, 69, 101):
+        with pytest.raises(ValueError):
+            MinHash.at(percent)
+
+
+def test_real_signatures_are_missed_as_often_as_predicted():
+    minhash, pairs = MinHash(width=1), 2000
+    texts = [
+        " ".join(f"{pair}-{word}" for word in range(first, first + 85))
+        for pair in range(pairs)
+        for first in (0, 15)
+    ]
+    signatures = minhash.sign(pa.array(texts))[-1]
+    symbols = signatures.flatten().to_numpy().view(np.uint8).reshape(pairs, 2, -1)
+    missed = (symbols[:, 0] != symbols[:, 1]).sum(1) > minhash.index.radius
+    assert missed.mean() == pytest.approx(minhash.index.miss_chance(0.7), abs=0.04)
