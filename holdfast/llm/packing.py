@@ -23,6 +23,7 @@ from holdfast.llm.lookups import cuts_passed, long_array
 from holdfast.llm.terms import offsets_of, places_within
 from holdfast.llm.tokens import TextTokenizer
 from holdfast.operators.ordered import numbered
+from holdfast.sources.folder import table_path
 from holdfast.sources.scratch import materialize
 
 
@@ -123,6 +124,15 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
     return sequences.select("sequence_id", padded.alias("ids"), lengths)
 
 
+def write_sequences(
+    docs: DataFrame, tokenizer: TextTokenizer, folder: str, capacity: int, end_id: int, pad_id: int
+) -> None:
+    """Write two new tables: the padded `sequences`, and the `pieces` that say what lies where."""
+    packed = pack(cut_into_pieces(docs, tokenizer, capacity, end_id), capacity)
+    assemble_sequences(packed, capacity, pad_id).write.parquet(table_path(folder, "sequences"))
+    packed.drop("ids").write.parquet(table_path(folder, "pieces"))
+
+
 def _slots(patterns: list[Pattern]) -> Iterator[Slots]:
     """The places that the patterns hold for pieces ranked from 1 by ascending length."""
     by_length, sequence, rank = defaultdict(list), 0, 1

@@ -31,6 +31,7 @@ MIN_QUALITY = 0.3
 SHARDS = 40
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
+PADDING = 0
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 

@@ -38,6 +38,16 @@ def table(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def unpacked(folder):
+    """Each document's token ids, put together again from written sequences."""
+    sequences = {row["sequence_id"]: row["ids"] for row in table(folder, "sequences")}
+    ids = {}
+    for piece in sorted(table(folder, "pieces"), key=lambda piece: piece["start"]):
+        own = sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
+        ids.setdefault(piece["doc_id"], []).extend(own)
+    return ids
+
+
 def prose(words, seed, lang="en"):
     draw = random.Random(seed)
     return " ".join(
