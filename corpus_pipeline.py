@@ -14,14 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import DOCUMENT_COLUMNS, is_held_out, read_corpus, read_documents
-from holdfast.llm.hamming import HammingIndex
 from holdfast.llm.language import UNDETERMINED, fit_languages
 from holdfast.llm.minhash import MinHash, drop_near_duplicates
+from holdfast.llm.packing import write_sequences
 from holdfast.llm.quality import fit_quality, text_statistics
-from holdfast.llm.queries import MIN_QUALITY, packing_plan
+from holdfast.llm.queries import (
+    END_OF_DOCUMENT,
+    MIN_QUALITY,
+    PADDING,
+    SEQUENCE_TOKENS,
+    WORD_VOCABULARY,
+    packing_plan,
+)
 from holdfast.llm.secret_scan import MASK, Ledger
+from holdfast.llm.tokens import TextTokenizer, tokenizer_file
 from holdfast.session import start_session
-from holdfast.sources.folder import spread
+from holdfast.sources.folder import spread, table_path
 from holdfast.sources.scratch import scratch_path, scratch_scope
 
 
@@ -49,9 +57,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows without words or without an id all stay; of rows that share an id, one does.
     """
-    # With this index, a pair at exactly 80% is missed once in 10,000 times.
-    index = HammingIndex(chunks=24, chunk_symbols=6)
-    return drop_near_duplicates(_documents(docs), MinHash(min_percent=80, index=index))
+    return drop_near_duplicates(_documents(docs), MinHash.at(80))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,12 +83,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents.
+    """Apply the stages to the folder's documents, and say where each piece of them is packed."""
+    return _through(STAGES, spark, sf_dir)
 
-    Each result is stored on shared storage, and the stage's working tables are then discarded.
-    """
+
+def export(spark: SparkSession, sf_dir: str, destination: str) -> None:
+    """Write the cleaned `documents`, the `sequences` of their token ids, and the `pieces`."""
+    tokenizer = TextTokenizer.load(tokenizer_file(WORD_VOCABULARY))
+    _through(STAGES[:-1], spark, sf_dir).write.parquet(table_path(destination, "documents"))
+    cleaned = read_documents(spark, destination)
+    write_sequences(cleaned, tokenizer, destination, SEQUENCE_TOKENS, END_OF_DOCUMENT, PADDING)
+
+
+def _through(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store each stage's result on shared storage, and then discard its working tables."""
     docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         path = scratch_path(spark, name)
         with scratch_scope(spark):
             stage(spark, docs, sf_dir).write.parquet(path)
@@ -99,4 +115,4 @@ if __name__ == "__main__":
     parser.add_argument("corpus_folder")
     parser.add_argument("destination")
     given = parser.parse_args()
-    run(start_session("corpus"), given.corpus_folder).write.parquet(given.destination)
+    export(start_session("corpus"), given.corpus_folder, given.destination)
