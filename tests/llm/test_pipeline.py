@@ -1,9 +1,12 @@
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from holdfast.llm.corpus import DOCUMENT_COLUMNS
+from holdfast.llm.queries import WORD_VOCABULARY
+from holdfast.llm.tokens import tokenizer_file
 from holdfast.sources.scratch import materialize
-from tests.llm.support import ODD_TEXTS, documents, edited, table
+from tests.llm.support import ODD_TEXTS, documents, edited, table, unpacked
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -48,3 +51,14 @@ def test_a_whole_run_keeps_good_documents_once_and_no_junk(spark, small_data):
     assert len({texts[doc_id] for doc_id in packed}) == len(packed) > 0.7 * len(texts)
     junk = {label["doc_id"] for label in table(small_data, "labels") if not label["quality"]}
     assert not junk & packed
+
+
+def test_an_export_holds_the_masked_documents_and_all_their_tokens(spark, data, tmp_path):
+    corpus_pipeline.export(spark, data, str(tmp_path))
+    texts = {doc["doc_id"]: doc["text"] for doc in table(tmp_path, "documents")}
+    assert any("[SECRET]" in text for text in texts.values())
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(WORD_VOCABULARY)))
+    assert unpacked(tmp_path) == {
+        doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        for doc_id, text in texts.items()
+    }
