@@ -94,12 +94,15 @@ class Ledger:
 
     def unseen(self, versions: DataFrame) -> DataFrame:
         """(blob, missing) for the blobs of `versions` that some rule versions have yet to scan."""
-        done = self.entries().groupBy("blob").agg(F.collect_set("rule_version").alias("done"))
+        blobs = versions.select(blob_of(text_or_empty()).alias("blob")).distinct()
+        known = self.entries()
+        if not known.isEmpty():
+            blobs = materialize(blobs)
+            known = _narrowed(known, blobs)
+        done = known.groupBy("blob").agg(F.collect_set("rule_version").alias("done"))
         wanted = F.lit(self._versions)
         return (
-            versions.select(blob_of(text_or_empty()).alias("blob"))
-            .distinct()
-            .join(done, "blob", "left")
+            blobs.join(done, "blob", "left")
             .select("blob", F.coalesce(F.array_except(wanted, "done"), wanted).alias("missing"))
             .where(F.size("missing") > 0)
         )
@@ -111,9 +114,8 @@ class Ledger:
             return
         text = text_or_empty()
         texts = versions.select(blob_of(text).alias("blob"), text.alias("text"))
-        # When little is new, known texts are dropped before the shuffle.
-        if not self.entries().isEmpty() and fits_broadcast(unseen.select("blob")):
-            texts = texts.join(F.broadcast(unseen.select("blob")), "blob", "left_semi")
+        if not self.entries().isEmpty():
+            texts = _narrowed(texts, unseen.select("blob"))
         work = texts.dropDuplicates(["blob"]).join(unseen, "blob")
         self._scanned(work).write.mode("append").parquet(self.path)
 
@@ -181,6 +183,11 @@ class Ledger:
         )
 
 
+def _narrowed(rows: DataFrame, blobs: DataFrame) -> DataFrame:
+    """If the stored `blobs` measure small, drop the rows of all others ahead of a shuffle."""
+    return rows.join(F.broadcast(blobs), "blob", "left_semi") if fits_broadcast(blobs) else rows
+
+
 def _matches(rule: Rule) -> Column:
     """Per match in `text`, the gap before it, its length and whether it counts; null for none."""
 
