@@ -163,3 +163,9 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     if fits_broadcast(wanted):
         known = F.broadcast(known.join(F.broadcast(wanted), keys, "left_semi").distinct())
     return rows.join(known, keys, "left_anti").select(rows.columns)
+
+
+def absent_from_log(rows: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`absent_from` for a log whose last key tends to rise, so that its older pages are skipped."""
+    lowest = rows.agg(F.min(keys[-1])).first()[0]
+    return absent_from(rows, log.where(F.col(keys[-1]) >= F.lit(lowest)), keys)

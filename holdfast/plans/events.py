@@ -16,7 +16,7 @@ from holdfast.operators.messages import (
     first_arrivals,
     rejected_messages,
 )
-from holdfast.operators.skew import absent_from
+from holdfast.operators.skew import absent_from, absent_from_log
 from holdfast.sources.key_index import KeyIndex
 from holdfast.sources.scratch import materialize
 from holdfast.sources.stores import RawTable
@@ -66,7 +66,7 @@ def merge_decoded(decoded: DataFrame, raw: RawTable, quarantine: AppendTable | N
 def sort_out(decoded: DataFrame, raw: RawTable, quarantine: AppendTable | None) -> DataFrame:
     """Quarantine the rejected messages, and return the first copy of each event `raw` lacks."""
     if quarantine and not decoded.where(F.isnotnull("reason")).isEmpty():
-        quarantine.append(absent_from(rejected_messages(decoded), quarantine.read(), ARRIVAL))
+        quarantine.append(absent_from_log(rejected_messages(decoded), quarantine.read(), ARRIVAL))
     return materialize(not_yet_in(raw, first_arrivals(accepted_events(decoded))))
 
 

@@ -24,7 +24,7 @@ from holdfast.operators.monitoring import STATUSES
 from holdfast.operators.ordered import with_band
 from holdfast.operators.requests import parse_requests, valid_requests
 from holdfast.operators.scoring import Scorer
-from holdfast.operators.skew import absent_from
+from holdfast.operators.skew import absent_from_log
 from holdfast.operators.versions import FALLBACK, PRODUCTION
 from holdfast.sources.registry import MAX_LOG_ROWS, Registry, ServingModel
 from holdfast.sources.scratch import materialize, scratch_scope
@@ -64,7 +64,7 @@ def log_answers(answers: DataFrame, model: ServingModel, log: AppendTable) -> No
 
     Lines are identified by request id, so the log must not hold lines numbered in another way.
     """
-    log.append(absent_from(call_log(answers, model.version), log.read(), ["prediction_id"]))
+    log.append(absent_from_log(call_log(answers, model.version), log.read(), ["prediction_id"]))
 
 
 def score_feature_table(features: DataFrame, model: ServingModel, destination: str) -> DataFrame:

@@ -13,7 +13,7 @@ from holdfast.operators.features import build_features, features_since
 from holdfast.operators.ordered import look_back, numbered
 from holdfast.operators.requests import parse_requests
 from holdfast.operators.scoring import Scorer
-from holdfast.operators.skew import absent_from, hot_keys, join_lookup
+from holdfast.operators.skew import absent_from, absent_from_log, hot_keys, join_lookup
 from holdfast.queries import AS_OF, features, ingestion, scoring
 from holdfast.sources.folder import read_table, spread
 from holdfast.sources.key_index import KeyIndex
@@ -108,6 +108,14 @@ def test_stored_keys_are_not_shuffled_for_a_large_batch(spark, tmp_path, as_if_l
     assert few.collect() == [("4000",)] and table.read().count() == 4000
 
 
+def test_a_log_is_searched_only_from_the_batchs_lowest_position(spark, plan_of):
+    log = materialize(spark.range(1000))
+    new = absent_from_log(spark.sql("VALUES 998L, 1000L, NULL AS batch(id)"), log, ["id"])
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,998\)", plan_of(new, "formatted"))
+    assert {row.id for row in new.collect()} == {1000, None}
+    assert absent_from_log(spark.sql("SELECT bigint(NULL) AS id"), log, ["id"]).count() == 1
+
+
 def test_recent_features_are_read_with_a_pushed_filter(spark, small_data, plan_of):
     events = read_table(spark, small_data, "raw_customer_events")
     plan = plan_of(features_since(events, baseline_start(AS_OF)), "formatted")
