@@ -97,19 +97,46 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, shape):
     assert (distances <= np.repeat(limits, 5) * (1 + 1e-12)).mean() >= 0.9
 
 
-def test_approximate_visits_stay_flat_as_the_rows_grow_tenfold():
+def test_approximate_visits_in_a_pass_stay_flat_as_the_rows_grow_tenfold():
     for size, depth in ((8_000, 5), (80_000, 8)):
         clouds = point_clouds(size)
         evenly_spread, stretched = clouds["round"], clouds["stretched"]
         boxes, radius = Boxes.fit(evenly_spread, depth), np.full(200, 5.0)
         assert len(boxes.within(evenly_spread[:200], radius)[0]) > 0.9 * 200 * 2**depth
-        assert len(boxes.within(evenly_spread[:200], radius, APPROXIMATE)[0]) <= 200 * MAX_VISITS
+        passes = boxes.passes(evenly_spread[:200], radius, APPROXIMATE)
+        assert all(np.bincount(rows).max() <= MAX_VISITS for rows, _ in passes)
+        in_reach = zip(*boxes.within(evenly_spread[:200], radius * APPROXIMATE))
+        assert sorted(visit for each in passes for visit in zip(*each)) == sorted(in_reach)
 
         *_, distances = nearest(stretched[:200], stretched, 6, np.full(200, np.inf), APPROXIMATE)
         limits = [brute_force(stretched, row, 5, without_self=True)[1][-1] for row in range(200)]
         assert (distances <= np.repeat(limits, 6) * (1 + 1e-12)).mean() >= 0.95
 
 
+def test_the_approximate_search_within_a_task_looks_into_every_box_in_reach():
+    points = point_clouds(80_000)["round"]
+    *_, distances = nearest(points[:200], points, 6, np.full(200, np.inf), APPROXIMATE)
+    assert_nearly_exact(distances.reshape(-1, 6)[:, 1:], points)
+
+
+def test_approximate_neighbours_come_from_every_cell_in_reach(spark):
+    points = point_clouds(80_000)["round"]
+    matrix = matrix_frame(spark, points, [1] * len(points))
+    found = nearest_neighbours(matrix, reach=APPROXIMATE).toArrow().to_pandas()
+    assert len(found) == len(found.drop_duplicates(["event_id", "neighbour_id"])) == 5 * len(points)
+    distances = found.pivot(index="event_id", columns="neighbour_rank", values="distance")
+    assert_nearly_exact(distances.loc[[f"e{row:04d}" for row in range(200)]].to_numpy(), points)
+
+
+def assert_nearly_exact(distances, points):
+    """`distances` are those from each of the first points to its five neighbours."""
+    rows = range(len(distances))
+    limits = np.array([brute_force(points, row, 5, without_self=True)[1] for row in rows])
+    limits *= 1 + 1e-12
+    assert (distances <= limits[:, -1:]).mean() >= 0.9
+    assert (distances <= limits / APPROXIMATE).all()
+
+
 def test_approximate_neighbours_of_the_feature_matrix(spark, data):
     exact = {
         (row["event_id"], row["neighbour_id"]) for row in expected(data, "minority_neighbours")
