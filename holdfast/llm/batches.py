@@ -28,14 +28,16 @@ def text_or_empty(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices whose working arrays fit the processor's cache."""
     for batch in batches:
         sizes = np.full(batch.num_rows, _ROW_BYTES)
         for values in batch.columns:
             if values.type in (pa.string(), pa.large_string()):
                 sizes += pc.binary_length(values).fill_null(0).to_numpy()
-        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _SLICE_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
 
@@ -46,6 +48,7 @@ def map_rows(
     inputs: Sequence[Column],
     outputs: str,
     keep: Sequence[str],
+    slice_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
     """The `keep` columns of each row, then the `outputs` that `kernel` makes of its `inputs`.
 
@@ -61,7 +64,7 @@ def map_rows(
     shipped, names = send_to_executors(rows.sparkSession, kernel), schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, slice_bytes):
             made = shipped.value(*part.columns[width:])
             yield pa.record_batch([*part.columns[:width], *made], names=names)
 

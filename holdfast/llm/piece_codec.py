@@ -14,10 +14,9 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from functools import cached_property, lru_cache
-from itertools import groupby, pairwise
+from itertools import count, groupby, pairwise
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,14 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from holdfast.llm.backtracking import WORD_END, Backtracker
 from holdfast.llm.batches import map_rows, text_or_empty
 from holdfast.llm.terms import Ragged, offsets_of
-from holdfast.llm.tokens import WordCache
 
 _SPACE_MARK = "▁"
-_WORD = re.compile(" +[^ ]*")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-_CACHED_PAIRS = 2**17
+_CACHED_PAIRS = 2**15
+_FIRST_LETTER = 1 + 256
+# The more text is encoded at a time, the more of its words are repeats.
+_SLICE_BYTES = 2 * 1024 * 1024
 _PROBE = "  Ünïcode ﬁne,\tＡ  2026 \U0001fae0\n<s> "
 
 
@@ -89,7 +90,8 @@ class PieceCodec:
 
         A null or empty text has no ids. A kept column named `ids` is replaced.
         """
-        return map_rows(docs, self._encoded, [text_or_empty()], "ids array<int>", keep)
+        outputs = "ids array<int>"
+        return map_rows(docs, self._encoded, [text_or_empty()], outputs, keep, _SLICE_BYTES)
 
     def decode_ids(self, rows: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The `keep` columns of every row and the text of its `ids`, as `decoded`.
@@ -103,19 +105,21 @@ class PieceCodec:
     def round_trip(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """`encode_texts` and `decode_ids` in one pass, to see what a corpus loses by encoding."""
         outputs = "ids array<int>, decoded string"
-        return map_rows(docs, self._there_and_back, [text_or_empty()], outputs, keep)
+        return map_rows(docs, self._there_and_back, [text_or_empty()], outputs, keep, _SLICE_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        spaced = (text.replace(_SPACE_MARK, " ") for text in texts.to_pylist())
-        ids = self._words.ids_of(_WORD.findall(" " + text) if text else () for text in spaced)
-        return pa.ListArray.from_arrays(ids.offsets.astype(np.int32), ids.values)
+        """Each distinct word of the texts is split once."""
+        words, first_words = _words_of(texts)
+        ids = self._word_ids(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = Ragged(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
         surfaces = pa.LargeListArray.from_arrays(ids.offsets, self._surfaces.take(ids.values))
         joined = pc.binary_join(surfaces, pa.scalar(b"", pa.large_binary())).to_pylist()
         is_silent = np.isin(ids.values, list(self.silent))
-        spoken, interrupted = ids.where(~is_silent), ids.count(is_silent) > 0
+        spoken = ids.where(~is_silent) if is_silent.any() else ids
+        interrupted = np.diff(spoken.offsets) < np.diff(ids.offsets)
         texts = []
         for row, data in enumerate(joined):
             runs = self._between_silences(lists[row].as_py()) if interrupted[row] else [data]
@@ -126,49 +130,27 @@ class PieceCodec:
 
     def split(self, word: str) -> list[str]:
         """The pieces of a word. A character that the vocabulary lacks stands for itself."""
-        longest = list(word)
-        for end, (back, piece) in self._automaton.iter(word):
-            longest[end - back] = piece
-        compatible, shorter = self._compatible, self._shorter
-        failed = bytearray(len(word) // 8 + 1)
-        pieces, at, piece = [], 0, longest[0]
-        while True:
-            end = at + len(piece)
-            is_open = not failed[end >> 3] >> (end & 7) & 1
-            if is_open and compatible(pieces[-1] if pieces else "", piece):
-                pieces.append(piece)
-                if end == len(word):
-                    return pieces
-                at, piece = end, longest[end]
-                continue
-            while len(piece) == 1:
-                failed[at >> 3] |= 1 << (at & 7)
-                piece = pieces.pop()
-                at -= len(piece)
-            piece = shorter[piece]
+        data = word.encode()
+        starts = np.flatnonzero(self._backtracker.split(np.frombuffer(data + WORD_END, np.uint8)))
+        cuts = [start for start in starts if data[start] & 0xC0 != 0x80]
+        return [data[start:end].decode() for start, end in pairwise([*cuts, len(data)])]
 
     def merged(self, text: str) -> list[str]:
         """Merge a short text by the book: the best-scoring neighbours first, leftmost on a tie."""
-        parts, score = list(text), self.scores.get
-        gains = [score(left + right, -math.inf) for left, right in pairwise(parts)]
-        while gains and (best := max(gains)) > -math.inf:
-            at = gains.index(best)
-            parts[at] += parts.pop(at + 1)
-            del gains[at]
-            if at > 0:
-                gains[at - 1] = score(parts[at - 1] + parts[at], -math.inf)
-            if at < len(gains):
-                gains[at] = score(parts[at] + parts[at + 1], -math.inf)
-        return parts
-
-    def _word_ids(self, word: str) -> list[int]:
-        ids = []
-        for piece in self.split(word):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids.extend(self.byte_ids[byte] for byte in piece.encode())
-        return ids
+        return _merged(text, self.scores)
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        nothing, end = (pa.scalar(value, words.type) for value in (b"", WORD_END))
+        data, offsets = _bytes_of(pc.binary_join_element_wise(words, nothing, end))
+        starting = self._backtracker.split(data)
+        starts = np.flatnonzero(starting)
+        ids = self._symbol_ids.take(starting[starts])
+        if (ids < 0).any():
+            counts = np.where(ids < 0, self._backtracker.sizes[starting[starts]], 1)
+            ids = np.repeat(ids, counts)
+            starts = np.repeat(starts - offsets_of(counts)[:-1], counts) + np.arange(len(ids))
+            ids[ids < 0] = np.take(self.byte_ids, data[starts[ids < 0]])
+        return pa.ListArray.from_arrays(np.searchsorted(starts, offsets).astype(np.int32), ids)
 
     def _between_silences(self, ids: list[int]) -> list[bytes]:
         """Bytes on either side of a control id do not join into a character."""
@@ -186,34 +168,34 @@ class PieceCodec:
         return [ids, self.decode(ids)]
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for piece in self._shorter:
-            automaton.add_word(piece, (len(piece) - 1, piece))
-        automaton.make_automaton()
-        return automaton
+    def _symbols(self) -> list[str]:
+        """The empty text, a stand-in for each byte of a foreign character, letters and pieces."""
+        letters = dict.fromkeys("".join(self.ids))
+        foreign = next(letter for letter in map(chr, count()) if letter not in letters)
+        return ["", *foreign * 256, *(letters | self.ids)]
 
     @cached_property
-    def _shorter(self) -> dict[str, str]:
-        """For each piece of several characters, its longest prefix that is a piece too."""
+    def _symbol_ids(self) -> np.ndarray:
+        """-1 for a letter that occurs in pieces but is none itself."""
+        own = [self.ids.get(text, -1) for text in self._symbols[_FIRST_LETTER:]]
+        return np.array([-1, *self.byte_ids, *own], np.int32)
 
-        def prefix_of(piece: str) -> str:
-            prefixes = (piece[:size] for size in range(len(piece) - 1, 1, -1))
-            return next(filter(self.ids.__contains__, prefixes), piece[0])
+    @cached_property
+    def _backtracker(self) -> Backtracker:
+        texts, scores = self._symbols, self.scores
+        numbers = dict(zip(texts[_FIRST_LETTER:], count(_FIRST_LETTER)))
 
-        return {piece: prefix_of(piece) for piece in self.ids if len(piece) > 1}
+        def prefix_of(piece: str) -> int:
+            prefixes = (piece[:size] for size in range(len(piece) - 1, 0, -1))
+            return next(filter(None, map(numbers.get, prefixes)), 0)
 
-    @cached_property
-    def _compatible(self):
         @lru_cache(_CACHED_PAIRS)
-        def compatible(left: str, right: str) -> bool:
-            return self.merged(left + right) == ([left, right] if left else [right])
-
-        return compatible
+        def compatible(left: int, right: int) -> bool:
+            pair = [texts[left], texts[right]] if left else [texts[right]]
+            return _merged("".join(pair), scores) == pair
 
-    @cached_property
-    def _words(self) -> WordCache:
-        return WordCache(self._word_ids)
+        pieces = [b"", *(bytes([byte]) for byte in range(256)), *map(str.encode, numbers)]
+        return Backtracker(pieces, list(map(prefix_of, texts)), compatible)
 
     @cached_property
     def _surfaces(self) -> pa.Array:
@@ -224,6 +206,40 @@ class PieceCodec:
         return frozenset(number for piece, number in self.ids.items() if piece.startswith(" "))
 
 
+def _words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, each with the spaces before it, and the offsets of the texts among them."""
+    plain = pc.replace_substring(texts.cast(pa.large_binary()), _SPACE_MARK, " ")
+    prefixed = pc.binary_replace_slice(plain, 0, 0, " ")
+    data, offsets = _bytes_of(pc.if_else(pc.greater(pc.binary_length(plain), 0), prefixed, plain))
+    is_space = data == ord(" ")
+    is_cut = np.append(is_space, True) & np.append(True, ~is_space)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return words.dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
+def _bytes_of(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The joined bytes and the offsets of a freshly computed array without nulls."""
+    offsets = offsets_of(pc.binary_length(values).to_numpy())
+    return np.frombuffer(values.buffers()[2] or b"", np.uint8)[: offsets[-1]], offsets
+
+
+def _merged(text: str, scores: dict[str, float]) -> list[str]:
+    parts, score = list(text), scores.get
+    gains = [score(left + right, -math.inf) for left, right in pairwise(parts)]
+    while gains and (best := max(gains)) > -math.inf:
+        at = gains.index(best)
+        parts[at] += parts.pop(at + 1)
+        del gains[at]
+        if at > 0:
+            gains[at - 1] = score(parts[at - 1] + parts[at], -math.inf)
+        if at < len(gains):
+            gains[at] = score(parts[at] + parts[at + 1], -math.inf)
+    return parts
+
+
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()
