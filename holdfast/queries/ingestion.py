@@ -104,14 +104,13 @@ def event_ingest_database(
     else:
         raw = raw_table(spark, f"{work}/raw", NUMBERED_EVENTS)
 
-    def append(rows: DataFrame) -> None:
-        raw.append(rows)
+    def confirm() -> None:
         if next(writes) == 0:
             raise ConnectionError(_DRILL)
 
     messages = stream_table(spark, data_dir, "topic_messages")
     rejects, progress = quarantine_table(spark, f"{work}/rejects"), f"{work}/progress"
-    finish(start_batched_ingest(messages, raw, rejects, progress, None, batch_limit, append))
+    finish(start_batched_ingest(messages, raw, rejects, progress, None, batch_limit, None, confirm))
     limit = F.lit(batch_limit).cast("long").alias("batch_limit")
     return raw.read().select("id", *EVENT_COLUMNS, "batch_no", limit)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.functions.times import instant, now
 from holdfast.operators.messages import ARRIVAL, decode_messages
 from holdfast.operators.ordered import numbered
+from holdfast.operators.skew import task_slots
 from holdfast.plans.events import not_yet_in, sort_out
 from holdfast.sources import files
 from holdfast.sources.scratch import materialize
@@ -26,6 +29,9 @@ BATCH_LIMIT = 500
 WRITE_ATTEMPTS = 3
 
 _RECORDS_PER_FOLDER = 1000
+_BATCHES_AT_A_TIME = 1000
+# A larger batch is worth a job of its own.
+_MAX_STAGED_ROWS = 10_000
 
 
 class Progress(NamedTuple):
@@ -41,9 +47,21 @@ class Progress(NamedTuple):
                 return cls(*map(int, path.rpartition("/")[2].split("-")))
         return cls()
 
-    def record(self, spark: SparkSession, progress_dir: str) -> None:
-        folder = f"{progress_dir}/batches/{self.batch_no // _RECORDS_PER_FOLDER:012d}"
-        files.write_text(spark, f"{folder}/{self.batch_no:015d}-{self.last_id}", "")
+    def record(
+        self, spark: SparkSession, progress_dir: str, replacing: Progress | None = None
+    ) -> None:
+        """Renaming the caller's own last record is far cheaper than making a file."""
+        if replacing and replacing._folder == self._folder:
+            files.rename(spark, replacing._path(progress_dir), self._path(progress_dir))
+        else:
+            files.write_text(spark, self._path(progress_dir), "")
+
+    @property
+    def _folder(self) -> str:
+        return f"batches/{self.batch_no // _RECORDS_PER_FOLDER:012d}"
+
+    def _path(self, progress_dir: str) -> str:
+        return f"{progress_dir}/{self._folder}/{self.batch_no:015d}-{self.last_id}"
 
     def caught_up_with(self, raw: RawTable) -> Progress:
         """Move past any rows that were stored by a write which was never recorded."""
@@ -60,12 +78,17 @@ def start_batched_ingest(
     interval: str | None = None,
     batch_limit: int = BATCH_LIMIT,
     append: Callable[[DataFrame], None] | None = None,
+    confirm: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Store every new event once in a numbered raw table, at most `batch_limit` in a write.
 
     What the topic delivers is decoded, deduplicated and numbered across the cluster in one go.
     Only the writes take turns, in order of arrival, so raise the limit as far as the table allows.
     Progress is recorded after each. `append` does the writing, and is the table's own by default.
+    `confirm` is called after each write, and fails it by raising.
+
+    For a table in files, one job prepares many small batches and stamps them with its time. A
+    batch's write then only moves its file into the table.
     """
     if batch_limit < 1:
         raise ValueError("A batch must hold at least one event")
@@ -78,24 +101,50 @@ def start_batched_ingest(
         # Stored in order of id, so that each batch reads only its own pages.
         queue = materialize(numbered(new, ARRIVAL, "n").withColumn("id", F.col("n") + done.last_id))
         while done.last_id < final_id:
-            after = Progress(done.batch_no + 1, min(done.last_id + batch_limit, final_id))
-            batch = queue.where(F.col("id").between(done.last_id + 1, after.last_id))
-            batch = batch.withColumn("batch_no", F.lit(after.batch_no).cast("long"))
-            _write(batch, raw, append or raw.append)
-            after.record(spark, progress_dir)
-            done = after
+            through = min(done.last_id + _BATCHES_AT_A_TIME * batch_limit, final_id)
+            batch_no = F.expr(f"{done.batch_no + 1} + (id - {done.last_id + 1}) div {batch_limit}")
+            ahead = _between(queue, done.last_id, through).withColumn("batch_no", batch_no)
+            done = store_batches(ahead, done, through)
+
+    def store_batches(ahead: DataFrame, done: Progress, through: int) -> Progress:
+        spark, recorded = ahead.sparkSession, None
+        with ExitStack() as cleanup:
+            move = None
+            if not append and isinstance(raw, AppendTable) and batch_limit <= _MAX_STAGED_ROWS:
+                # Retries keep this stamp, so that no later batch has an earlier one.
+                ahead = _stamped(ahead)
+                spread = ahead.repartition(task_slots(spark), "batch_no")
+                move = cleanup.enter_context(raw.staged(spread, "batch_no"))
+            while done.last_id < through:
+                after = Progress(done.batch_no + 1, min(done.last_id + batch_limit, through))
+                batch = partial(_between, ahead, done.last_id, after.last_id)
+                write(batch, move and partial(move, after.batch_no))
+                after.record(spark, progress_dir, replacing=recorded)
+                done = recorded = after
+        return done
+
+    def write(batch: Callable[[], DataFrame], move: Callable[[], None] | None) -> None:
+        """A failed write may have stored any of its rows, so a retry writes only the others."""
+        for attempt in range(1, WRITE_ATTEMPTS + 1):
+            lacking = materialize(not_yet_in(raw, batch())) if attempt > 1 else None
+            try:
+                if move and lacking is None:
+                    move()
+                else:
+                    (append or raw.append)(_stamped(batch() if lacking is None else lacking))
+                confirm()
+                return
+            except Exception as error:
+                if attempt == WRITE_ATTEMPTS:
+                    raise
+                logger.warning("Retrying a write that failed: %s", error)
 
     return start(for_each_batch(messages, store), f"{progress_dir}/topic", interval)
 
 
-def _write(batch: DataFrame, raw: RawTable, append: Callable[[DataFrame], None]) -> None:
-    """A failed write may have stored any of its rows, so a retry writes only the others."""
-    for attempts_left in reversed(range(WRITE_ATTEMPTS)):
-        try:
-            append(batch.withColumn("ingested_at", instant(now())))
-            return
-        except Exception as error:
-            if not attempts_left:
-                raise
-            logger.warning("Retrying a write that failed: %s", error)
-        batch = materialize(not_yet_in(raw, batch))
+def _between(rows: DataFrame, after_id: int, last_id: int) -> DataFrame:
+    return rows.where(F.col("id").between(after_id + 1, last_id))
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows if "ingested_at" in rows.columns else rows.withColumn("ingested_at", instant(now()))

@@ -69,6 +69,28 @@ def test_a_restart_goes_on_after_an_unrecorded_write(spark, tmp_path, raw, inges
     assert Progress.recorded(spark, f"{tmp_path}/progress") == (3, 5)
 
 
+def test_batches_reach_files_in_turn_without_a_job_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("holdfast.streaming.batched_ingest._BATCHES_AT_A_TIME", 4)
+    stream = next(replay([messages_frame(spark, [message_text(str(n)) for n in range(15)])]))
+    raw, progress = raw_table(spark, f"{tmp_path}/raw", NUMBERED_EVENTS), f"{tmp_path}/progress"
+    rejects, seen, jobs = quarantine_table(spark, f"{tmp_path}/rejects"), [], []
+    monkeypatch.setattr(type(raw), "append", lambda _, rows: jobs.append(rows.count()))
+
+    def confirm():
+        seen.append((Progress.recorded(spark, progress).last_id, raw.read().count()))
+        if len(seen) in (3, 4, 5):
+            raise ConnectionError
+
+    with pytest.raises(StreamingQueryException):
+        finish(start_batched_ingest(stream, raw, rejects, progress, None, 2, confirm=confirm))
+    finish(start_batched_ingest(stream, raw, rejects, progress, None, 2, confirm=confirm))
+    assert seen == [(0, 2), (2, 4), *[(4, 6)] * 3, (4, 8), (8, 10), (10, 12), (12, 14), (14, 15)]
+    assert jobs == [0, 0] and not list(tmp_path.glob("raw/_staged*"))
+    stored = sorted(raw.read().select("id", "event_id", "batch_no", "ingested_at").collect())
+    assert [row[:3] for row in stored] == [(n + 1, str(n), n // 2 + 1) for n in range(15)]
+    assert stored == sorted(stored, key=lambda row: row.ingested_at)
+
+
 def test_a_table_without_batch_numbers_is_carried_on(spark, database, ingest):
     raw_table_in(database).append(events_frame(spark, [event("b", "2024-04-01")]))
     stored = ingest(raw_table_in(database, NUMBERED_EVENTS))
