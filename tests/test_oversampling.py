@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.functions.spatial import MAX_VISITS, Boxes, nearest
 from holdfast.operators.neighbours import APPROXIMATE, nearest_neighbours
@@ -173,6 +174,20 @@ def test_synthetic_rows_do_not_depend_on_the_layout(spark):
     )
 
 
+def test_each_minority_vector_is_read_from_the_source_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def vector(number):
+        reads.add(1)
+        return [float(number)] * len(MODEL_INPUTS)
+
+    rows = spark.range(60).withColumn("features", vector("id"))
+    matrix = rows.selectExpr("string(id) event_id", "features", "int(id < 10) churned")
+    assert len(synthetic_rows(matrix).collect()) == 40
+    assert reads.value == 10
+
+
 def test_synthetic_rows_lie_between_true_neighbours(spark, data):
     matrix = expected(data, "feature_matrix")
     vectors = {row["event_id"]: np.array(row["features"]) for row in matrix}
