@@ -22,7 +22,7 @@ from holdfast.models.learners import (
 )
 from holdfast.models.selection import FITS_AT_ONCE, Splits
 from holdfast.operators.evaluation import roc_auc
-from holdfast.operators.features import build_features, to_matrix
+from holdfast.operators.features import features_of, stored_snapshots, to_matrix
 from holdfast.operators.frames import from_records, union_all
 from holdfast.schema import DOUBLE, LABEL, LONG, TIMESTAMP, record
 from holdfast.session import run_side_by_side
@@ -57,10 +57,11 @@ def backtest_retraining(
         raise ValueError("A backtest needs at least one cutoff")
     spark, cutoffs = events.sparkSession, sorted(set(map(as_utc, cutoffs)))
     with scratch_scope(spark):
-        matrix = to_matrix(build_features(events, ["ingested_at"]), ["ingested_at"])
+        snapshots = stored_snapshots(events, ["ingested_at"])
+        matrix = to_matrix(features_of(snapshots, ["ingested_at"]), ["ingested_at"])
         later = materialize(matrix.where(F.col("ingested_at") > instant(cutoffs[0])))
         jobs = [
-            partial(_replay, events, later, cutoff, until, settings)
+            partial(_replay, snapshots, later, cutoff, until, settings)
             for cutoff, until in pairwise([*cutoffs, None])
         ]
         replays = run_side_by_side(spark, jobs, FITS_AT_ONCE)
@@ -71,14 +72,14 @@ def backtest_retraining(
 
 
 def _replay(
-    events: DataFrame,
+    snapshots: DataFrame,
     later: DataFrame,
     cutoff: datetime,
     until: datetime | None,
     settings: BoostingSettings,
 ) -> _Replay:
     is_known = F.col("ingested_at") <= instant(cutoff)
-    known, period = materialize(to_matrix(build_features(events.where(is_known)))), later
+    known, period = materialize(to_matrix(features_of(snapshots.where(is_known)))), later
     if until:
         period = period.where(F.col("ingested_at") <= instant(until))
     model, test_auc = _retrain(known, settings)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.models.learners import BoostingSettings
 from holdfast.models.selection import Budget
+from holdfast.operators.snapshots import extract_snapshots
 from holdfast.plans.backtest import backtest_retraining
 from holdfast.plans.nightly import retrain_from_features
 from holdfast.queries import AS_OF
@@ -33,6 +34,17 @@ def month_of_events(name, time, ingested, leaver_calls):
     ]
 
 
+def test_a_backtest_parses_the_payloads_once_for_all_cutoffs(spark, tmp_path, monkeypatch):
+    parses = []
+    monkeypatch.setattr(
+        "holdfast.operators.features.extract_snapshots",
+        lambda events: parses.append(events) or extract_snapshots(events),
+    )
+    events = month_of_events("late", "2024-01-10", "2024-02-10", leaver_calls=0)
+    assert backtest_retraining(events_frame(spark, events), [min(CUTOFFS)], tmp_path).count() == 30
+    assert len(parses) == 1
+
+
 def test_a_model_knows_only_what_was_ingested_by_its_cutoff(spark, tmp_path):
     """The late events are dated earlier and say the opposite, so a leak would raise their AUC."""
     events = [
