@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Estimator
 
+from holdfast.functions.signals import clamped
 from holdfast.models import blocks, boosting, learners
 from holdfast.models.learners import BoostingSettings, Examples, fit_boosted, nodes_of
 from holdfast.operators.scoring import Scorer
@@ -53,3 +54,11 @@ def test_drawn_rows_and_features_are_repeatable_and_keep_the_limits(spark, monke
     splits = model.feature >= 0
     assert (model.cover == model.cover[model.left] + model.cover[model.right])[splits].all()
     assert model.cover.min() == 3 and splits.sum() > 150
+
+
+def test_clamping_rewrites_only_the_vectors_that_need_it(spark):
+    given = [[1.0, -2.0], [np.nan, 1.0], [np.inf, 1.0], [-1e200, 1.0], [None, 1.0], [], None]
+    wanted = [[1.0, -2.0], [0.0, 1.0], [1e100, 1.0], [-1e100, 1.0], [1e100, 1.0], [], None]
+    rows = spark.createDataFrame([(each,) for each in given], "features array<double>")
+    assert [row[0] for row in rows.select(clamped("features")).collect()] == wanted
+    assert rows.select(clamped("features")).columns[0].startswith("(IF(")
