@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -57,6 +58,19 @@ def test_a_value_whose_square_overflows_costs_no_other_row_its_neighbours():
     assert found.reshape(-1, 6).tolist() == wanted
 
 
+def test_many_queries_of_one_box_take_little_working_memory():
+    points, queries = CLOUDS["round"][:500], point_clouds(8000)["round"]
+    tracemalloc.start()
+    try:
+        _, found, _ = nearest(queries, points, 6, np.full(len(queries), np.inf), reach=1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 16 * 2**20
+    wanted = [np.argsort(((points - query) ** 2).sum(axis=1))[:6] for query in queries[::40]]
+    assert np.array_equal(found.reshape(-1, 6)[::40], wanted)
+
+
 def test_boxes_share_the_points_evenly_and_most_are_out_of_reach():
     points = point_clouds(20_000)["stretched"]
     boxes = Boxes.fit(points, depth=6)
