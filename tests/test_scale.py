@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from holdfast.operators import neighbours
+from holdfast.operators import neighbours, skew
 from holdfast.operators.answers import answer_requests
 from holdfast.operators.drift import baseline_start
-from holdfast.operators.features import build_features, features_since
+from holdfast.operators.features import build_features, features_affected_by, features_since
 from holdfast.operators.ordered import look_back, numbered
 from holdfast.operators.requests import parse_requests
 from holdfast.operators.scoring import Scorer
@@ -19,7 +19,7 @@ from holdfast.sources.folder import read_table, spread
 from holdfast.sources.key_index import KeyIndex
 from holdfast.sources.scratch import materialize
 from holdfast.sources.tables import AppendTable, VersionedTable
-from tests.support import assert_same_rows, matrix_frame, nodes_frame, utc
+from tests.support import assert_same_rows, event, events_frame, matrix_frame, nodes_frame, utc
 
 # The JVM does not compile a method larger than this, which then runs many times slower.
 JIT_LIMIT_BYTES = 8000
@@ -195,3 +195,18 @@ def test_generated_code_stays_small_enough_to_compile(spark, small_data, plan_of
     frame.collect()
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(frame, "codegen"))
     assert max(map(int, sizes)) <= JIT_LIMIT_BYTES
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_few_other_events(spark, as_if_large, monkeypatch):
+    stored = [event(str(n), f"2024-04-0{1 + n % 2}", f"C_{n // 2}") for n in range(1000)]
+    events, passed = materialize(events_frame(spark, stored)), []
+    arrivals = events.where("int(event_id) < 100")
+
+    def counting(*given):
+        passed.append((rows := skew.possibly_in(*given)).count())
+        return rows
+
+    monkeypatch.setattr("holdfast.operators.features.possibly_in", counting)
+    spark.conf.set(skew.MAX_BROADCAST_BYTES[0], 1024)
+    assert_same_rows(features_affected_by(arrivals, events), build_features(arrivals))
+    assert len(passed) == 2 and all(100 <= count < 250 for count in passed)
