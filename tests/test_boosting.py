@@ -62,3 +62,24 @@ def test_clamping_rewrites_only_the_vectors_that_need_it(spark):
     rows = spark.createDataFrame([(each,) for each in given], "features array<double>")
     assert [row[0] for row in rows.select(clamped("features")).collect()] == wanted
     assert rows.select(clamped("features")).columns[0].startswith("(IF(")
+
+
+def test_fits_on_the_same_examples_bin_them_once(spark, monkeypatch):
+    fit, seeds = blocks.Bins.fit, []
+    monkeypatch.setattr(learners, "MAX_MLLIB_TREE_ROWS", 10)
+    monkeypatch.setattr(learners, "FOREST_TREES", 2)
+    monkeypatch.setattr(blocks.Bins, "fit", lambda *given: seeds.append(given[2]) or fit(*given))
+    with Examples.of(noisy(spark, 200)) as examples:
+        for seed in (1, 1, 2):
+            fit_boosted(examples, BoostingSettings(1, 1), seed)
+        learners.fit_forest(examples, max_depth=1, seed=1)
+    assert seeds == [1, 2]
+
+
+def test_a_single_fit_frees_its_vectors_before_it_boosts(spark, monkeypatch):
+    cache, is_empty = spark._jsparkSession.sharedState().cacheManager(), []
+    spark.catalog.clearCache()
+    monkeypatch.setattr(learners, "MAX_MLLIB_TREE_ROWS", 10)
+    monkeypatch.setattr(learners, "boost", lambda *_, **__: is_empty.append(cache.isEmpty()))
+    fit_boosted(noisy(spark, 200), BoostingSettings(1, 1))
+    assert is_empty == [True]
