@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.functions.spatial import MAX_VISITS, Boxes, nearest
+from holdfast.operators import neighbours
 from holdfast.operators.neighbours import APPROXIMATE, nearest_neighbours
 from holdfast.operators.oversampling import balanced, synthetic_rows
 from holdfast.queries import preparation
 from holdfast.schema import INT, MODEL_INPUTS
+from holdfast.sources.scratch import materialize
 from tests.support import expected, matrix_frame, records
 
 
@@ -221,3 +223,32 @@ def test_synthetic_rows_lie_between_true_neighbours(spark, data):
     assert list(used.values()) == pytest.approx([len(rows) / 5] * 5, rel=0.2)
     assert np.mean([row.gap for row in rows]) == pytest.approx(0.5, abs=0.03)
     assert len({row.parent_id for row in rows}) > 0.9 * len(ranks)
+
+
+def test_only_the_search_itself_takes_a_python_worker(spark, monkeypatch):
+    plans = []
+
+    def explain_and_store(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return materialize(frame)
+
+    monkeypatch.setattr(neighbours, "materialize", explain_and_store)
+    nearest_neighbours(matrix_frame(spark, CLOUDS["line"][:200], [1] * 200), block_rows=100)
+    assert "FlatMapGroupsInArrow" in plans[-1]
+    assert not any("EvalPython" in plan for plan in plans)
+
+
+def test_spark_puts_points_in_the_same_cells_as_a_task_does(spark):
+    points = CLOUDS["stretched"].copy()
+    boxes = Boxes.fit(points, depth=9)
+    points[:4, boxes.axis[1]] = np.nan, np.inf, -np.inf, boxes.cut[1]
+    located = neighbours._with_cell(matrix_frame(spark, points, [1] * len(points)), boxes)
+    assert [row["cell"] for row in records(located, "event_id")] == boxes.locate(points).tolist()
+
+
+def test_the_deepest_cells_can_be_joined_on(spark):
+    points = CLOUDS["stretched"][:100]
+    boxes = Boxes.fit(points, neighbours._MAX_DEPTH)
+    located = neighbours._with_cell(materialize(matrix_frame(spark, points, [1] * 100)), boxes)
+    joined = located.join(spark.range(2**boxes.depth).toDF("cell"), "cell")
+    assert [row["cell"] for row in records(joined, "event_id")] == boxes.locate(points).tolist()
